@@ -217,21 +217,26 @@ def change_point_features(spark: SparkSession, data_dir: str, cut: float = JUMP_
     """Per car: the jump in first-ride deviation between days, and the ride position
     where the daily mean jumps most.
 
-    gold_feature_1: largest rise of a day's first-ride ``deviation_normal`` over the
-    previous day's, if strictly above ``cut``, else 0.  gold_feature_2: ordinal of
-    the first ride on the day whose mean rises most (earliest on ties), if that rise
-    is at least ``cut``, else 0.  One window numbers the rides of each car.
+    Rides are ordered by ``(ride_date, ride_id)``.  gold_feature_1: largest rise of
+    a day's first-ride ``deviation_normal`` over the previous day's, if strictly
+    above ``cut``, else 0.  gold_feature_2: zero-based ordinal of the first ride on
+    the day whose mean rises most (earliest on ties), if that rise is at least
+    ``cut``, else 0.
+
+    No window runs over a car's rides: one aggregate per (car, day) yields the
+    day's ride count, first-ride value and mean, and the ordinal of a day's first
+    ride is the number of the car's rides on earlier days, a running sum over the
+    small day table.
     """
     rides = load_rides(spark, data_dir).filter(F.col("ride_date").isNotNull())
-    w = Window.partitionBy("car_id").orderBy("ride_date", "ride_id")
-    ordered = rides.select("car_id", "ride_date", "ride_id", "deviation_normal").withColumn(
-        "__ordinal", F.row_number().over(w) - 1)
-    days = (ordered.groupBy("car_id", "ride_date")
-            .agg(F.min_by("deviation_normal", "__ordinal").alias("__first_value"),
-                 F.min("__ordinal").alias("__first_ordinal"),
+    days = (rides.groupBy("car_id", "ride_date")
+            .agg(F.count(F.lit(1)).alias("__rides"),
+                 F.min_by("deviation_normal", "ride_id").alias("__first_value"),
                  F.avg("deviation_normal").alias("__mean")))
     wd = Window.partitionBy("car_id").orderBy("ride_date")
+    before = wd.rowsBetween(Window.unboundedPreceding, -1)
     days = days.withColumns({
+        "__first_ordinal": F.coalesce(F.sum("__rides").over(before), F.lit(0)),
         "__first_rise": F.col("__first_value") - F.lag("__first_value").over(wd),
         "__mean_rise": F.col("__mean") - F.lag("__mean").over(wd),
     })
