@@ -69,7 +69,7 @@ def latest_trips(spark: SparkSession, data_dir: str, target: str | None = None)
 
     target = target or run_dir(spark, "latest_trips")
     merge_latest(spark, read_table(spark, data_dir, "trips"), target)
-    return spark.read.parquet(target)
+    return spark.read.parquet(target).select(*TRIP_COLUMNS)
 
 
 LATEST_TRIPS_SQL = f"""
