@@ -20,7 +20,7 @@ def hash_uniform(keys: list[Column | str] | Column | str, seed: int | str, strea
     if not isinstance(keys, (list, tuple)):
         keys = [keys]
     h = F.xxhash64(F.lit(f"{seed}:{stream}"), *[F.col(k) if isinstance(k, str) else k for k in keys])
-    return F.bitwise_and(h, F.lit(_MANTISSA - 1)).cast("double") / float(_MANTISSA)
+    return h.bitwiseAND(F.lit(_MANTISSA - 1)).cast("double") / float(_MANTISSA)
 
 
 def hash_normal(keys, seed, stream: str = "normal", mean: float = 0.0, std: float = 1.0) -> Column:
