@@ -54,3 +54,22 @@ def hash_order(keys, seed, stream: str = "order") -> Column:
     if not isinstance(keys, (list, tuple)):
         keys = [keys]
     return F.xxhash64(F.lit(f"{seed}:{stream}"), *[F.col(k) if isinstance(k, str) else k for k in keys])
+
+
+def probe_columns(keys, seed, kinds: tuple[str, ...] = ("normal", "category")) -> dict[str, Column]:
+    """Random probe columns for benchmarking feature importance, by kind.
+
+    ``normal``: Normal(4, 1.5); ``category``: A/B/C/D with weights .20/.30/.45/.05;
+    ``integer``: uniform integer in [-20, 200); ``uniform``: uniform in [0, 1);
+    ``magnitude``: 1/10/100/1000 with weights .4/.3/.2/.1.
+    """
+    makers = {
+        "normal": lambda: hash_normal(keys, seed, "probe_normal", 4.0, 1.5),
+        "category": lambda: hash_choice(keys, seed, ["A", "B", "C", "D"], [0.20, 0.30, 0.45, 0.05], "probe_cat"),
+        "integer": lambda: hash_integer(keys, seed, -20, 200, "probe_int"),
+        "uniform": lambda: hash_uniform(keys, seed, "probe_uniform"),
+        "magnitude": lambda: hash_choice(keys, seed, [1, 10, 100, 1000], [0.4, 0.3, 0.2, 0.1], "probe_magnitude"),
+    }
+    names = {"normal": "probe_normal", "category": "probe_cat", "integer": "probe_int",
+             "uniform": "probe_uniform", "magnitude": "probe_magnitude"}
+    return {names[k]: makers[k]() for k in kinds}

@@ -25,6 +25,12 @@ def nan_to_null(c: ColumnOrName) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def safe_divide(num: ColumnOrName, den: ColumnOrName) -> Column:
+    """``num / den`` as a double, null when the divisor is 0 or missing (never inf or NaN)."""
+    n, d = _col(num).cast("double"), _col(den).cast("double")
+    return F.when(d != 0, n / d)
+
+
 def is_true(cond: Column) -> Column:
     """A predicate where a missing operand counts as false."""
     return F.coalesce(cond, F.lit(False))

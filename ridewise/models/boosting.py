@@ -237,8 +237,7 @@ def _early_stopped_binary(xt: DataFrame, xv: DataFrame, params: BoostParams, bin
     m = min(limit, max(3 * patience, 60))
     while True:
         clf = binary_classifier(params, bins, m).setLabelCol(label_col).fit(xt)
-        curve = list(clf.evaluateEachIteration(xv.withColumnRenamed(label_col, "__label")
-                                               if label_col != "__label" else xv))
+        curve = list(clf.evaluateEachIteration(xv))
         best, stop, fired = patience_stop(curve, patience)
         if fired or m >= limit:
             break

@@ -100,16 +100,21 @@ def feature_stages(train: DataFrame, roles: Roles, features_col: str = "features
         stages.append(StringIndexer(inputCols=list(roles.categorical), outputCols=cat_idx,
                                     stringOrderType="alphabetAsc", handleInvalid="keep"))
     num = list(roles.numeric)
-    gaps = []
+    gaps: list[str] = []
     if num:
         row = train.agg(*[F.count_if(F.col(c).isNull() | F.isnan(F.col(c).cast("double"))).alias(c)
-                          for c in num]).first()
+                          for c in num], F.count(F.lit(1)).alias("__rows")).first()
         gaps = [c for c in num if row[c] > 0]
-        casts = ", ".join([f"CAST(`{c}` AS DOUBLE) AS `{c}__num`" for c in num]
+        # A column without any training value carries no information; it is filled with 0.
+        empty = [c for c in num if row[c] == row["__rows"]]
+        casts = ", ".join([f"CAST(`{c}` AS DOUBLE) AS `{c}__num`" for c in num if c not in empty]
+                          + [f"CAST(0.0 AS DOUBLE) AS `{c}__imp`" for c in empty]
                           + [f"CAST(`{c}` IS NULL AS DOUBLE) AS `{c}__missing`" for c in gaps])
         stages.append(SQLTransformer(statement=f"SELECT *, {casts} FROM __THIS__"))
-        stages.append(Imputer(inputCols=[f"{c}__num" for c in num], outputCols=[f"{c}__imp" for c in num],
-                              strategy="median"))
+        present = [c for c in num if c not in empty]
+        if present:
+            stages.append(Imputer(inputCols=[f"{c}__num" for c in present],
+                                  outputCols=[f"{c}__imp" for c in present], strategy="median"))
     inputs = cat_idx + [f"{c}__imp" for c in num] + [f"{c}__missing" for c in gaps]
     stages.append(VectorAssembler(inputCols=inputs, outputCol=features_col, handleInvalid="keep"))
     return stages

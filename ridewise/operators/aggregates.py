@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridewise.operators.relational import join_bounded
+from ridewise.functions.scalar import safe_divide
 
 _FUNCS: dict[str, Callable[[str], Column]] = {
     "count": lambda c: F.count(c),
@@ -130,7 +131,7 @@ def group_min_max_ratio(df: DataFrame, keys, col: str) -> DataFrame:
     """``min / max`` of non-missing values, null when the maximum is 0 or absent."""
     keys = _keys(keys)
     return _non_null_keys(df, keys).groupBy(*keys).agg(
-        F.try_divide(F.min(col), F.max(col)).alias(f"{col}_min_max_ratio"))
+        safe_divide(F.min(col), F.max(col)).alias(f"{col}_min_max_ratio"))
 
 
 def group_mode(df: DataFrame, keys, col: str, out: str | None = None) -> DataFrame:

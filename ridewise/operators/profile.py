@@ -13,6 +13,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from ridewise.functions.scalar import safe_divide
 
 
 def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
@@ -94,7 +95,7 @@ def cardinality_profile(df: DataFrame, cols: list[str] | None = None, digits: in
     w = Window.orderBy(F.col("distinct_values").desc(), F.col("column_name"))
     return out.select(
         "column_name", F.col("distinct_values").cast("long").alias("distinct_values"),
-        F.round(F.try_divide(F.col("distinct_values"), F.col("__rows")), digits).alias("share"),
+        F.round(safe_divide(F.col("distinct_values"), F.col("__rows")), digits).alias("share"),
         F.row_number().over(w).cast("int").alias("rank"))
 
 
@@ -116,7 +117,7 @@ def correlation_matrix(df: DataFrame, cols: list[str] | None = None) -> DataFram
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
     for k, (a, b) in enumerate(pairs):
         aggs += [F.regr_count(F.col(b), F.col(a)).alias(f"n{k}"),
-                 F.try_divide(F.regr_sxy(F.col(b), F.col(a)),
+                 safe_divide(F.regr_sxy(F.col(b), F.col(a)),
                               F.sqrt(F.regr_sxx(F.col(b), F.col(a)) * F.regr_syy(F.col(b), F.col(a)))).alias(f"r{k}")]
     row = data.agg(*aggs)
     entries = []
@@ -127,7 +128,9 @@ def correlation_matrix(df: DataFrame, cols: list[str] | None = None) -> DataFram
             entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"),
                                     F.col(f"r{k}").alias("r"), F.col(f"n{k}").alias("pairs")))
     return row.select(F.explode(F.array(*entries)).alias("e")).select(
-        "e.col_a", "e.col_b", F.least(F.greatest("e.r", F.lit(-1.0)), F.lit(1.0)).alias("r"),
+        "e.col_a", "e.col_b",
+        # greatest/least skip nulls, so only present values are clamped to [-1, 1].
+        F.when(F.col("e.r").isNotNull(), F.least(F.greatest("e.r", F.lit(-1.0)), F.lit(1.0))).alias("r"),
         F.col("e.pairs").cast("long").alias("pairs"))
 
 

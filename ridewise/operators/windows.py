@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridewise.operators.relational import join_bounded
+from ridewise.functions.scalar import safe_divide
 
 
 def _keys(keys) -> list[str]:
@@ -44,7 +45,7 @@ def with_group_percentile(df: DataFrame, keys, col: str, q: float = 0.75, out: s
 def with_group_relative_range(df: DataFrame, keys, col: str, out: str | None = None) -> DataFrame:
     """``(max - min) / mean`` of non-missing values, null when the mean is 0 or absent."""
     return with_group_aggregates(df, keys, {
-        out or f"{col}_relative_range": F.try_divide(F.max(col) - F.min(col), F.avg(col))})
+        out or f"{col}_relative_range": safe_divide(F.max(col) - F.min(col), F.avg(col))})
 
 
 def with_group_count_above(df: DataFrame, keys, col: str, cut: float = 40, out: str | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from ridewise.operators.relational import join_bounded, lookup_inner
 from ridewise.operators.windows import with_group_aggregates
 from ridewise.plans.trips import DUCKDB_RIDE_DATE, LATEST_TRIPS_CTE, TRIP_COLUMNS, load_rides
 from ridewise.sources.tables import read_table
+from ridewise.functions.scalar import safe_divide
 
 
 def car_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def car_stop_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     rides = load_rides(spark, data_dir).select("car_id", "stop_times", "speed_max", "rating", "ride_cost")
     base = rides.groupBy("car_id").agg(
         F.count_distinct("stop_times").alias("feature_1"),
-        F.try_divide(F.min("rating"), F.max("rating")).alias("feature_3"),
+        safe_divide(F.min("rating"), F.max("rating")).alias("feature_3"),
         F.stddev_samp("ride_cost").alias("feature_5"))
     second = group_second_largest(rides, "car_id", "speed_max", "feature_2")
     mode = group_mode(rides, "car_id", "stop_times", "feature_4")
@@ -140,7 +141,7 @@ def trip_window_features(spark: SparkSession, data_dir: str, cut: int = 40) -> D
     long = F.col("ride_duration") > cut
     out = with_group_aggregates(rides, "user_id", {
         "feature_1": F.percentile(F.col("ride_cost"), F.lit(0.75)),
-        "feature_2": F.try_divide(F.max("rating") - F.min("rating"), F.avg("rating")),
+        "feature_2": safe_divide(F.max("rating") - F.min("rating"), F.avg("rating")),
     })
     out = with_group_aggregates(out, "car_id", {
         "feature_3": F.count_if(long),

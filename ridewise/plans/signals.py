@@ -16,6 +16,7 @@ from ridewise.operators.relational import rows_of_sampled_entities
 from ridewise.session import run_dir
 from ridewise.sources.files import write_predictions
 from ridewise.sources.tables import SIGNAL_POINTS, read_table
+from ridewise.functions.scalar import safe_divide
 
 POINTS = [f"p{j}" for j in range(1, SIGNAL_POINTS + 1)]
 FLAT_EPS = 0.05
@@ -62,7 +63,7 @@ def signal_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = diff_features(read_table(spark, data_dir, "signal_train"))
     hit = (rule_label() == F.col("label")).cast("long")
     return feats.agg(F.count(F.lit(1)).alias("signals"), F.coalesce(F.sum(hit), F.lit(0)).alias("correct")) \
-        .withColumn("accuracy", F.try_divide(F.col("correct").cast("double"), F.col("signals")))
+        .withColumn("accuracy", safe_divide(F.col("correct").cast("double"), F.col("signals")))
 
 
 def classify_signals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
