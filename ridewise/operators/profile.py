@@ -107,31 +107,33 @@ def zero_profile(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 def correlation_matrix(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Pearson r over pairwise-complete rows for every ordered pair, diagonal included.
 
-    One global aggregate computes co-moments for the unordered pairs; r is null
-    for a constant column or fewer than two complete rows; both orders carry the
-    same value.
+    Each row emits one ``(pair, x, y)`` entry per unordered pair; one grouped
+    aggregate of co-moments (partial before the shuffle, one group per pair)
+    gives r, which is null for a constant column or fewer than two complete
+    rows.  Both orders of a pair carry the same value.
     """
     cols = cols or numeric_columns(df)
-    data = df.select(*[F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")).alias(c) for c in cols])
-    aggs = []
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    for k, (a, b) in enumerate(pairs):
-        aggs += [F.regr_count(F.col(b), F.col(a)).alias(f"n{k}"),
-                 safe_divide(F.regr_sxy(F.col(b), F.col(a)),
-                              F.sqrt(F.regr_sxx(F.col(b), F.col(a)) * F.regr_syy(F.col(b), F.col(a)))).alias(f"r{k}")]
-    row = data.agg(*aggs)
-    entries = []
-    for k, (a, b) in enumerate(pairs):
-        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                F.col(f"r{k}").alias("r"), F.col(f"n{k}").alias("pairs")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"),
-                                    F.col(f"r{k}").alias("r"), F.col(f"n{k}").alias("pairs")))
-    return row.select(F.explode(F.array(*entries)).alias("e")).select(
-        "e.col_a", "e.col_b",
+    pre = [F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")).alias(f"__v{i}")
+           for i, c in enumerate(cols)]
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    entries = F.array(*[F.struct(F.lit(k).alias("pair"), F.col(f"__v{i}").alias("x"), F.col(f"__v{j}").alias("y"))
+                        for k, (i, j) in enumerate(pairs)])
+    long = df.select(*pre).select(F.inline(entries))
+    x, y = F.col("x"), F.col("y")
+    stats = long.groupBy("pair").agg(
+        F.regr_count(y, x).alias("pairs"),
+        safe_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))).alias("r"))
+    names = df.sparkSession.createDataFrame(
+        [(k, cols[i], cols[j]) for k, (i, j) in enumerate(pairs)]
+        + [(k, cols[j], cols[i]) for k, (i, j) in enumerate(pairs) if i != j],
+        "pair int, col_a string, col_b string")
+    # One row per column pair on both sides: a table bounded by the schema.
+    out = F.broadcast(names).join(stats, "pair")
+    return out.select(
+        "col_a", "col_b",
         # greatest/least skip nulls, so only present values are clamped to [-1, 1].
-        F.when(F.col("e.r").isNotNull(), F.least(F.greatest("e.r", F.lit(-1.0)), F.lit(1.0))).alias("r"),
-        F.col("e.pairs").cast("long").alias("pairs"))
+        F.when(F.col("r").isNotNull(), F.least(F.greatest("r", F.lit(-1.0)), F.lit(1.0))).alias("r"),
+        F.col("pairs").cast("long").alias("pairs"))
 
 
 def correlated_pairs(corr: DataFrame, cut: float = 0.8) -> DataFrame:

@@ -385,3 +385,40 @@ def noise_feature_search(spark: SparkSession, data_dir: str, seed: int = 42, pat
         for f in features:
             rows.append((f, method, float(s.get(f, 0.0)), float(s.get(f, 0.0)) <= probe))
     return spark.createDataFrame(rows, "feature string, method string, score double, below_probes boolean")
+
+
+def fit_with_metric(spark: SparkSession, data_dir: str, limit: int = 200, patience: int = 100,
+                    seed: int = 42, depth: int = 6, learning_rate: float = 0.1) -> DataFrame:
+    """Pick the boosting round of the binary car task by the P4 score on a holdout.
+
+    A binary classifier of ``bin_cars.target_bin`` (constant columns dropped) is
+    trained on the 'train' part; its staged logits on the 'valid' part give P4
+    after every round in one grouped aggregate, and the kept round is the
+    earliest best P4 under the patience rule (higher is better).
+    """
+    from ridewise.models.explain import staged_scores
+    from ridewise.models.prepare import Roles, roles_of, stable
+    from ridewise.operators.encoding import constant_columns
+    from ridewise.operators.metrics import p4_expr
+    from ridewise.sources.tables import read_table
+
+    cars = read_table(spark, data_dir, "bin_cars")
+    cars = stable(cars.drop(*[c for c in constant_columns(cars) if c not in ("car_id", "target_bin")])
+                  .withColumn("label", F.col("target_bin").cast("string")))
+    roles = roles_of(cars, "car_id", "target_bin", [c for c in ("model", "car_type", "fuel_type") if c in cars.columns])
+    roles = Roles(roles.key, roles.target, roles.categorical, tuple(c for c in roles.numeric), ("label",))
+    tr, va = _split(cars, seed)
+    model = B.fit_classifier(tr, roles, "label", B.BoostParams(rounds=limit, depth=depth,
+                                                               learning_rate=learning_rate, seed=seed))
+    staged = staged_scores(model, va, roles, extra=["target_bin"], scale=2.0)
+    pred = (F.col("score") > 0).cast("int")
+    y = F.col("target_bin")
+    per_round = staged.groupBy("round").agg(
+        F.count_if((y == 1) & (pred == 1)).alias("tp"), F.count_if((y == 0) & (pred == 0)).alias("tn"),
+        F.count_if((y == 0) & (pred == 1)).alias("fp"), F.count_if((y == 1) & (pred == 0)).alias("fn"))
+    curve = per_round.select("round", p4_expr(F.col("tp"), F.col("tn"), F.col("fp"), F.col("fn")).alias("p4")) \
+        .orderBy("round").collect()
+    values = [(-r["p4"] if r["p4"] is not None else 0.0) for r in curve]
+    best, stop, _ = B.patience_stop(values, patience)
+    rows = [(int(r["round"]), r["p4"], int(r["round"]) == best) for r in curve[:stop]]
+    return spark.createDataFrame(rows, "boost_round int, p4 double, is_best boolean")

@@ -302,3 +302,16 @@ DUPLICATE_COUNT_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows, "
     f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS repeated_rows"
     for t in PROJECT_TABLES)
+
+
+# Spark SQL type names of the DuckDB types these tables use.
+_DUCK_TYPE = ("CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' "
+              "WHEN 'DATE' THEN 'date' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'INTEGER' THEN 'int' "
+              "WHEN 'BOOLEAN' THEN 'boolean' ELSE lower(data_type) END")
+
+TABLE_OVERVIEW_SQL = "WITH counts AS (" + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS table_rows FROM {t}" for t in PROJECT_TABLES) + f""")
+SELECT c.table_name, CAST(c.ordinal_position - 1 AS INTEGER) AS ordinal, c.column_name, {_DUCK_TYPE} AS data_type,
+       n.table_rows, CAST(count(*) OVER (PARTITION BY c.table_name) AS INTEGER) AS table_columns
+FROM information_schema.columns c JOIN counts n ON c.table_name = n.table_name
+"""
