@@ -122,3 +122,55 @@ def max_daily_jump(daily: DataFrame, key: str, date: str, col: str, cut: float =
         F.coalesce(F.when(F.max(rise) >= cut, F.max(rise)), F.lit(0.0)).alias(f"{col}_max_shift"),
         F.coalesce(F.min_by(pos, F.when(rise.isNotNull(), F.struct(-rise, pos))), F.lit(-1))
         .cast("long").alias(f"{col}_day_max_shift"))
+
+
+def _day_firsts(df: DataFrame, key: str, date: str, order_col: str, col: str) -> DataFrame:
+    """Per (key, date): rides, first ride's value, day mean, and the ordinal of the day's first
+    ride (rides of the key on earlier dates), without a window over the key's rows."""
+    days = (df.filter(F.col(key).isNotNull() & F.col(date).isNotNull())
+            .groupBy(key, date)
+            .agg(F.count(F.lit(1)).alias("__rides"),
+                 F.min_by(col, order_col).alias("__first_value"),
+                 F.avg(col).alias("__mean")))
+    wd = Window.partitionBy(key).orderBy(date)
+    return days.withColumns({
+        "__first_ordinal": F.coalesce(F.sum("__rides").over(wd.rowsBetween(Window.unboundedPreceding, -1)),
+                                      F.lit(0)),
+        "__first_rise": F.col("__first_value") - F.lag("__first_value").over(wd),
+        "__mean_rise": F.col("__mean") - F.lag("__mean").over(wd),
+    })
+
+
+def first_ride_jump(df: DataFrame, key: str, date: str, order_col: str, col: str, cut: float = 5,
+                    out: str = "gold_feature_1") -> DataFrame:
+    """Largest rise of each day's first-ride value over the previous day's, if strictly above
+    ``cut``, else 0 (rides ordered by ``(date, order_col)``)."""
+    top = F.max("__first_rise")
+    return _day_firsts(df, key, date, order_col, col).groupBy(key).agg(
+        F.when(top > cut, top).otherwise(F.lit(0.0)).alias(out))
+
+
+def jump_ride_ordinal(df: DataFrame, key: str, date: str, order_col: str, col: str, cut: float = 5,
+                      out: str = "gold_feature_2") -> DataFrame:
+    """Zero-based ordinal of the first ride on the day whose mean rises most over the
+    previous day (earliest on ties), if that rise is at least ``cut``, else 0."""
+    rise = F.col("__mean_rise")
+    best = F.min_by(F.struct(rise.alias("rise"), F.col("__first_ordinal").alias("ordinal")),
+                    F.when(rise.isNotNull(), F.struct((-rise).alias("r"), F.col(date).alias("d"))))
+    return (_day_firsts(df, key, date, order_col, col).groupBy(key).agg(best.alias("__best"))
+            .select(key, F.when(F.col("__best.rise") >= cut, F.col("__best.ordinal")).otherwise(F.lit(0))
+                    .cast("long").alias(out)))
+
+
+def change_point_frame(df: DataFrame, key: str, date: str, order_col: str, col: str, cut: float = 5) -> DataFrame:
+    """Both change-point features from one day table (one aggregate and one small window)."""
+    days = _day_firsts(df, key, date, order_col, col)
+    top = F.max("__first_rise")
+    rise = F.col("__mean_rise")
+    best = F.min_by(F.struct(rise.alias("rise"), F.col("__first_ordinal").alias("ordinal")),
+                    F.when(rise.isNotNull(), F.struct((-rise).alias("r"), F.col(date).alias("d"))))
+    return (days.groupBy(key)
+            .agg(F.when(top > cut, top).otherwise(F.lit(0.0)).alias("gold_feature_1"), best.alias("__best"))
+            .select(key, "gold_feature_1",
+                    F.when(F.col("__best.rise") >= cut, F.col("__best.ordinal")).otherwise(F.lit(0))
+                    .cast("long").alias("gold_feature_2")))

@@ -228,28 +228,10 @@ def change_point_features(spark: SparkSession, data_dir: str, cut: float = JUMP_
     ride is the number of the car's rides on earlier days, a running sum over the
     small day table.
     """
-    rides = load_rides(spark, data_dir).filter(F.col("ride_date").isNotNull())
-    days = (rides.groupBy("car_id", "ride_date")
-            .agg(F.count(F.lit(1)).alias("__rides"),
-                 F.min_by("deviation_normal", "ride_id").alias("__first_value"),
-                 F.avg("deviation_normal").alias("__mean")))
-    wd = Window.partitionBy("car_id").orderBy("ride_date")
-    before = wd.rowsBetween(Window.unboundedPreceding, -1)
-    days = days.withColumns({
-        "__first_ordinal": F.coalesce(F.sum("__rides").over(before), F.lit(0)),
-        "__first_rise": F.col("__first_value") - F.lag("__first_value").over(wd),
-        "__mean_rise": F.col("__mean") - F.lag("__mean").over(wd),
-    })
-    first_top = F.max("__first_rise")
-    mean_rise = F.col("__mean_rise")
-    best = F.min_by(F.struct(mean_rise.alias("rise"), F.col("__first_ordinal").alias("ordinal")),
-                    F.when(mean_rise.isNotNull(), F.struct((-mean_rise).alias("r"), F.col("ride_date").alias("d"))))
-    return (days.groupBy("car_id")
-            .agg(F.when(first_top > cut, first_top).otherwise(F.lit(0.0)).alias("gold_feature_1"),
-                 best.alias("__best"))
-            .select("car_id", "gold_feature_1",
-                    F.when(F.col("__best.rise") >= cut, F.col("__best.ordinal")).otherwise(F.lit(0))
-                    .cast("long").alias("gold_feature_2")))
+    from ridewise.operators.windows import change_point_frame
+
+    rides = load_rides(spark, data_dir).select("car_id", "ride_date", "ride_id", "deviation_normal")
+    return change_point_frame(rides, "car_id", "ride_date", "ride_id", "deviation_normal", cut)
 
 
 # -- DuckDB statements of the same results ----------------------------------------

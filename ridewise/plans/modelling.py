@@ -224,36 +224,48 @@ def run_regression_workflow(spark: SparkSession, data_dir: str, output: str, n_i
     return WorkflowResult(runs, blend, kept)
 
 
-def regression_workflow(spark: SparkSession, data_dir: str, output: str | None = None, n_iter: int = 10) -> DataFrame:
+# Output folders of finished workflow runs, by (session, data folder, parameters).
+_WORKFLOW_RUNS: dict[tuple, str] = {}
+
+
+def _workflow_output(spark: SparkSession, data_dir: str, n_iter: int) -> str:
+    """Run the regression workflow once per session and parameters; later jobs read its tables."""
+    key = (id(spark.sparkContext), spark.sparkContext.applicationId, data_dir, n_iter)
+    if key not in _WORKFLOW_RUNS:
+        output = run_dir(spark, "regression_workflow")
+        res = run_regression_workflow(spark, data_dir, output, n_iter)
+        res.blend.select("car_id", "member_1", "member_2", "target_reg").write.mode("overwrite") \
+            .parquet(f"{output}/blend")
+        _WORKFLOW_RUNS[key] = output
+    return _WORKFLOW_RUNS[key]
+
+
+def regression_workflow(spark: SparkSession, data_dir: str, n_iter: int = 10) -> DataFrame:
     """Entry job: encode, train plain, tuned and feature-reduced regressors, compare, save,
     blend and write ``(car_id, target_reg)`` as a header CSV."""
-    output = output or run_dir(spark, "regression_workflow")
-    res = run_regression_workflow(spark, data_dir, output, n_iter)
-    preds = res.blend.select("car_id", "target_reg")
+    output = _workflow_output(spark, data_dir, n_iter)
+    preds = spark.read.parquet(f"{output}/blend").select("car_id", "target_reg")
     write_csv(preds, f"{output}/submission", single_file=False)
     return spark.read.schema(preds.schema).csv(f"{output}/submission", header=True)
 
 
 def compare_models(spark: SparkSession, data_dir: str, n_iter: int = 10) -> DataFrame:
     """The comparison table of the regression workflow's runs."""
-    output = run_dir(spark, "compare_models")
-    return compare_frame(spark, run_regression_workflow(spark, data_dir, output, n_iter).runs)
+    return spark.read.parquet(f"{_workflow_output(spark, data_dir, n_iter)}/compare_models")
 
 
 def blend_predictions(spark: SparkSession, data_dir: str, n_iter: int = 10) -> DataFrame:
     """Blend of the workflow's feature-reduced and tuned regressors on every test car."""
-    output = run_dir(spark, "blend_predictions")
-    return run_regression_workflow(spark, data_dir, output, n_iter).blend.select(
-        "car_id", "member_1", "member_2", "target_reg")
+    return spark.read.parquet(f"{_workflow_output(spark, data_dir, n_iter)}/blend")
 
 
 def classify_breakdowns(spark: SparkSession, data_dir: str, rounds: int = CLASSIFIER_ROUNDS,
                         output: str | None = None, seed: int = 42) -> DataFrame:
     """Entry job: breakdown type of every test car from three feature sets.
 
-    Per set ('cars', 'recent', 'full'): holdout accuracy of a classifier trained
-    on the training part, importances, then a classifier on all training cars
-    predicting every test car, written as a header CSV per set.
+    Per set ('cars', 'recent', 'full'): a classifier trained on the 'train' part
+    of the holdout split, its accuracy on the 'valid' part and its importances;
+    the same model labels every test car, written as a header CSV per set.
     """
     output = output or run_dir(spark, "classify_breakdowns")
     frames, report = [], []
@@ -261,9 +273,8 @@ def classify_breakdowns(spark: SparkSession, data_dir: str, rounds: int = CLASSI
         train, test, roles = car_model_input(spark, data_dir, name)
         params = B.BoostParams(rounds=rounds, seed=seed)
         tr, va = _split(train, seed)
-        holdout = B.fit_classifier(tr, roles, "target_class", params)
-        acc = holdout.transform(va).agg(accuracy("target_class", "predicted_label").alias("a")).first()["a"]
-        model = B.fit_classifier(train, roles, "target_class", params)
+        model = B.fit_classifier(tr, roles, "target_class", params)
+        acc = model.transform(va).agg(accuracy("target_class", "predicted_label").alias("a")).first()["a"]
         imp = B.feature_importances(model, roles)
         report.append((name, float(acc) if acc is not None else None))
         importance_frame(spark, imp).write.mode("overwrite").parquet(f"{output}/importances/{name}")

@@ -107,3 +107,20 @@ def test_reshape(spark):
     wide = spark.createDataFrame([(1, 1.0, None, 3.0)], "id long, p1 double, p2 double, p10 double")
     long = R.melt_signals(wide, ["id"], ["p1", "p2", "p10"]).orderBy("orders").collect()
     assert [r["orders"] for r in long] == [1, 2, 10] and long[1]["value"] is None
+
+
+def test_change_point_operators_on_hand_made_cars(spark):
+    # Made-up rides: each bracket is one day's deviation values in ride order.
+    days = {"A": [[0, 2], [1, 3], [6, 8]], "B": [[3]], "C": [[9], [5], [4]], "D": [[0], [6], [12]]}
+    rows = []
+    for car, ds in days.items():
+        n = 0
+        for d, vals in enumerate(ds):
+            for v in vals:
+                rows.append((car, dt.date(2025, 1, d + 1), f"r{n:03d}", float(v)))
+                n += 1
+    df = spark.createDataFrame(rows, "car string, day date, ride string, dev double")
+    g1 = {r["car"]: r["gold_feature_1"] for r in W.first_ride_jump(df, "car", "day", "ride", "dev").collect()}
+    g2 = {r["car"]: r["gold_feature_2"] for r in W.jump_ride_ordinal(df, "car", "day", "ride", "dev").collect()}
+    assert g1 == {"A": 0.0, "B": 0.0, "C": 0.0, "D": 6.0}
+    assert g2 == {"A": 4, "B": 0, "C": 0, "D": 1}
