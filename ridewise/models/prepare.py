@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridewise.operators.encoding import replace_unseen_frames
 from ridewise.session import work_dir
 from ridewise.sources.tables import read_table
 
@@ -87,6 +88,9 @@ def car_model_input(spark: SparkSession, data_dir: str, feature_set: str = "full
         feats = stable(feats)
         train = train.join(feats, "car_id", "left")
         test = test.join(feats, "car_id", "left")
+    # Test categories never seen in training become the training mode, so that the
+    # alphabetical index the pipeline learns is the training label code for every test car.
+    test = replace_unseen_frames(train, test, CAR_CATEGORIES)
     train, test = stable(train), stable(test)
     roles = roles_of(train, "car_id", "target_reg", CAR_CATEGORIES, exclude=CAR_TARGETS)
     return train, test, roles

@@ -110,12 +110,12 @@ def latest_per_key(df: DataFrame, key: str | list[str], version_col: str) -> Dat
 
     Written as ``row_number() = 1``, which Spark turns into a partial per-key
     limit before the shuffle, so repeats and superseded versions are dropped
-    map-side.  Exact copies are interchangeable; remaining ties (equal versions)
-    are broken by the whole row so the pick is deterministic.
+    map-side.  Rows sharing a key and a version are exact copies, so any of
+    them is the answer; ordering by the version alone keeps column pruning
+    intact (only the columns a job uses are read and shuffled).
     """
     keys = [key] if isinstance(key, str) else list(key)
-    tie = [F.col(c).desc_nulls_last() for c in df.columns if c not in keys and c != version_col]
-    w = Window.partitionBy(*keys).orderBy(F.col(version_col).desc_nulls_last(), *tie)
+    w = Window.partitionBy(*keys).orderBy(F.col(version_col).desc_nulls_last())
     return df.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
 
 

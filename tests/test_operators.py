@@ -17,6 +17,7 @@ from ridewise.operators.metrics import confusion_counts, fold_summary, p4_from_c
 
 
 def test_parse_timestamp(spark):
+    # Made-up repair times, some deliberately malformed.
     df = spark.createDataFrame([("2021-3-7 4:05",), ("junk",), ("2021-02-30 1:00",), ("2021-3-7 4:5",),
                                 (" 2021-3-7 4:05",), (None,)], "t string")
     got = [r[0] for r in df.select(S.parse_timestamp("t")).collect()]
@@ -34,6 +35,7 @@ def test_signed_log_and_price(spark):
 
 
 def test_percentile_median_and_second_largest(spark):
+    # Made-up groups with hand-computed answers.
     df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", 10.0), ("b", 1.0), ("b", 2.0), ("b", 10.0),
                                 ("b", None)], "k string, v double")
     p = {r["k"]: r["v_p90"] for r in A.group_percentile(df, "k", "v", 0.9).collect()}
