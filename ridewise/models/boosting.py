@@ -140,7 +140,7 @@ def fit_regressor_early_stopped(train: DataFrame, valid: DataFrame, roles: Roles
     xt = feats.transform(train).select("features", roles.target).persist()
     xv = feats.transform(valid).select("features", roles.target).persist()
     try:
-        m = min(limit, first_rounds or max(3 * patience, 60))
+        m = min(limit, first_rounds or max(2 * patience, 40))
         while True:
             gbt = regressor(params, roles.target, bins, m).fit(xt)
             curve = [math.sqrt(max(v, 0.0)) for v in gbt.evaluateEachIteration(xv, "squared")]
@@ -234,7 +234,7 @@ def feature_importances(model: PipelineModel, roles: Roles) -> dict[str, float]:
 
 def _early_stopped_binary(xt: DataFrame, xv: DataFrame, params: BoostParams, bins: int, patience: int,
                           limit: int, label_col: str = "__label"):
-    m = min(limit, max(3 * patience, 60))
+    m = min(limit, max(2 * patience, 40))
     while True:
         clf = binary_classifier(params, bins, m).setLabelCol(label_col).fit(xt)
         curve = list(clf.evaluateEachIteration(xv))
