@@ -14,6 +14,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridewise.operators.quantiles import exact_group_quantiles
 from ridewise.operators.relational import join_bounded
 from ridewise.functions.scalar import safe_divide
 
@@ -78,19 +79,23 @@ def group_percentile(df: DataFrame, keys, col: str, q: float = 0.9, skip_missing
 
     By default a group holding a missing value gets null (NumPy's form); with
     ``skip_missing`` missing values are ignored.  ``approx`` uses the
-    Greenwald-Khanna sketch, whose state is bounded whatever the group size.
+    Greenwald-Khanna sketch; the exact form sorts the values across tasks
+    (``ridewise.operators.quantiles``), so neither holds a whole group in one task.
     """
     keys = _keys(keys)
-    expr = F.percentile_approx(col, q, accuracy) if approx else F.percentile(F.col(col), F.lit(q))
+    name = f"{col}_p{int(round(q * 100))}"
+    if not approx:
+        return exact_group_quantiles(_non_null_keys(df, keys), keys, {name: (col, q, not skip_missing)})
+    expr = F.percentile_approx(col, q, accuracy)
     if not skip_missing:
         expr = F.when(F.count(col) == F.count(F.lit(1)), expr)
-    return _non_null_keys(df, keys).groupBy(*keys).agg(expr.alias(f"{col}_p{int(round(q * 100))}"))
+    return _non_null_keys(df, keys).groupBy(*keys).agg(expr.alias(name))
 
 
 def group_median(df: DataFrame, keys, col: str) -> DataFrame:
     """Median that skips missing values."""
     keys = _keys(keys)
-    return _non_null_keys(df, keys).groupBy(*keys).agg(F.median(col).alias(f"{col}_median"))
+    return exact_group_quantiles(_non_null_keys(df, keys), keys, {f"{col}_median": (col, 0.5, False)})
 
 
 def group_std(df: DataFrame, keys, col: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from ridewise.functions.scalar import safe_divide
+from ridewise.operators.quantiles import exact_group_quantiles
 
 
 def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
@@ -53,16 +54,22 @@ def describe_columns(df: DataFrame, cols: list[str] | None = None, approx: bool
     """
     cols = cols or numeric_columns(df)
     v = F.col("value")
+    values = long_values(df, cols)
+    stats = values.groupBy("column_name").agg(
+        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+        F.min(v).alias("min"), F.max(v).alias("max"))
     if approx:
-        qs = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy)
+        qs = (values.groupBy("column_name")
+              .agg(F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias("__q"))
+              .select("column_name", F.col("__q")[0].alias("p25"), F.col("__q")[1].alias("p50"),
+                      F.col("__q")[2].alias("p75")))
     else:
-        qs = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    out = long_values(df, cols).groupBy("column_name").agg(
-        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"), qs.alias("__q"), F.max(v).alias("max"))
-    return out.select("column_name", "count", "mean", "std", "min",
-                      F.col("__q")[0].alias("p25"), F.col("__q")[1].alias("p50"),
-                      F.col("__q")[2].alias("p75"), "max")
+        # Each group is a whole column: the exact quartiles come from a sort spread over tasks.
+        qs = exact_group_quantiles(values, "column_name", {
+            "p25": ("value", 0.25, False), "p50": ("value", 0.5, False), "p75": ("value", 0.75, False)})
+    out = stats.join(qs, "column_name", "left")
+    return out.select("column_name", "count", "mean", "std", "min", "p25", "p50",
+                      "p75", "max")
 
 
 def missing_profile(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -214,18 +221,22 @@ def pair_density(df: DataFrame, x: str, y: str, label: str | None = None, bins:
 def box_stats(df: DataFrame, value: str, by: str | None = None) -> DataFrame:
     """Quartiles, whiskers at the furthest values within 1.5 IQR, and outlier count.
 
-    Quartiles come from one aggregate; the whiskers need a second pass over the
+    Quartiles come from the distributed sort of ``exact_group_quantiles`` (a
+    group may be the whole column); the whiskers need a second pass over the
     values with the group's fences joined back (one row per group).
     """
     keys = [by] if by else []
     data = df.select(*keys, F.col(value).cast("double").alias("__v")).filter(F.col("__v").isNotNull())
     if by:
         data = data.filter(F.col(by).isNotNull())
-    qs = data.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("cars"),
-        F.percentile(F.col("__v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("__q"))
-    qs = qs.select(*keys, "cars", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"),
-                   F.col("__q")[2].alias("q3"))
+    quartiles = {"q1": ("__v", 0.25, False), "median": ("__v", 0.5, False), "q3": ("__v", 0.75, False)}
+    if by:
+        sizes = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("cars"))
+        qs = sizes.join(exact_group_quantiles(data, keys, quartiles), keys, "inner")
+    else:
+        whole = data.withColumn("__all", F.lit(0))
+        sizes = whole.groupBy("__all").agg(F.count(F.lit(1)).alias("cars"))
+        qs = sizes.join(exact_group_quantiles(whole, "__all", quartiles), "__all").drop("__all")
     qs = qs.withColumns({"__low": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
                          "__high": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))})
     from ridewise.operators.relational import join_bounded

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridewise.operators.quantiles import exact_group_quantiles
 from ridewise.operators.relational import join_bounded
 from ridewise.functions.scalar import safe_divide
 
@@ -39,7 +40,17 @@ def with_group_stat(df: DataFrame, keys, col: str, func: str, out: str | None =
 
 
 def with_group_percentile(df: DataFrame, keys, col: str, q: float = 0.75, out: str | None = None) -> DataFrame:
-    return with_group_aggregates(df, keys, {out or f"{col}_p{int(q * 100)}": F.percentile(F.col(col), F.lit(q))})
+    """The group's interpolated ``q`` percentile of non-missing values on every row.
+
+    The percentile comes from the distributed sort of ``exact_group_quantiles``,
+    so a key holding most rows is not merged in one task.
+    """
+    keys = _keys(keys)
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    stats = exact_group_quantiles(df.filter(cond), keys, {out or f"{col}_p{int(q * 100)}": (col, q, False)})
+    return join_bounded(df, stats, keys, "left")
 
 
 def with_group_relative_range(df: DataFrame, keys, col: str, out: str | None = None) -> DataFrame:

@@ -7,8 +7,9 @@ Shape of the computation (one pass per level, no per-car loops):
    to drivers first (one shuffle on the pair key, partial aggregation map-side)
 3. per-car statistics of the day means, the first/last days and the largest
    jump, from one window and one aggregate over the (small) day table
-4. per-car ride statistics (means, exact percentiles, distinct users) from the
-   rides directly, joined to 3 on ``car_id``
+4. per-car ride statistics (means, distinct users) from the rides directly, and
+   exact percentiles from a distributed sort of the ride values, joined to 3 on
+   ``car_id``
 
 Ride-level aggregates are algebraic and combine partially before the shuffle,
 so a car holding a large share of all rides does not overload one task; the
@@ -20,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridewise.operators.quantiles import exact_group_quantiles
 from ridewise.plans.trips import DUCKDB_RIDE_DATE, LATEST_TRIPS_CTE, load_rides
 from ridewise.session import run_dir
 from ridewise.sources.tables import read_table
@@ -46,9 +48,15 @@ JUMP_COLUMNS = ["deviation_normal_max_shift", "deviation_normal_day_max_shift"]
 CAR_FEATURE_COLUMNS = ["car_id"] + DAILY_COLUMNS + RIDE_STAT_COLUMNS + JUMP_COLUMNS
 
 
-def exact_percentile(c: str, q: float) -> Column:
-    """Linearly interpolated percentile, null if any value of the group is null (NumPy form)."""
-    return F.when(F.count(c) == F.count(F.lit(1)), F.percentile(F.col(c), F.lit(q)))
+# Exact per-car quantiles of the ride statistics: output -> (column, q, null if any value
+# is missing).  They come from a distributed sort, so a car with most of the rides is
+# split across tasks (see ``ridewise.operators.quantiles``).
+RIDE_QUANTILES = {
+    "speed_max_p90": ("speed_max", 0.9, True),
+    "speed_avg_p90": ("speed_avg", 0.9, True),
+    "user_ride_quality_median": ("user_ride_quality", 0.5, False),
+    "deviation_normal_median": ("deviation_normal", 0.5, False),
+}
 
 
 # -- building blocks ------------------------------------------------------------
@@ -117,19 +125,24 @@ def daily_features_frame(daily: DataFrame, with_jump: bool = True) -> DataFrame:
     return ranked.groupBy("car_id").agg(*aggs)
 
 
-def ride_stat_aggregates() -> list[Column]:
-    """The nine per-car ride statistics (partial aggregation before the shuffle)."""
-    return [
+def ride_stats(rides: DataFrame) -> DataFrame:
+    """The nine per-car ride statistics.
+
+    The algebraic ones (means, sums, extremes, distinct users) aggregate
+    partially before the shuffle; the exact percentiles and medians come from
+    the distributed quantile operator.  Both sides hold one row per car.
+    """
+    algebraic = rides.groupBy("car_id").agg(
         F.avg("rating").alias("mean_rating"),
         F.min("rating").alias("rating_min"),
         F.sum("distance").alias("distance_sum"),
         F.max("speed_max").alias("speed_max"),
-        exact_percentile("speed_max", 0.9).alias("speed_max_p90"),
-        exact_percentile("speed_avg", 0.9).alias("speed_avg_p90"),
-        F.median("user_ride_quality").alias("user_ride_quality_median"),
-        F.median("deviation_normal").alias("deviation_normal_median"),
         F.count_distinct("user_id").alias("user_uniq"),
-    ]
+    )
+    quantiles = exact_group_quantiles(rides, "car_id", RIDE_QUANTILES)
+    on = algebraic["car_id"].eqNullSafe(quantiles["car_id"])
+    return algebraic.join(quantiles, on, "left").select(algebraic["car_id"], *[
+        (quantiles[c] if c in RIDE_QUANTILES else algebraic[c]).alias(c) for c in RIDE_STAT_COLUMNS])
 
 
 def jump_features_frame(daily: DataFrame) -> DataFrame:
@@ -148,8 +161,7 @@ def car_features_frame(trips: DataFrame, drivers: DataFrame) -> DataFrame:
     rides = ride_rows(trips)
     daily = day_means(with_drivers(rides.filter(F.col("ride_date").isNotNull()), drivers))
     per_car_daily = daily_features_frame(daily, with_jump=True)
-    ride_stats = rides.groupBy("car_id").agg(*ride_stat_aggregates())
-    return _fill_jump(ride_stats.join(per_car_daily, "car_id", "left")).select(*CAR_FEATURE_COLUMNS)
+    return _fill_jump(ride_stats(rides).join(per_car_daily, "car_id", "left")).select(*CAR_FEATURE_COLUMNS)
 
 
 # -- jobs -------------------------------------------------------------------------
@@ -179,7 +191,7 @@ def daily_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
 def ride_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per car ride statistics plus the largest jump in daily mean deviation."""
     rides = load_rides(spark, data_dir)
-    stats = rides.groupBy("car_id").agg(*ride_stat_aggregates())
+    stats = ride_stats(rides)
     jumps = jump_features_frame(day_means(rides, ["deviation_normal"]))
     return _fill_jump(stats.join(jumps, "car_id", "left")).select("car_id", *RIDE_STAT_COLUMNS, *JUMP_COLUMNS)
 
@@ -191,7 +203,7 @@ def ride_summary_recent(spark: SparkSession, data_dir: str, last_n: int = 30) ->
     dated ones; the window keeps only the last ``last_n`` per car before the median.
     """
     rides = load_rides(spark, data_dir)
-    stats = rides.groupBy("car_id").agg(*ride_stat_aggregates())
+    stats = ride_stats(rides)
     w = Window.partitionBy("car_id").orderBy(F.col("ride_date").desc_nulls_first(), F.col("ride_id").desc())
     recent = (rides.select("car_id", "ride_id", "ride_date", "deviation_normal")
               .withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") <= last_n)

@@ -14,7 +14,7 @@ from ridewise.functions.scalar import adjust_price as adjust_price_expr
 from ridewise.functions.scalar import threshold_label
 from ridewise.operators.aggregates import group_mode, group_second_largest
 from ridewise.operators.relational import join_bounded, lookup_inner
-from ridewise.operators.windows import with_group_aggregates
+from ridewise.operators.windows import with_group_aggregates, with_group_percentile
 from ridewise.plans.trips import DUCKDB_RIDE_DATE, LATEST_TRIPS_CTE, TRIP_COLUMNS, load_rides
 from ridewise.sources.tables import read_table
 from ridewise.functions.scalar import safe_divide
@@ -139,8 +139,8 @@ def trip_window_features(spark: SparkSession, data_dir: str, cut: int = 40) -> D
     rides = load_rides(spark, data_dir).select("ride_id", "car_id", "user_id", "rating", "ride_cost",
                                                "ride_duration")
     long = F.col("ride_duration") > cut
-    out = with_group_aggregates(rides, "user_id", {
-        "feature_1": F.percentile(F.col("ride_cost"), F.lit(0.75)),
+    out = with_group_percentile(rides, "user_id", "ride_cost", 0.75, out="feature_1")
+    out = with_group_aggregates(out, "user_id", {
         "feature_2": safe_divide(F.max("rating") - F.min("rating"), F.avg("rating")),
     })
     out = with_group_aggregates(out, "car_id", {
