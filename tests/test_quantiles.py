@@ -41,13 +41,13 @@ def _expected(rows, col: int, q: float, strict: bool):
     return out
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [0, 1_000_000])
-def test_exact_group_quantiles_match_numpy(spark, max_broadcast_rows):
+@pytest.mark.parametrize("parts", [1, 6])
+def test_exact_group_quantiles_match_numpy(spark, parts):
     rows = _rows()
-    df = spark.createDataFrame(rows, "k long, a double, b double").repartition(6)
+    df = spark.createDataFrame(rows, "k long, a double, b double").repartition(parts)
     specs = {"a_p90": ("a", 0.9, True), "a_med": ("a", 0.5, False),
              "b_p25": ("b", 0.25, False), "b_max": ("b", 1.0, True), "a_min": ("a", 0.0, False)}
-    got = {r["k"]: r for r in exact_group_quantiles(df, "k", specs, max_broadcast_rows).collect()}
+    got = {r["k"]: r for r in exact_group_quantiles(df, "k", specs).collect()}
     assert set(got) == {r[0] for r in rows}
     for name, (c, q, strict) in specs.items():
         want = _expected(rows, {"a": 1, "b": 2}[c], q, strict)
