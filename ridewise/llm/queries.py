@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ridewise.llm import near_dup
+from ridewise.llm import language, mixing, near_dup, quality, rules, top_k
 from ridewise.sources.tables import table_path
 
 
@@ -12,6 +13,47 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def held_out(parts: int, part: int) -> Column:
+    """A fixed share of the documents that models never learn from, by a checksum of the id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose five-word shingle sets are at least 85 percent similar."""
     return near_dup.near_duplicates(read(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language from its text; a third of the documents is held out."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out(3, 1).alias("held_out"))
+    model = language.fit_language_model(docs.filter("not held_out"))
+    return (language.predict_language(docs.select("doc_id", "held_out", "text"), model)
+            .select("doc_id", "held_out", "lang_pred", "score"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality with rules learned from the labelled ones; a third is held out."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", held_out(3, 1).alias("held_out"))
+    labels = read(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = quality.fit_quality_rules(docs.filter("not held_out").join(labels, "doc_id"))
+    return quality.score_quality(docs, model).select("doc_id", "held_out", "score", "predicted")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth vector with all others, exactly."""
+    vectors = top_k.whole_vectors(read(spark, data_dir, "embeddings"))
+    return top_k.top_k_inner_products(vectors, F.col("id") % 20 == 0)
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes, at weights 1, 2, 3, repeating."""
+    docs = read(spark, data_dir, "documents")
+    return mixing.words_taken(mixing.mix_sources(docs)).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by rules whose cutoffs are certified on the labelled good ones."""
+    labels = read(spark, data_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return (rules.judge(read(spark, data_dir, "documents").select("doc_id", "text"), labels)
+            .select("doc_id", *counts, "base_failed", "kept"))
