@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewise.llm import language, mixing, near_dup, quality, rules, top_k
+from ridewise.llm import language, mixing, near_dup, ngram, packing, quality, rules, top_k
 from ridewise.sources.tables import table_path
 
 
@@ -57,3 +57,16 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return (rules.judge(read(spark, data_dir, "documents").select("doc_id", "text"), labels)
             .select("doc_id", *counts, "base_failed", "kept"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of at most 2048 tokens, with a checksum of every piece's ids."""
+    return (packing.pack(read(spark, data_dir, "documents"), carry=F.crc32)
+            .select("doc_id", "start", "length", F.col("value").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a word model learned from nine tenths of the documents."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", (~held_out(10, 0)).alias("train"))
+    return (ngram.score_texts(docs).withColumn("held_out", held_out(10, 0))
+            .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"))
