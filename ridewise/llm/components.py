@@ -25,21 +25,18 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     links = stored(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                    .filter("a < b").distinct(), "links")
-    both = links.select("a").union(links.select("b")).distinct()
-    roots = both.select(F.col("a").alias("id"), F.col("a").alias("component"))
+    ids = links.select("a").union(links.select("b")).distinct()
+    roots = ids.select(F.col("a").alias("id"), F.col("a").alias("component"))
     step = 0
     while not links.isEmpty():
         hooks = (links.union(links.select("b", "a")).groupBy("a").agg(F.min("b").alias("b"))
                  .select(F.col("a").alias("id"), F.least("a", "b").alias("to")))
-        hooks = stored(hooks, f"hooks-{step}")
         onward = hooks.select(F.col("id").alias("to"), F.col("to").alias("onward"))
-        hooks = stored(hooks.join(onward, "to").select("id", F.col("onward").alias("to")), f"moves-{step}")
-        a = hooks.select(F.col("id").alias("a"), F.col("to").alias("a_to"))
-        b = hooks.select(F.col("id").alias("b"), F.col("to").alias("b_to"))
-        links = stored(links.join(a, "a").join(b, "b")
+        moves = stored(hooks.join(onward, "to").select("id", F.col("onward").alias("to")), f"moves-{step}")
+        links = stored(links.join(moves.toDF("a", "a_to"), "a").join(moves.toDF("b", "b_to"), "b")
                        .select(F.least("a_to", "b_to").alias("a"), F.greatest("a_to", "b_to").alias("b"))
                        .filter("a < b").distinct(), f"links-{step}")
-        roots = stored(roots.join(hooks.withColumnRenamed("id", "component"), "component", "left")
-                       .select("id", F.coalesce("to", "component").alias("component")), f"roots-{step}")
+        roots = (roots.join(moves.withColumnRenamed("id", "component"), "component", "left")
+                 .select("id", F.coalesce("to", "component").alias("component")))
         step += 1
-    return roots
+    return stored(roots, "roots")

@@ -210,9 +210,6 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         return (some.select("a", "b").join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
                 .mapInArrow(_confirmed, "a long, b long"))
 
-    def grouped(links: DataFrame) -> DataFrame:
-        return connected_components(links)
-
     def apart(some: DataFrame, groups: DataFrame) -> DataFrame:
         """Pairs whose ends are not yet in one group."""
         return (some.join(groups.toDF("a", "a_group"), "a", "left").join(groups.toDF("b", "b_group"), "b", "left")
@@ -228,12 +225,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     closest = (pairs.union(pairs.select("b", "a", "equal")).withColumn("rank", F.row_number().over(best))
                .filter("rank = 1").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = stored(inside.union(confirmed(closest)), "links-1")
-    groups = grouped(links)
+    groups = connected_components(links)
 
     # The rest: pairs between groups, and members outside their node's largest group.
     links = links.union(stored(confirmed(apart(pairs, groups)), "links-2"))
     if not large.isEmpty():
-        groups = grouped(links)
         placed = (members.join(groups, "id", "left")
                   .withColumn("component", F.coalesce("component", "id")))
         main = (placed.groupBy("node", "component").agg(F.count("*").alias("n"))
@@ -249,7 +245,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         rest = (both.select(columns).union(against.withColumn("probe", F.lit(False)).select(columns)).join(sets, "id")
                 .groupBy("node", "block", "part").applyInArrow(_block_links, schema))
         links = links.union(stored(rest, "links-3"))
-    groups = grouped(links)
+    groups = connected_components(links)
     owner = folded.join(groups, "id", "left").select("set_key", F.coalesce("component", "id").alias("component_id"))
     return (sketch.join(owner, "set_key", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
