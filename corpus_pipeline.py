@@ -15,19 +15,29 @@ from ridewise.llm.queries import read
 from ridewise.session import run_dir
 
 
+def aside(docs: DataFrame) -> DataFrame:
+    """``text``, and all other columns as one, so that no name clashes with what an operator adds."""
+    return docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("_row"), "text")
+
+
+def back(docs: DataFrame) -> list:
+    """The columns of ``docs`` from what ``aside`` made of it."""
+    return [F.col("text") if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns]
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Set ``lang`` to the language of the text; texts without any language go."""
     model = language.fit_language_model(docs)
-    return (language.predict_language(docs, model).filter(F.col("lang_pred") != language.UNKNOWN)
-            .withColumn("lang", F.col("lang_pred")).select(docs.columns))
+    return (language.predict_language(aside(docs), model).filter(F.col("lang_pred") != language.UNKNOWN)
+            .withColumn("_row", F.col("_row").withField("lang", F.col("lang_pred"))).select(back(docs)))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the rules learned from ``labels`` call bad."""
     labels = read(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = quality.fit_quality_rules(docs.join(labels, "doc_id"))
-    return (quality.with_statistics(docs.withColumn("_text", F.col("text")))
-            .filter(quality.compile_rules(model) >= 0.5).withColumnRenamed("_text", "text").select(docs.columns))
+    model = quality.fit_quality_rules(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return (quality.with_statistics(aside(docs).withColumn("_text", F.col("text")))
+            .filter(quality.compile_rules(model) >= 0.5).withColumnRenamed("_text", "text").select(back(docs)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -138,7 +138,8 @@ def code_lengths(texts: pa.Array, model: LanguageModel) -> np.ndarray:
 
 def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to ``docs``; the score is the language's share of the
-    probability that all learned languages give the text."""
+    probability that all learned languages give the text.  Columns of these names are replaced."""
+    docs = docs.drop("lang_pred", "score")
     schema = docs.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})

@@ -98,8 +98,8 @@ def mix_sources(docs: DataFrame, weight=cyclic_weight, seed: int = 6) -> DataFra
                                            * F.col("blocks")).otherwise(0.0))
                .withColumn("high", F.sum("slots").over(before)))
     sources = stored(sources, "sources")
-    slots = sources.agg(F.max("high")).first()[0] or 0.0
-    count = round(slots)
+    slots = sources.agg(F.max("high")).first()[0] or 1.0
+    count = round(slots) if totals["words"] else 0
     shares = (sources.filter("slots > 0").withColumn("low", (F.col("high") - F.col("slots")) / slots)
               .withColumn("high", F.col("high") / slots)
               .withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") * CELLS),
@@ -116,7 +116,6 @@ def mix_sources(docs: DataFrame, weight=cyclic_weight, seed: int = 6) -> DataFra
     chunks = max(1, -(-totals["rows"] // CHUNK_ROWS))
     chunk = F.pmod("shuffled", F.lit(chunks))
     placed = with_running_total(rows.withColumn("one", F.lit(1)), "key", chunk, ["shuffled", "doc_id", "size"], "size")
-    number = Window.partitionBy("key", "start", "doc_id").orderBy("size")
     placed = (placed.join(sources.select("key", "source_size", "target", "length"), "key")
               .withColumn("place", F.when(F.col("size") > 0, F.col("start")).otherwise(F.lit(-1))))
     empty = placed.filter("size = 0").select(

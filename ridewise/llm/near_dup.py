@@ -17,7 +17,7 @@ documents at random:
 4. Every link is confirmed on the full sets.  Pairs that are already connected are not
    confirmed again, so a large group costs a number of comparisons in proportion to its size.
 
-Results: a missing or blank text has an empty set and is linked with nothing.  A text of one
+Results: a row without an id has no component and is not kept.  A missing or blank text has an empty set and is linked with nothing.  A text of one
 to four words is one shingle.  Repeated ids are rows of one document.  An empty table gives
 an empty result.
 """
@@ -172,7 +172,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketch = stored(docs.mapInArrow(
         _sketch, "doc_id long, n_shingles long, set_key binary, signature binary"), "sketch")
-    folded = stored(sketch.filter("set_key is not null").groupBy("set_key")
+    folded = stored(sketch.filter("set_key is not null and doc_id is not null").groupBy("set_key")
                     .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "folded")
     signatures = folded.select("id", "signature")
 
@@ -248,5 +248,6 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = connected_components(links)
     owner = folded.join(groups, "id", "left").select("set_key", F.coalesce("component", "id").alias("component_id"))
     return (sketch.join(owner, "set_key", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
+                    .alias("component_id"))
+            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))))

@@ -86,7 +86,7 @@ def _statistics(texts: pa.Array) -> np.ndarray:
 
 def with_statistics(docs: DataFrame) -> DataFrame:
     """Replace ``text`` by a column ``stats`` with one number for each of ``STATISTICS``."""
-    kept = [c for c in docs.columns if c != "text"]
+    kept = [c for c in docs.columns if c not in ("text", "stats")]
     schema = docs.select(*kept, F.array(F.lit(0.0)).alias("stats")).schema
 
     def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +106,7 @@ def _paths(tree: str) -> Iterator[tuple[Comparison, ...]]:
     for line in tree.splitlines():
         found = re.match(r"( *)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)", line)
         if found:
-            depth = (len(found[1]) - 2) // 1
+            depth = len(found[1])
             while path and path[-1][0] >= depth:
                 path.pop()
             path.append((depth, Comparison(STATISTICS[int(found[2])], found[3] == ">", float(found[4]))))

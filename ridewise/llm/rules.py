@@ -67,7 +67,8 @@ def repeated_window_words(words: Column) -> Column:
 def text_counts(docs: DataFrame) -> DataFrame:
     """Replace ``text`` by the counts that the rules look at."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    kept = [c for c in docs.columns if c != "text"]
+    made = ("n_words", "n_repeat_words", "n_lines", "n_dup_lines", "word_chars", "n_symbols", "n_shouts")
+    kept = [c for c in docs.columns if c not in ("text", *made)]
 
     def only(characters: str) -> Column:
         return F.length(F.regexp_replace(text, f"[^{characters}]+", "")).cast("long")

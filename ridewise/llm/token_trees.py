@@ -122,6 +122,7 @@ class TokenTree:
 def with_trees(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Add ``tree``, the segment counts, and ``n_tokens`` to ``docs`` with a column ``text``."""
     path = vocabulary or default_vocabulary()
+    docs = docs.drop("tree", "n_tokens")
     schema = docs.select("*", F.lit(None).cast(TREE).alias("tree"), F.lit(0).cast("long").alias("n_tokens")).schema
     numbers = pa.struct([("chars", pa.list_(pa.int32())), ("tokens", pa.list_(pa.int32()))])
 

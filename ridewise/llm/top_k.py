@@ -1,6 +1,6 @@
 """Exact top-k inner-product search with ball trees, shard by shard.
 
-Vectors are rounded down to integers after scaling, so scores are exact.  The rows are dealt
+Vectors are rounded down to integers after scaling, so scores are exact (up to 2**53).  The rows are dealt
 to shards of bounded size; each shard becomes one ball tree (nested balls with a centre and a
 radius).  Queries travel in blocks.  For a block the nodes are visited in the order of their
 bound ``query . centre + |query| * radius``; a query leaves a branch whose bound cannot beat its
@@ -75,7 +75,8 @@ class BallTree:
 
         def bound(node: int, rows: np.ndarray) -> np.ndarray:
             _, _, centre, radius, _, _ = self.nodes[node]
-            return queries[rows] @ centre + norms[rows] * radius + 1e-6
+            rounding = 1e-12 * np.sqrt((centre**2).sum())
+            return queries[rows] @ centre + norms[rows] * (radius + rounding) + 1e-6
 
         def visit(node: int, rows: np.ndarray, bounds: np.ndarray) -> None:
             rows = rows[bounds >= np.maximum(floor[rows], scores[rows, -1])]
