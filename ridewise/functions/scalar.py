@@ -38,7 +38,7 @@ def is_true(cond: Column) -> Column:
 
 # A repair timestamp as written: four-digit year, one- or two-digit month, day and
 # hour, two-digit minutes; '-' between date fields, one space, ':' before minutes.
-REPAIR_TS_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{2})$"
+REPAIR_TS_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{2})\z"
 
 
 def parse_timestamp(c: ColumnOrName, pattern: str = REPAIR_TS_PATTERN) -> Column:
@@ -57,7 +57,7 @@ def parse_timestamp(c: ColumnOrName, pattern: str = REPAIR_TS_PATTERN) -> Column
 
 
 # A ride date as written: zero-padded ISO year-month-day.
-ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def parse_iso_date(c: ColumnOrName) -> Column:

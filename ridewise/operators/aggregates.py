@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridewise.operators.quantiles import exact_group_quantiles
-from ridewise.operators.relational import join_bounded
 from ridewise.functions.scalar import safe_divide
 
 _FUNCS: dict[str, Callable[[str], Column]] = {
@@ -119,7 +118,7 @@ def group_second_largest(df: DataFrame, keys, col: str, out: str | None = None)
     top = base.groupBy(*keys).agg(F.max("__v").alias("__top"),
                                   F.count_if(F.col("__v").isNull()).alias("__nulls"),
                                   F.count(F.lit(1)).alias("__n"))
-    second = (join_bounded(base, top.select(*keys, "__top"), keys, "inner")
+    second = (base.join(top.select(*keys, "__top"), keys)
               .groupBy(*keys)
               .agg(F.count_if(F.col("__v") == F.col("__top")).alias("__at_top"),
                    F.max(F.when(F.col("__v") < F.col("__top"), F.col("__v"))).alias("__below")))

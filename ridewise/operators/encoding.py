@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridewise.functions.random import hash_uniform
-from ridewise.operators.relational import join_bounded
 
 
 def category_vocabulary(train: DataFrame, cols: list[str]) -> DataFrame:
@@ -37,7 +36,7 @@ def replace_unseen_frames(train: DataFrame, test: DataFrame, cols: list[str]) ->
     for c in cols:
         seen = vocab.filter(F.col("column_name") == c).select(F.col("value").alias(f"__seen_{c}"))
         mode = modes.filter(F.col("column_name") == c).select(F.col("mode").alias(f"__mode_{c}"))
-        out = (join_bounded(out, seen, out[c] == seen[f"__seen_{c}"], "left")
+        out = (out.join(seen, out[c] == seen[f"__seen_{c}"], "left")
                .join(F.broadcast(mode), how="left")
                .withColumn(c, F.when(F.col(f"__seen_{c}").isNotNull(), F.col(c)).otherwise(F.col(f"__mode_{c}")))
                .drop(f"__seen_{c}", f"__mode_{c}"))
@@ -52,7 +51,7 @@ def label_encode_frames(train: DataFrame, test: DataFrame, cols: list[str]) -> t
         for c in cols:
             codes = vocab.filter(F.col("column_name") == c).select(
                 F.col("value").alias(f"__v_{c}"), F.col("code").alias(f"__code_{c}"))
-            df = (join_bounded(df, codes, df[c].cast("string") == codes[f"__v_{c}"], "left")
+            df = (df.join(codes, df[c].cast("string") == codes[f"__v_{c}"], "left")
                   .withColumn(c, F.col(f"__code_{c}")).drop(f"__v_{c}", f"__code_{c}"))
         return df
 

@@ -127,15 +127,18 @@ def correlation_matrix(df: DataFrame, cols: list[str] | None = None) -> DataFram
                         for k, (i, j) in enumerate(pairs)])
     long = df.select(*pre).select(F.inline(entries))
     x, y = F.col("x"), F.col("y")
+    # Rounding can leave a constant column a variance above 0, so its range decides.
+    long = long.filter(x.isNotNull() & y.isNotNull())
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     stats = long.groupBy("pair").agg(
         F.regr_count(y, x).alias("pairs"),
-        safe_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))).alias("r"))
+        F.when(varies, safe_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))).alias("r"))
     names = df.sparkSession.createDataFrame(
         [(k, cols[i], cols[j]) for k, (i, j) in enumerate(pairs)]
         + [(k, cols[j], cols[i]) for k, (i, j) in enumerate(pairs) if i != j],
         "pair int, col_a string, col_b string")
     # One row per column pair on both sides: a table bounded by the schema.
-    out = F.broadcast(names).join(stats, "pair")
+    out = names.join(F.broadcast(stats), "pair", "left").fillna({"pairs": 0})
     return out.select(
         "col_a", "col_b",
         # greatest/least skip nulls, so only present values are clamped to [-1, 1].
@@ -149,7 +152,14 @@ def correlated_pairs(corr: DataFrame, cut: float = 0.8) -> DataFrame:
 
 
 def _bin_index(v, lo, width, bins: int):
-    return F.least(F.floor((v - lo) / width).cast("int") + 1, F.lit(bins))
+    """The bin whose reported edges hold ``v``.
+
+    The division may round a value on an edge to the wrong side, so its result is compared
+    with the edges as they are reported and moved by one where needed.
+    """
+    at = F.floor((v - lo) / width).cast("int") + 1
+    moved = at - (v < lo + (at - 1) * width).cast("int") + (v >= lo + at * width).cast("int")
+    return F.greatest(F.lit(1), F.least(moved, F.lit(bins)))
 
 
 def _edges(lo_col: str = "__lo", hi_col: str = "__hi"):
@@ -239,8 +249,7 @@ def box_stats(df: DataFrame, value: str, by: str | None = None) -> DataFrame:
         qs = sizes.join(exact_group_quantiles(whole, "__all", quartiles), "__all").drop("__all")
     qs = qs.withColumns({"__low": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
                          "__high": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))})
-    from ridewise.operators.relational import join_bounded
-    joined = join_bounded(data, qs.select(*keys, "__low", "__high"), keys, "inner") if by else \
+    joined = data.join(qs.select(*keys, "__low", "__high"), keys) if by else \
         data.join(F.broadcast(qs.select("__low", "__high")), how="inner")
     v = F.col("__v")
     whisk = joined.groupBy(*keys).agg(

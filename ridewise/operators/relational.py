@@ -1,8 +1,7 @@
 """Projections, filters, joins, sorts and row selection.
 
 Joins are plain equi-joins; adaptive execution picks broadcast or sort-merge from
-runtime sizes.  An explicit broadcast is used only behind a measured row count
-(``join_bounded``), with a shuffle join beyond the bound.
+runtime sizes.
 """
 
 from __future__ import annotations
@@ -16,9 +15,6 @@ from pyspark.sql import types as T
 from ridewise.functions.random import hash_order
 from ridewise.functions.scalar import is_true
 
-# Row count under which a side is broadcast after it has been counted.
-BROADCAST_ROWS = 1_000_000
-
 
 # -- projection ---------------------------------------------------------------
 
@@ -121,18 +117,6 @@ def latest_per_key(df: DataFrame, key: str | list[str], version_col: str) -> Dat
 
 # -- joins ----------------------------------------------------------------------
 
-def join_bounded(fact: DataFrame, dim: DataFrame, on, how: str = "left",
-                 max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Join, broadcasting ``dim`` only when a count proves it holds at most ``max_rows`` rows.
-
-    Beyond the bound the join is left to the planner (sort-merge, with adaptive
-    skew splitting).  The count is one cheap job over the small side.
-    """
-    if dim.count() <= max_rows:
-        return fact.join(F.broadcast(dim), on, how)
-    return fact.join(dim, on, how)
-
-
 def enrich_left(fact: DataFrame, dim: DataFrame, on: str | list[str]) -> DataFrame:
     """Add dimension columns to every fact row, keeping unmatched rows (null columns)."""
     return fact.join(dim, on, "left")
@@ -169,7 +153,7 @@ def rows_of_sampled_entities(long: DataFrame, entities: DataFrame, key: str, lab
     picked = (entities.select(key, label).dropDuplicates([key])
               .withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") <= n)
               .select(key))
-    return join_bounded(long, picked, key, "left_semi")
+    return long.join(picked, key, "left_semi")
 
 
 # -- order and sets -----------------------------------------------------------

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridewise.operators.quantiles import exact_group_quantiles
-from ridewise.operators.relational import join_bounded
 from ridewise.functions.scalar import safe_divide
 
 
@@ -30,7 +29,7 @@ def with_group_aggregates(df: DataFrame, keys, aggs: dict[str, Column]) -> DataF
     for k in keys:
         cond = cond & F.col(k).isNotNull()
     stats = df.filter(cond).groupBy(*keys).agg(*[e.alias(n) for n, e in aggs.items()])
-    return join_bounded(df, stats, keys, "left")
+    return df.join(stats, keys, "left")
 
 
 def with_group_stat(df: DataFrame, keys, col: str, func: str, out: str | None = None) -> DataFrame:
@@ -50,7 +49,7 @@ def with_group_percentile(df: DataFrame, keys, col: str, q: float = 0.75, out: s
     for k in keys:
         cond = cond & F.col(k).isNotNull()
     stats = exact_group_quantiles(df.filter(cond), keys, {out or f"{col}_p{int(q * 100)}": (col, q, False)})
-    return join_bounded(df, stats, keys, "left")
+    return df.join(stats, keys, "left")
 
 
 def with_group_relative_range(df: DataFrame, keys, col: str, out: str | None = None) -> DataFrame:

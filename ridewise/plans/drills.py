@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ridewise.functions.scalar import adjust_price as adjust_price_expr
 from ridewise.functions.scalar import threshold_label
 from ridewise.operators.aggregates import group_mode, group_second_largest
-from ridewise.operators.relational import join_bounded, lookup_inner
+from ridewise.operators.relational import lookup_inner
 from ridewise.operators.windows import with_group_aggregates, with_group_percentile
 from ridewise.plans.trips import DUCKDB_RIDE_DATE, LATEST_TRIPS_CTE, TRIP_COLUMNS, load_rides
 from ridewise.sources.tables import read_table
@@ -233,12 +233,12 @@ def approx_car_percentiles(spark: SparkSession, data_dir: str, accuracy: int = 1
         F.percentile_approx("deviation_normal", 0.5, accuracy).alias("deviation_normal_p50"))
 
 
-def approx_distinct_users(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Exact ride count and a HyperLogLog++ estimate of distinct riders per car.
+def approx_distinct_users(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """Exact ride count and a HyperLogLog estimate of distinct riders per car.
 
-    With relative standard deviation 1%, the 10% bound is ten standard
-    deviations wide; HLL++ counts small sets exactly through its sparse form.
+    The sketch lists its first entries one by one, so small sets are counted exactly; at
+    2**14 registers larger ones have a standard error below 1%.
     """
     return load_rides(spark, data_dir).groupBy("car_id").agg(
         F.count(F.lit(1)).alias("rides"),
-        F.approx_count_distinct("user_id", rsd).alias("users_approx"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).alias("users_approx"))

@@ -131,12 +131,13 @@ def predict_saved_model(spark: SparkSession, data_dir: str, rounds: int | None =
     model = B.fit_regressor(train, roles, B.BoostParams(**params) if params else B.BoostParams())
     output = output or run_dir(spark, "predict_saved_model")
     model.write().overwrite().save(f"{output}/model")
-    before = B.predict(model, test, rounds).select("car_id", "prediction")
+    # Both models score one stored table: features built twice could differ in the last digit.
+    test.write.mode("overwrite").parquet(f"{output}/test")
+    before = B.predict(model, spark.read.parquet(f"{output}/test"), rounds).select("car_id", "prediction")
     # A new session (same cluster, fresh SQL state) reads the saved model and the test cars.
     other = spark.newSession()
     loaded = PipelineModel.load(f"{output}/model")
-    _, other_test, _ = car_model_input(other, data_dir)
-    B.predict(loaded, other_test, rounds).select(
+    B.predict(loaded, other.read.parquet(f"{output}/test"), rounds).select(
         "car_id", F.col("prediction").alias("prediction_loaded")).write.mode("overwrite").parquet(f"{output}/scored")
     return before.join(spark.read.parquet(f"{output}/scored"), "car_id")
 
@@ -360,7 +361,7 @@ def wide_feature_selection(spark: SparkSession, data_dir: str, top: int = 22, se
     spark.createDataFrame([(sorted(dropped), float(acc) if acc is not None else None)],
                           "screened_out array<string>, holdout_accuracy double").write.mode("overwrite") \
         .parquet(f"{output}/report")
-    contrib = shap_frame(model, va, roles, scale=2.0, members=B.member_boosters(model))
+    contrib = shap_frame(model, va, roles, scale=2.0, members=B.member_boosters(model), magnitude=True)
     return summary(contrib, top)
 
 
@@ -387,7 +388,7 @@ def noise_feature_search(spark: SparkSession, data_dir: str, seed: int = 42, pat
     scores = {"model": B.feature_importances(model, roles)}
     pi = perm(model, va, roles, "target_class", repeats=repeats, seed=seed).collect()
     scores["permutation"] = {r["feature"]: float(r["importance_mean"]) for r in pi}
-    contrib = shap_frame(model, va, roles, scale=2.0, members=B.member_boosters(model))
+    contrib = shap_frame(model, va, roles, scale=2.0, members=B.member_boosters(model), magnitude=True)
     scores["shapley"] = {r["feature"]: float(r["s"]) for r in
                          contrib.groupBy("feature").agg(F.avg(F.abs("contribution")).alias("s")).collect()}
     rows = []

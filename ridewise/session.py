@@ -39,13 +39,16 @@ def work_dir(spark: SparkSession) -> str:
 
     It is the session's checkpoint folder (``spark.checkpoint.dir``), which on a
     cluster names shared storage that every executor can reach.  Only when none
-    is configured (a local run or a test) a fresh local folder is made and set.
+    is configured (a local run or a test) a fresh local folder is made and set; on a cluster,
+    where other machines could not read it, that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             current = tempfile.mkdtemp(prefix="ridewise-checkpoints-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current

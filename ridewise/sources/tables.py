@@ -98,9 +98,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
-    """Read one table with its declared schema (or ``schema`` when given)."""
+    """Read one table with its declared schema (or ``schema`` when given).
+
+    Raises ``ValueError`` when the files lack a declared column; Spark alone would fill it with nulls.
+    """
     schema = schema or SCHEMAS.get(name)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    found = spark.read.parquet(table_path(data_dir, name))
+    if schema is None:
+        return found
+    missing = [c for c in schema.fieldNames() if c not in found.columns]
+    if missing:
+        raise ValueError(f"table {name} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))

@@ -22,7 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridewise.operators.relational import join_bounded, latest_per_key
+from ridewise.operators.relational import latest_per_key
 from ridewise.plans.trips import TRIP_COLUMNS, typed_trips
 from ridewise.session import run_dir, work_dir
 from ridewise.sources.tables import TRIPS, read_table, table_path
@@ -250,11 +250,11 @@ def run_incremental_features(spark: SparkSession, stream: DataFrame, drivers: Da
                 return
             rows = (spark.read.parquet(latest).filter(F.col("car_bucket").isin(touched))
                     .drop("car_bucket").withColumn("ride_date", F.date_format("ride_date", "yyyy-MM-dd")))
-            fresh = car_features_frame(join_bounded(rows, cars, "car_id", "left_semi"), drivers)
+            fresh = car_features_frame(rows.join(cars, "car_id", "left_semi"), drivers)
             fresh = fresh.withColumn("car_bucket", car_bucket(buckets))
             current = read_if_exists(spark, features)
             if current is not None:
-                kept = join_bounded(current.filter(F.col("car_bucket").isin(touched)), cars, "car_id", "left_anti")
+                kept = current.filter(F.col("car_bucket").isin(touched)).join(cars, "car_id", "left_anti")
                 fresh = fresh.unionByName(kept)
             overwrite_buckets(fresh, features)
         finally:
