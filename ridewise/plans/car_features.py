@@ -220,7 +220,7 @@ def car_day_means(spark: SparkSession, data_dir: str, output: str | None = None)
     daily = day_means(with_drivers(rides.filter(F.col("ride_date").isNotNull()),
                                    read_table(spark, data_dir, "driver_info")))
     output = output or run_dir(spark, "car_day_means")
-    daily.write.mode("overwrite").partitionBy("ride_date").parquet(output)
+    daily.hint("rebalance", "ride_date").write.mode("overwrite").partitionBy("ride_date").parquet(output)
     out = spark.read.parquet(output)
     return out.select("car_id", "ride_date", "rides", *[f"{m}_avg_1d" for m in DAILY_MEASURES])
 

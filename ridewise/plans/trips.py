@@ -120,7 +120,7 @@ def ingest_trips(spark: SparkSession, data_dir: str, output: str | None = None)
      .write.mode("overwrite").parquet(f"{output}/quarantine"))
     clean = (checked.filter(F.col("__reason").isNull())
              .withColumn("ride_date", F.col("__date")).select(*TRIP_COLUMNS).distinct())
-    clean.write.mode("overwrite").partitionBy("ride_date").parquet(f"{output}/clean")
+    clean.hint("rebalance", "ride_date").write.mode("overwrite").partitionBy("ride_date").parquet(f"{output}/clean")
     return spark.read.parquet(f"{output}/clean").select(*TRIP_COLUMNS)
 
 

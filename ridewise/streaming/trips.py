@@ -36,10 +36,13 @@ def car_bucket(buckets: int = DEFAULT_BUCKETS, col: str = "car_id") -> Column:
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None where nothing was written yet; other errors are raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def overwrite_buckets(df: DataFrame, path: str, partition_col: str = "car_bucket") -> None:
@@ -50,10 +53,24 @@ def overwrite_buckets(df: DataFrame, path: str, partition_col: str = "car_bucket
     """
     work_dir(df.sparkSession)
     stable = df.checkpoint(eager=True)
-    (stable.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rebalancing by the folder column gives each folder few files, however large it is.
+    (stable.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
 
+def overwrite_car_buckets(df: DataFrame, touched: list[int], path: str) -> None:
+    """Replace the touched buckets of a table of cars.
+
+    A bucket that lost its last row gets a row without a car, because only partitions that
+    are written replace the old ones.  Readers skip such rows.
+    """
+    df = df.checkpoint(eager=True)
+    empty = [(b,) for b in sorted(set(touched) - set(_distinct_ints(df, "car_bucket")))]
+    if empty:
+        df = df.unionByName(df.sparkSession.createDataFrame(empty, "car_bucket int"), allowMissingColumns=True)
+    overwrite_buckets(df, path)
+
+
 def _distinct_ints(df: DataFrame, col: str) -> list[int]:
     # At most ``buckets`` values reach the driver.
     return sorted(r[0] for r in df.select(col).distinct().collect())
@@ -64,27 +81,29 @@ def merge_latest(spark: SparkSession, records: DataFrame, target: str,
     """Upsert trip records into the latest-trip store at ``target``.
 
     Each ride keeps its version with the greatest ``loaded_at``; exact repeats
-    and replays change nothing.  Returns the car buckets that were rewritten.
+    and replays change nothing.  The store is bucketed by ride, so a correction meets
+    the version it replaces even when it names another car.  Returns the buckets of all
+    cars that gained, changed or lost a ride.
     """
     recs = records.select(*TRIP_COLUMNS)
     if dict(recs.dtypes)["ride_date"] != "date":
         recs = typed_trips(recs)
-    recs = recs.withColumn("car_bucket", car_bucket(buckets))
+    recs = recs.withColumns({"car_bucket": car_bucket(buckets), "ride_bucket": car_bucket(buckets, "ride_id")})
     recs = recs.persist()
     try:
         if recs.isEmpty():
             return []
         current = read_if_exists(spark, target)
         if current is None:
-            latest_per_key(recs, "ride_id", "loaded_at").write.mode("overwrite") \
-                .partitionBy("car_bucket").parquet(target)
+            latest_per_key(recs, "ride_id", "loaded_at").hint("rebalance", "ride_bucket").write.mode("overwrite") \
+                .partitionBy("ride_bucket").parquet(target)
             return _distinct_ints(recs, "car_bucket")
         replaced = current.select("ride_id", "car_bucket").join(
             recs.select("ride_id").distinct(), "ride_id", "left_semi")
         touched = sorted(set(_distinct_ints(recs, "car_bucket")) | set(_distinct_ints(replaced, "car_bucket")))
-        base = current.filter(F.col("car_bucket").isin(touched))
+        base = current.filter(F.col("ride_bucket").isin(_distinct_ints(recs, "ride_bucket")))
         merged = latest_per_key(base.unionByName(recs), "ride_id", "loaded_at")
-        overwrite_buckets(merged, target)
+        overwrite_buckets(merged, target, "ride_bucket")
         return touched
     finally:
         recs.unpersist()
@@ -115,7 +134,7 @@ def _paths(spark: SparkSession, job: str, root: str | None) -> str:
 
 
 def _public(df: DataFrame) -> DataFrame:
-    return df.drop("car_bucket")
+    return df.drop("car_bucket", "ride_bucket")
 
 
 # -- latest trips ------------------------------------------------------------------
@@ -168,7 +187,7 @@ def run_car_day_stats(spark: SparkSession, stream: DataFrame, root: str,
             touched = merge_latest(spark, used, latest, buckets)
             if touched:
                 rows = spark.read.parquet(latest).filter(F.col("car_bucket").isin(touched))
-                overwrite_buckets(day_stats_frame(rows), stats)
+                overwrite_car_buckets(day_stats_frame(rows), touched, stats)
         finally:
             typed.unpersist()
 
@@ -186,7 +205,8 @@ def stream_car_day_stats(spark: SparkSession, data_dir: str, root: str | None =
     if out is None:
         return spark.createDataFrame([], "car_id string, ride_date date, rides bigint, deviation_normal_mean double, "
                                          "rating_mean double, distance_sum double")
-    return out.select("car_id", "ride_date", "rides", "deviation_normal_mean", "rating_mean", "distance_sum")
+    return out.filter(F.col("car_id").isNotNull()).select(
+        "car_id", "ride_date", "rides", "deviation_normal_mean", "rating_mean", "distance_sum")
 
 
 # -- jump alerts -------------------------------------------------------------------
@@ -208,14 +228,7 @@ def run_jump_alerts(spark: SparkSession, stream: DataFrame, root: str, buckets:
         touched = merge_latest(spark, batch, latest, buckets)
         if touched:
             rows = spark.read.parquet(latest).filter(F.col("car_bucket").isin(touched))
-            found = jump_alerts_frame(rows)
-            # Buckets left without any alert must still be cleared of stale alerts.
-            empty = spark.createDataFrame([(b,) for b in touched], "car_bucket int")
-            marker = empty.select("car_bucket", F.lit(None).cast("string").alias("car_id"),
-                                  F.lit(None).cast("date").alias("ride_date"),
-                                  F.lit(None).cast("date").alias("previous_date"),
-                                  F.lit(None).cast("double").alias("rise"))
-            overwrite_buckets(found.unionByName(marker), alerts)
+            overwrite_car_buckets(jump_alerts_frame(rows), touched, alerts)
 
     _run(stream, handle, f"{root}/_checkpoint")
     return alerts
@@ -242,23 +255,38 @@ def run_incremental_features(spark: SparkSession, stream: DataFrame, drivers: Da
 
     latest, features = f"{root}/latest", f"{root}/features"
 
+    def affected_cars(batch: DataFrame, batch_id: int) -> DataFrame:
+        """Cars that the batch names, and those whose rides it takes over.
+
+        The list is written before the merge, so a replay after a crash still has it.
+        """
+        path = f"{root}/affected/{batch_id}"
+        if read_if_exists(spark, path) is None:
+            cars, current = batch.select("car_id"), read_if_exists(spark, latest)
+            if current is not None:
+                cars = cars.union(current.join(batch.select("ride_id").distinct(), "ride_id", "left_semi").select("car_id"))
+            cars.distinct().write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cars = batch.select("car_id").distinct().persist()
+        batch = batch.persist()
         try:
-            touched = merge_latest(spark, batch, latest, buckets)
-            if not touched:
+            if batch.isEmpty():
                 return
+            cars = affected_cars(batch, batch_id)
+            merge_latest(spark, batch, latest, buckets)
+            touched = _distinct_ints(cars.select(car_bucket(buckets).alias("car_bucket")), "car_bucket")
             rows = (spark.read.parquet(latest).filter(F.col("car_bucket").isin(touched))
-                    .drop("car_bucket").withColumn("ride_date", F.date_format("ride_date", "yyyy-MM-dd")))
+                    .drop("car_bucket", "ride_bucket").withColumn("ride_date", F.date_format("ride_date", "yyyy-MM-dd")))
             fresh = car_features_frame(rows.join(cars, "car_id", "left_semi"), drivers)
             fresh = fresh.withColumn("car_bucket", car_bucket(buckets))
             current = read_if_exists(spark, features)
             if current is not None:
                 kept = current.filter(F.col("car_bucket").isin(touched)).join(cars, "car_id", "left_anti")
                 fresh = fresh.unionByName(kept)
-            overwrite_buckets(fresh, features)
+            overwrite_car_buckets(fresh, touched, features)
         finally:
-            cars.unpersist()
+            batch.unpersist()
 
     _run(stream, handle, f"{root}/_checkpoint")
     return features
@@ -273,7 +301,7 @@ def incremental_car_features(spark: SparkSession, data_dir: str, root: str | Non
     drivers = read_table(spark, data_dir, "driver_info")
     features = run_incremental_features(
         spark, trip_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger), drivers, root)
-    return spark.read.parquet(features).select(*CAR_FEATURE_COLUMNS)
+    return spark.read.parquet(features).filter(F.col("car_id").isNotNull()).select(*CAR_FEATURE_COLUMNS)
 
 
 def merge_latest_once(spark: SparkSession, records: DataFrame, target: str | None = None) -> str:

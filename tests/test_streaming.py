@@ -71,3 +71,18 @@ def test_day_stats_alerts_and_features_from_batches(spark, odd_dir, scratch):
                                         os.path.join(scratch, "features"))
     got = spark.read.parquet(feats).select(*cf.CAR_FEATURE_COLUMNS).toPandas()
     assert_same(got, duck(odd_dir, cf.CAR_FEATURES_SQL), key=["car_id"], rel=1e-9, abs_=1e-9)
+
+
+def test_ride_moved_to_another_car(spark, odd_dir, scratch):
+    """Made-up correction: the only ride of one car turns out to be another car's."""
+    trips = read_table(spark, odd_dir, "trips").filter("ride_date is not null and rating is not null").limit(1)
+    first = trips.withColumns({"ride_id": F.lit("r1"), "car_id": F.lit("old"), "distance": F.lit(7.0)})
+    moved = first.withColumns({"car_id": F.lit("new"), "loaded_at": F.expr("loaded_at + interval 1 hour")})
+    feed, root = os.path.join(scratch, "feed"), os.path.join(scratch, "out")
+    drivers = read_table(spark, odd_dir, "driver_info")
+    for part, cars in ((first, ["old"]), (moved, ["new"])):
+        part.coalesce(1).write.mode("append").parquet(feed)
+        features = st.run_incremental_features(spark, spark.readStream.schema(trips.schema).parquet(feed), drivers, root)
+        kept = spark.read.parquet(features).filter("car_id is not null")
+        assert [r["car_id"] for r in kept.select("car_id").collect()] == cars
+        assert [r["car_id"] for r in spark.read.parquet(f"{root}/latest").select("car_id").collect()] == cars
