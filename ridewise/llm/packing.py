@@ -181,7 +181,8 @@ def plan_windows(counts: dict[int, int], capacity: int = CAPACITY,
     while left:
         pattern = fullest(left, capacity)
         if capacity - sum(k * n for k, n in pattern.items()) > slack:
-            break
+            del left[max(left)]  # nothing fills up this length; the others may still combine
+            continue
         times = min(left[k] // n for k, n in pattern.items())
         offset = 0
         for length, each in pattern.items():

@@ -169,6 +169,12 @@ def test_fullest_window():
     assert sum(k * n for k, n in chosen.items()) == max(sums) and all(n <= counts[k] for k, n in chosen.items())
 
 
+def test_one_unfillable_length_does_not_end_the_plan():
+    rows, placed, sequences = packing.plan_windows({2000: 5, 1024: 1000, 700: 3, 648: 3})
+    # 700 + 700 + 648 fills one window; what is left of these two lengths fills none.
+    assert placed == {2000: 0, 1024: 1000, 700: 2, 648: 1} and sequences == 501
+
+
 def test_word_model_scores(spark):
     rng = random.Random(8)
     texts = ODD_TEXTS + [" ".join(["the cat sat on the mat"] * rng.randint(1, 9)) for _ in range(80)]
