@@ -35,7 +35,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the rules learned from ``labels`` call bad."""
     labels = read(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = quality.fit_quality_rules(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = quality.fit_quality_rules(docs, labels)
     return (quality.with_statistics(aside(docs).withColumn("_text", F.col("text")))
             .filter(quality.compile_rules(model) >= 0.5).withColumnRenamed("_text", "text").select(back(docs)))
 

@@ -6,7 +6,8 @@ regression keeps the few rules that matter.  The result is compiled into one Spa
 scoring needs no model object.
 
 Training uses about ``max_rows`` labelled rows, chosen by a hash of their id, so the model costs
-the same on any corpus; all texts are scored, whole.
+the same on any corpus; all texts are scored, whole.  The chosen labels go to the texts, which
+are never shuffled.
 
 Results: a missing text counts as empty and is scored like any other.  Without labels of both
 kinds every score is the share of label 1 (0.5 with no labels).  Equal texts get equal scores.
@@ -29,6 +30,8 @@ from pyspark.sql import functions as F
 from ridewise.llm.words import slices, windows, words
 
 TRAINING_ROWS = 40_000
+#: Partitions of the training rows, which every step of the learners reads.
+TRAINING_PARTS = 6
 TREES = 24
 TREE_DEPTH = 3
 LASSO = 0.001
@@ -122,14 +125,19 @@ def holds(rule: tuple[Comparison, ...]) -> Column:
     return reduce(lambda a, b: a & b, terms)
 
 
-def fit_quality_rules(labelled: DataFrame, max_rows: int = TRAINING_ROWS, seed: int = 8) -> RuleModel:
-    """Learn rules from ``labelled(doc_id, text, label)`` with labels 0 and 1; others are ignored."""
-    rows = labelled.filter("label in (0, 1)")
-    share = min(1.0, max_rows / max(1, rows.count()))
-    rows = (rows.filter(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) < share * 1_000_000)
-            .select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-                    F.col("label").cast("double").alias("label")))
-    rows = with_statistics(rows).withColumn("features", array_to_vector("stats")).persist()
+def fit_quality_rules(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS, seed: int = 8) -> RuleModel:
+    """Learn rules from ``docs(doc_id, text)`` and ``labels(doc_id, label)``.
+
+    Labels are 0 and 1; others, and labels without a document, are ignored.
+    """
+    known = labels.filter("label in (0, 1)").select("doc_id", F.col("label").cast("double").alias("label"))
+    share = min(1.0, max_rows / max(1, known.count()))
+    known = known.filter(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) < share * 1_000_000)
+    texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    # About max_rows pairs of numbers at most, so the broadcast never grows.
+    rows = texts.join(F.broadcast(known), "doc_id").select("text", "label")
+    rows = (with_statistics(rows).repartition(TRAINING_PARTS)
+            .withColumn("features", array_to_vector("stats")).persist())
     shares = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(shares) < 2:
         rows.unpersist()

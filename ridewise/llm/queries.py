@@ -34,8 +34,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality with rules learned from the labelled ones; a third is held out."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text", held_out(3, 1).alias("held_out"))
-    labels = read(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = quality.fit_quality_rules(docs.filter("not held_out").join(labels, "doc_id"))
+    labels = read(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label")).filter(~held_out(3, 1))
+    model = quality.fit_quality_rules(docs.filter("not held_out"), labels)
     return quality.score_quality(docs, model).select("doc_id", "held_out", "score", "predicted")
 
 

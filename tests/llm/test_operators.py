@@ -87,12 +87,12 @@ def test_quality_rules_separate_unseen_texts(spark):
     bad = [" ".join(w + "$$$" for w in sentence(rng, rng.randint(20, 200)).split()) for _ in range(100)]
     rows = [(i, t, int(t in good)) for i, t in enumerate(good + bad)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, label int")
-    model = quality.fit_quality_rules(labelled.filter("doc_id % 2 = 0"))
+    model = quality.fit_quality_rules(labelled, labelled.filter("doc_id % 2 = 0"))
     found = quality.score_quality(labelled.filter("doc_id % 2 = 1"), model).collect()
     assert model.rules and all(r["predicted"] == r["label"] for r in found)
     odd = quality.score_quality(frame(spark, ODD_TEXTS, stats=1), model).collect()
     assert len(odd) == len(ODD_TEXTS) and all(0 <= r["score"] <= 1 for r in odd)
-    assert quality.fit_quality_rules(labelled.limit(0)).rules == []
+    assert quality.fit_quality_rules(labelled, labelled.limit(0)).rules == []
 
 
 def test_certified_rules(spark):
