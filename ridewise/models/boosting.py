@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import dataclasses
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -123,9 +124,35 @@ def patience_stop(curve: list[float], patience: int) -> tuple[int, int, bool]:
     return best_r, len(curve), False
 
 
+def run_until_patience(fit: Callable[[int], object], curve_of: Callable[[object], list[float]], patience: int,
+                       limit: int, first_rounds: int | None = None) -> tuple[object, list[float], int, int]:
+    """Repeat a run with twice the rounds until the patience rule fires or ``limit`` is reached.
+
+    ``curve_of`` gives a model's loss after each of its rounds.  Returns the longest run's model
+    and curve, the best round and the stopping round.
+    """
+    rounds = min(limit, first_rounds or max(2 * patience, 40))
+    while True:
+        model = fit(rounds)
+        curve = curve_of(model)
+        best, stop, fired = patience_stop(curve, patience)
+        if fired or rounds >= limit:
+            return model, curve, best, stop
+        rounds = min(limit, 2 * rounds)
+
+
+def regressor_until_patience(xt: DataFrame, xv: DataFrame, label: str, params: BoostParams, bins: int,
+                             patience: int, limit: int, first_rounds: int | None = None):
+    """:func:`run_until_patience` for the RMSE of a regressor on feature vectors."""
+    return run_until_patience(
+        lambda rounds: regressor(params, label, bins, rounds).fit(xt),
+        lambda gbt: [math.sqrt(max(v, 0.0)) for v in gbt.evaluateEachIteration(xv, "squared")],
+        patience, limit, first_rounds)
+
+
 @dataclass
 class EarlyStopResult:
-    model: PipelineModel
+    model: PipelineModel | None
     curve: list[float]
     best_round: int
     stop_round: int
@@ -133,27 +160,25 @@ class EarlyStopResult:
 
 def fit_regressor_early_stopped(train: DataFrame, valid: DataFrame, roles: Roles,
                                 params: BoostParams = BoostParams(), patience: int = 20,
-                                limit: int | None = None, first_rounds: int | None = None) -> EarlyStopResult:
-    """Regressor whose round count is chosen on ``valid`` by the patience rule (RMSE curve)."""
+                                limit: int | None = None, first_rounds: int | None = None,
+                                refit: bool = True) -> EarlyStopResult:
+    """Regressor whose round count is chosen on ``valid`` by the patience rule (RMSE curve).
+
+    Without ``refit`` only the curve and the rounds are returned, and no model.
+    """
     limit = int(limit or params.rounds)
     feats, bins = _design(train, roles)
     xt = feats.transform(train).select("features", roles.target).persist()
     xv = feats.transform(valid).select("features", roles.target).persist()
     try:
-        m = min(limit, first_rounds or max(2 * patience, 40))
-        while True:
-            gbt = regressor(params, roles.target, bins, m).fit(xt)
-            curve = [math.sqrt(max(v, 0.0)) for v in gbt.evaluateEachIteration(xv, "squared")]
-            best, stop, fired = patience_stop(curve, patience)
-            if fired or m >= limit:
-                break
-            m = min(limit, 2 * m)
-        if best != len(curve):
+        gbt, curve, best, stop = regressor_until_patience(xt, xv, roles.target, params, bins, patience, limit,
+                                                          first_rounds)
+        if refit and best != len(curve):
             gbt = regressor(params, roles.target, bins, best).fit(xt)
     finally:
         xt.unpersist()
         xv.unpersist()
-    return EarlyStopResult(PipelineModel(stages=feats.stages + [gbt]), curve[:stop], best, stop)
+    return EarlyStopResult(PipelineModel(stages=feats.stages + [gbt]) if refit else None, curve[:stop], best, stop)
 
 
 def predict(model: PipelineModel, df: DataFrame, rounds: int | None = None, out: str = "prediction") -> DataFrame:
@@ -234,14 +259,9 @@ def feature_importances(model: PipelineModel, roles: Roles) -> dict[str, float]:
 
 def _early_stopped_binary(xt: DataFrame, xv: DataFrame, params: BoostParams, bins: int, patience: int,
                           limit: int, label_col: str = "__label"):
-    m = min(limit, max(2 * patience, 40))
-    while True:
-        clf = binary_classifier(params, bins, m).setLabelCol(label_col).fit(xt)
-        curve = list(clf.evaluateEachIteration(xv))
-        best, stop, fired = patience_stop(curve, patience)
-        if fired or m >= limit:
-            break
-        m = min(limit, 2 * m)
+    clf, curve, best, _ = run_until_patience(
+        lambda rounds: binary_classifier(params, bins, rounds).setLabelCol(label_col).fit(xt),
+        lambda fitted: list(fitted.evaluateEachIteration(xv)), patience, limit)
     if best != len(curve):
         clf = binary_classifier(params, bins, best).setLabelCol(label_col).fit(xt)
     return clf, best

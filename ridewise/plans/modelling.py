@@ -10,23 +10,28 @@ car_type and fuel_type as categories and every other numeric column except
 
 from __future__ import annotations
 
+import math
 import statistics
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewise.models import boosting as B
 from ridewise.models import tuning as T
-from ridewise.models.prepare import car_model_input, fit_feature_pipeline
+from ridewise.models.prepare import car_model_input, fit_feature_pipeline, vector_feature_names
 from ridewise.operators.encoding import holdout_split
-from ridewise.operators.metrics import accuracy
+from ridewise.operators.metrics import accuracy, p4_of_logits
 from ridewise.session import run_dir
 from ridewise.sources.files import write_csv
+from ridewise.sources.tables import table_path
 
-CLASSIFIER_ROUNDS = 100
+# Boosting ends after this many rounds, or earlier by the patience rule.
+ROUND_LIMIT = 500
+PATIENCE = 20
 
 
 def _split(train: DataFrame, seed: int = 42, test_size: float = 0.2):
@@ -35,13 +40,18 @@ def _split(train: DataFrame, seed: int = 42, test_size: float = 0.2):
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The learner's input per car: feature vector fitted on training cars only, both tables."""
+    """The learner's input per car: feature vector fitted on training cars only, both tables.
+
+    ``categorical_positions`` lists the vector's places (from 0) that hold category codes.
+    """
     train, test, roles = car_model_input(spark, data_dir)
     feats = fit_feature_pipeline(train, roles)
+    places = [i for i, name in enumerate(vector_feature_names(roles, feats)) if name in roles.categorical]
     out = []
     for name, df in (("train", train), ("test", test)):
         out.append(feats.transform(df).select("car_id", F.lit(name).alias("split"),
-                                              vector_to_array("features").alias("features")))
+                                              vector_to_array("features").alias("features"),
+                                              F.array(*map(F.lit, places)).alias("categorical_positions")))
     return out[0].unionByName(out[1])
 
 
@@ -54,12 +64,19 @@ def fit_regressor(spark: SparkSession, data_dir: str, rounds: int = 500, learnin
     return model.transform(test).select("car_id", F.col("prediction").alias("target_reg"))
 
 
-def fit_classifier(spark: SparkSession, data_dir: str, rounds: int = CLASSIFIER_ROUNDS,
+def _breakdown_classifier(train: DataFrame, valid: DataFrame, roles, limit: int, patience: int,
+                          **params) -> PipelineModel:
+    """Classifier of ``target_class`` whose rounds the validation cars choose."""
+    return B.fit_classifier_early_stopped(train, valid, roles, "target_class", B.BoostParams(rounds=limit, **params),
+                                          patience, limit)
+
+
+def fit_classifier(spark: SparkSession, data_dir: str, limit: int = ROUND_LIMIT, patience: int = PATIENCE,
                    learning_rate: float = 0.1, depth: int = 6, seed: int = 42) -> DataFrame:
     """Boosted multiclass classifier of ``target_class``; a training label for every test car."""
     train, test, roles = car_model_input(spark, data_dir)
-    model = B.fit_classifier(train, roles, "target_class",
-                             B.BoostParams(rounds=rounds, learning_rate=learning_rate, depth=depth, seed=seed))
+    model = _breakdown_classifier(*_split(train, seed), roles, limit, patience, learning_rate=learning_rate,
+                                  depth=depth, seed=seed)
     return model.transform(test).select("car_id", F.col("predicted_label").alias("target_class"))
 
 
@@ -68,7 +85,8 @@ def best_iteration(spark: SparkSession, data_dir: str, patience: int = 20, limit
     """Validation RMSE after each boosting round and the round the patience rule keeps."""
     train, _, roles = car_model_input(spark, data_dir)
     tr, va = _split(train, seed)
-    res = B.fit_regressor_early_stopped(tr, va, roles, B.BoostParams(rounds=limit, seed=seed), patience, limit)
+    res = B.fit_regressor_early_stopped(tr, va, roles, B.BoostParams(rounds=limit, seed=seed), patience, limit,
+                                        refit=False)
     rows = [(r, float(v), r == res.best_round) for r, v in enumerate(res.curve, start=1)]
     return spark.createDataFrame(rows, "boost_round int, valid_rmse double, is_best boolean")
 
@@ -85,10 +103,10 @@ def cross_validate(spark: SparkSession, data_dir: str, k: int = 3, patience: int
 
 
 def random_search(spark: SparkSession, data_dir: str, n_iter: int = 10, seed: int = 42, k: int = 3,
-                  rounds: int = T.SEARCH_ROUNDS) -> DataFrame:
+                  limit: int = ROUND_LIMIT, patience: int = T.SEARCH_PATIENCE) -> DataFrame:
     """Random search over the default grid, each candidate scored by mean 3-fold RMSE."""
     train, _, roles = car_model_input(spark, data_dir)
-    res = T.random_search(train, roles, None, T.DEFAULT_GRID, n_iter, k, seed, seed, rounds)
+    res = T.random_search(train, roles, None, T.DEFAULT_GRID, n_iter, k, seed, seed, limit, patience)
     best = res.best_index
     rows = [(i + 1, int(c["depth"]), float(c["learning_rate"]), int(c["min_rows_leaf"]), float(c["subsample"]),
              float(res.mean_rmse[i]), i == best) for i, c in enumerate(res.candidates)]
@@ -107,10 +125,11 @@ NESTED_SCHEMA = ("fold int, depth int, learning_rate double, min_rows_leaf int,
 
 
 def nested_search(spark: SparkSession, data_dir: str, n_iter: int = 10, k: int = 3, seed: int = 42,
-                  rounds: int = T.SEARCH_ROUNDS, output: str | None = None) -> DataFrame:
+                  limit: int = ROUND_LIMIT, patience: int = T.SEARCH_PATIENCE,
+                  output: str | None = None) -> DataFrame:
     """Nested tuning with honest outer-fold RMSE; saves the best fold's model and a summary."""
     train, _, roles = car_model_input(spark, data_dir)
-    folds = T.nested_search(train, roles, None, T.DEFAULT_GRID, n_iter, k, seed, rounds=rounds)
+    folds = T.nested_search(train, roles, None, T.DEFAULT_GRID, n_iter, k, seed, limit=limit, patience=patience)
     output = output or run_dir(spark, "nested_search")
     best = min(folds, key=lambda f: (f.valid_rmse, f.fold))
     best.model.write().overwrite().save(f"{output}/best_model")
@@ -142,10 +161,11 @@ def predict_saved_model(spark: SparkSession, data_dir: str, rounds: int | None =
     return before.join(spark.read.parquet(f"{output}/scored"), "car_id")
 
 
-def feature_importance(spark: SparkSession, data_dir: str, rounds: int = CLASSIFIER_ROUNDS) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, limit: int = ROUND_LIMIT,
+                       patience: int = PATIENCE) -> DataFrame:
     """Impurity importances of the breakdown classifier, scaled to sum to 100, ranked."""
     train, _, roles = car_model_input(spark, data_dir)
-    model = B.fit_classifier(train, roles, "target_class", B.BoostParams(rounds=rounds))
+    model = _breakdown_classifier(*_split(train), roles, limit, patience)
     return importance_frame(spark, B.feature_importances(model, roles))
 
 
@@ -195,26 +215,26 @@ class WorkflowResult:
     kept_features: list[str]
 
 
-def run_regression_workflow(spark: SparkSession, data_dir: str, output: str, n_iter: int = 10,
-                            keep: int = 10, steps: int = 5, seed: int = 42) -> WorkflowResult:
+def run_regression_workflow(spark: SparkSession, data_dir: str, output: str, n_iter: int = 10, keep: int = 10,
+                            steps: int = 5, seed: int = 42, limit: int = ROUND_LIMIT) -> WorkflowResult:
     """Plain cross-validation, nested search and feature-reduced cross-validation; compare,
     save the chosen models and blend the reduced and tuned models on the test cars."""
     from ridewise.models.explain import eliminate_features as eliminate
 
     train, test, roles = car_model_input(spark, data_dir)
-    plain_params = B.BoostParams(seed=seed)
-    plain = T.cross_validate(train, roles, plain_params, 3, 20, 500, seed)
-    nested = T.nested_search(train, roles, None, T.DEFAULT_GRID, n_iter, 3, seed)
+    plain_params = B.BoostParams(rounds=limit, seed=seed)
+    plain = T.cross_validate(train, roles, plain_params, 3, PATIENCE, limit, seed)
+    nested = T.nested_search(train, roles, None, T.DEFAULT_GRID, n_iter, 3, seed, limit=limit)
     tr, va = _split(train, seed)
-    removed = eliminate(tr, va, roles, keep=keep, steps=steps, params=B.BoostParams(rounds=T.SEARCH_ROUNDS, seed=seed))
+    removed = eliminate(tr, va, roles, keep=keep, steps=steps, params=plain_params)
     kept = [f for f in roles.features if removed.get(f) is None]
     reduced_roles = roles.only(kept)
-    reduced_params = B.BoostParams(depth=4, seed=seed)
-    reduced = T.cross_validate(train, reduced_roles, reduced_params, 3, 20, 500, seed)
+    reduced_params = plain_params.replace(depth=4)
+    reduced = T.cross_validate(train, reduced_roles, reduced_params, 3, PATIENCE, limit, seed)
     best_nested = min(nested, key=lambda f: (f.valid_rmse, f.fold))
     runs = [
         Run(f"cv_{plain_params.label()}", False, [f.rmse for f in plain.folds], plain.best.model),
-        Run("nested_" + B.params_from(best_nested.params, B.BoostParams(rounds=T.SEARCH_ROUNDS, seed=seed)).label(),
+        Run("nested_" + B.params_from(best_nested.params, plain_params.replace(rounds=best_nested.rounds)).label(),
             True, [f.valid_rmse for f in nested], best_nested.model),
         Run(f"cv_top{len(kept)}_{reduced_params.label()}", False, [f.rmse for f in reduced.folds], reduced.best.model),
     ]
@@ -225,13 +245,20 @@ def run_regression_workflow(spark: SparkSession, data_dir: str, output: str, n_i
     return WorkflowResult(runs, blend, kept)
 
 
-# Output folders of finished workflow runs, by (session, data folder, parameters).
+# Output folders of finished workflow runs, by (session, data folder, input files, parameters).
 _WORKFLOW_RUNS: dict[tuple, str] = {}
 
 
+def input_version(spark: SparkSession, data_dir: str) -> int:
+    """A checksum over the names, sizes and times of the workflow's input files, not their contents."""
+    paths = [table_path(data_dir, name) for name in ("car_train", "car_test", "trips", "driver_info")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return int(files.agg(F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))).first()[0])
+
+
 def _workflow_output(spark: SparkSession, data_dir: str, n_iter: int) -> str:
-    """Run the regression workflow once per session and parameters; later jobs read its tables."""
-    key = (id(spark.sparkContext), spark.sparkContext.applicationId, data_dir, n_iter)
+    """Run the regression workflow once per session, input and parameters; later jobs read its tables."""
+    key = (id(spark.sparkContext), spark.sparkContext.applicationId, data_dir, input_version(spark, data_dir), n_iter)
     if key not in _WORKFLOW_RUNS:
         output = run_dir(spark, "regression_workflow")
         res = run_regression_workflow(spark, data_dir, output, n_iter)
@@ -260,21 +287,20 @@ def blend_predictions(spark: SparkSession, data_dir: str, n_iter: int = 10) -> D
     return spark.read.parquet(f"{_workflow_output(spark, data_dir, n_iter)}/blend")
 
 
-def classify_breakdowns(spark: SparkSession, data_dir: str, rounds: int = CLASSIFIER_ROUNDS,
+def classify_breakdowns(spark: SparkSession, data_dir: str, limit: int = ROUND_LIMIT, patience: int = PATIENCE,
                         output: str | None = None, seed: int = 42) -> DataFrame:
     """Entry job: breakdown type of every test car from three feature sets.
 
     Per set ('cars', 'recent', 'full'): a classifier trained on the 'train' part
-    of the holdout split, its accuracy on the 'valid' part and its importances;
+    of the holdout split and stopped on the 'valid' part, its accuracy there and its importances;
     the same model labels every test car, written as a header CSV per set.
     """
     output = output or run_dir(spark, "classify_breakdowns")
     frames, report = [], []
     for name in ("cars", "recent", "full"):
         train, test, roles = car_model_input(spark, data_dir, name)
-        params = B.BoostParams(rounds=rounds, seed=seed)
         tr, va = _split(train, seed)
-        model = B.fit_classifier(tr, roles, "target_class", params)
+        model = _breakdown_classifier(tr, va, roles, limit, patience, seed=seed)
         acc = model.transform(va).agg(accuracy("target_class", "predicted_label").alias("a")).first()["a"]
         imp = B.feature_importances(model, roles)
         report.append((name, float(acc) if acc is not None else None))
@@ -312,24 +338,24 @@ def shap_summary(spark: SparkSession, data_dir: str, top: int = 22, **params) ->
 
 
 def eliminate_features(spark: SparkSession, data_dir: str, keep: int = 10, steps: int = 5,
-                       rounds: int = T.SEARCH_ROUNDS, seed: int = 42) -> DataFrame:
+                       limit: int = ROUND_LIMIT, patience: int = PATIENCE, seed: int = 42) -> DataFrame:
     """Removal step (1..steps) of each starting feature, null for the ``keep`` kept ones."""
     from ridewise.models.explain import eliminate_features as eliminate
 
     train, _, roles = car_model_input(spark, data_dir)
     tr, va = _split(train, seed)
-    removed = eliminate(tr, va, roles, keep, steps, B.BoostParams(rounds=rounds, seed=seed))
+    removed = eliminate(tr, va, roles, keep, steps, B.BoostParams(rounds=limit, seed=seed), patience)
     return spark.createDataFrame([(f, removed[f]) for f in roles.features], "feature string, removed_at_step int")
 
 
 def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 10, seed: int = 1066,
-                           rounds: int = CLASSIFIER_ROUNDS) -> DataFrame:
+                           limit: int = ROUND_LIMIT, patience: int = PATIENCE) -> DataFrame:
     """Mean drop in holdout accuracy of the breakdown classifier when a feature is shuffled."""
     from ridewise.models.explain import permutation_importance as perm
 
     train, _, roles = car_model_input(spark, data_dir)
     tr, va = _split(train)
-    model = B.fit_classifier(tr, roles, "target_class", B.BoostParams(rounds=rounds))
+    model = _breakdown_classifier(tr, va, roles, limit, patience)
     return perm(model, va, roles, "target_class", repeats=repeats, seed=seed).select(
         "feature", "importance_mean", "importance_std", "rank")
 
@@ -399,19 +425,23 @@ def noise_feature_search(spark: SparkSession, data_dir: str, seed: int = 42, pat
     return spark.createDataFrame(rows, "feature string, method string, score double, below_probes boolean")
 
 
-def fit_with_metric(spark: SparkSession, data_dir: str, limit: int = 200, patience: int = 100,
-                    seed: int = 42, depth: int = 6, learning_rate: float = 0.1) -> DataFrame:
-    """Pick the boosting round of the binary car task by the P4 score on a holdout.
+def fit_with_metric(spark: SparkSession, data_dir: str, limit: int = ROUND_LIMIT, patience: int = 100,
+                    seed: int = 42, depth: int = 6, learning_rate: float = 0.1,
+                    metric: Callable[[Column, Column], Column] = p4_of_logits, name: str = "p4",
+                    higher_is_better: bool = True) -> DataFrame:
+    """Pick the boosting round of the binary car task by any metric on a holdout, P4 by default.
 
     A binary classifier of ``bin_cars.target_bin`` (constant columns dropped) is
-    trained on the 'train' part; its staged logits on the 'valid' part give P4
+    trained on the 'train' part; its staged logits on the 'valid' part give the metric
     after every round in one grouped aggregate, and the kept round is the
-    earliest best P4 under the patience rule (higher is better).
+    earliest best one under the patience rule.
+
+    ``metric`` takes the 0/1 label and the logit as columns and returns an aggregate of them,
+    which goes to the column ``name``.  A round without a value is never the best.
     """
     from ridewise.models.explain import staged_scores
     from ridewise.models.prepare import Roles, roles_of, stable
     from ridewise.operators.encoding import constant_columns
-    from ridewise.operators.metrics import p4_expr
     from ridewise.sources.tables import read_table
 
     cars = read_table(spark, data_dir, "bin_cars")
@@ -420,17 +450,15 @@ def fit_with_metric(spark: SparkSession, data_dir: str, limit: int = 200, patien
     roles = roles_of(cars, "car_id", "target_bin", [c for c in ("model", "car_type", "fuel_type") if c in cars.columns])
     roles = Roles(roles.key, roles.target, roles.categorical, tuple(c for c in roles.numeric), ("label",))
     tr, va = _split(cars, seed)
-    model = B.fit_classifier(tr, roles, "label", B.BoostParams(rounds=limit, depth=depth,
-                                                               learning_rate=learning_rate, seed=seed))
-    staged = staged_scores(model, va, roles, extra=["target_bin"], scale=2.0)
-    pred = (F.col("score") > 0).cast("int")
-    y = F.col("target_bin")
-    per_round = staged.groupBy("round").agg(
-        F.count_if((y == 1) & (pred == 1)).alias("tp"), F.count_if((y == 0) & (pred == 0)).alias("tn"),
-        F.count_if((y == 0) & (pred == 1)).alias("fp"), F.count_if((y == 1) & (pred == 0)).alias("fn"))
-    curve = per_round.select("round", p4_expr(F.col("tp"), F.col("tn"), F.col("fp"), F.col("fn")).alias("p4")) \
-        .orderBy("round").collect()
-    values = [(-r["p4"] if r["p4"] is not None else 0.0) for r in curve]
-    best, stop, _ = B.patience_stop(values, patience)
-    rows = [(int(r["round"]), r["p4"], int(r["round"]) == best) for r in curve[:stop]]
-    return spark.createDataFrame(rows, "boost_round int, p4 double, is_best boolean")
+    params = B.BoostParams(depth=depth, learning_rate=learning_rate, seed=seed)
+    sign = -1.0 if higher_is_better else 1.0
+
+    def losses(model: PipelineModel) -> list[float]:
+        staged = staged_scores(model, va, roles, extra=["target_bin"], scale=2.0)
+        rounds = staged.groupBy("round").agg(metric(F.col("target_bin"), F.col("score")).alias("value"))
+        return [math.inf if r["value"] is None else sign * r["value"] for r in rounds.orderBy("round").collect()]
+
+    _, curve, best, stop = B.run_until_patience(
+        lambda rounds: B.fit_classifier(tr, roles, "label", params, rounds), losses, patience, limit)
+    rows = [(r, None if math.isinf(v) else float(sign * v), r == best) for r, v in enumerate(curve[:stop], start=1)]
+    return spark.createDataFrame(rows, f"boost_round int, {name} double, is_best boolean")
