@@ -32,6 +32,8 @@ from ridewise.sources.tables import table_path
 # Boosting ends after this many rounds, or earlier by the patience rule.
 ROUND_LIMIT = 500
 PATIENCE = 20
+# Rounds of the breakdown classifiers, which train one booster for each class.
+CLASSIFIER_ROUNDS = 100
 
 
 def _split(train: DataFrame, seed: int = 42, test_size: float = 0.2):
@@ -64,19 +66,12 @@ def fit_regressor(spark: SparkSession, data_dir: str, rounds: int = 500, learnin
     return model.transform(test).select("car_id", F.col("prediction").alias("target_reg"))
 
 
-def _breakdown_classifier(train: DataFrame, valid: DataFrame, roles, limit: int, patience: int,
-                          **params) -> PipelineModel:
-    """Classifier of ``target_class`` whose rounds the validation cars choose."""
-    return B.fit_classifier_early_stopped(train, valid, roles, "target_class", B.BoostParams(rounds=limit, **params),
-                                          patience, limit)
-
-
-def fit_classifier(spark: SparkSession, data_dir: str, limit: int = ROUND_LIMIT, patience: int = PATIENCE,
+def fit_classifier(spark: SparkSession, data_dir: str, rounds: int = CLASSIFIER_ROUNDS,
                    learning_rate: float = 0.1, depth: int = 6, seed: int = 42) -> DataFrame:
     """Boosted multiclass classifier of ``target_class``; a training label for every test car."""
     train, test, roles = car_model_input(spark, data_dir)
-    model = _breakdown_classifier(*_split(train, seed), roles, limit, patience, learning_rate=learning_rate,
-                                  depth=depth, seed=seed)
+    model = B.fit_classifier(train, roles, "target_class",
+                             B.BoostParams(rounds=rounds, learning_rate=learning_rate, depth=depth, seed=seed))
     return model.transform(test).select("car_id", F.col("predicted_label").alias("target_class"))
 
 
@@ -103,7 +98,7 @@ def cross_validate(spark: SparkSession, data_dir: str, k: int = 3, patience: int
 
 
 def random_search(spark: SparkSession, data_dir: str, n_iter: int = 10, seed: int = 42, k: int = 3,
-                  limit: int = ROUND_LIMIT, patience: int = T.SEARCH_PATIENCE) -> DataFrame:
+                  limit: int = T.SEARCH_LIMIT, patience: int = T.SEARCH_PATIENCE) -> DataFrame:
     """Random search over the default grid, each candidate scored by mean 3-fold RMSE."""
     train, _, roles = car_model_input(spark, data_dir)
     res = T.random_search(train, roles, None, T.DEFAULT_GRID, n_iter, k, seed, seed, limit, patience)
@@ -125,7 +120,7 @@ NESTED_SCHEMA = ("fold int, depth int, learning_rate double, min_rows_leaf int,
 
 
 def nested_search(spark: SparkSession, data_dir: str, n_iter: int = 10, k: int = 3, seed: int = 42,
-                  limit: int = ROUND_LIMIT, patience: int = T.SEARCH_PATIENCE,
+                  limit: int = T.SEARCH_LIMIT, patience: int = T.SEARCH_PATIENCE,
                   output: str | None = None) -> DataFrame:
     """Nested tuning with honest outer-fold RMSE; saves the best fold's model and a summary."""
     train, _, roles = car_model_input(spark, data_dir)
@@ -161,11 +156,10 @@ def predict_saved_model(spark: SparkSession, data_dir: str, rounds: int | None =
     return before.join(spark.read.parquet(f"{output}/scored"), "car_id")
 
 
-def feature_importance(spark: SparkSession, data_dir: str, limit: int = ROUND_LIMIT,
-                       patience: int = PATIENCE) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, rounds: int = CLASSIFIER_ROUNDS) -> DataFrame:
     """Impurity importances of the breakdown classifier, scaled to sum to 100, ranked."""
     train, _, roles = car_model_input(spark, data_dir)
-    model = _breakdown_classifier(*_split(train), roles, limit, patience)
+    model = B.fit_classifier(train, roles, "target_class", B.BoostParams(rounds=rounds))
     return importance_frame(spark, B.feature_importances(model, roles))
 
 
@@ -216,7 +210,8 @@ class WorkflowResult:
 
 
 def run_regression_workflow(spark: SparkSession, data_dir: str, output: str, n_iter: int = 10, keep: int = 10,
-                            steps: int = 5, seed: int = 42, limit: int = ROUND_LIMIT) -> WorkflowResult:
+                            steps: int = 5, seed: int = 42, limit: int = ROUND_LIMIT,
+                            search_limit: int = T.SEARCH_LIMIT) -> WorkflowResult:
     """Plain cross-validation, nested search and feature-reduced cross-validation; compare,
     save the chosen models and blend the reduced and tuned models on the test cars."""
     from ridewise.models.explain import eliminate_features as eliminate
@@ -224,9 +219,9 @@ def run_regression_workflow(spark: SparkSession, data_dir: str, output: str, n_i
     train, test, roles = car_model_input(spark, data_dir)
     plain_params = B.BoostParams(rounds=limit, seed=seed)
     plain = T.cross_validate(train, roles, plain_params, 3, PATIENCE, limit, seed)
-    nested = T.nested_search(train, roles, None, T.DEFAULT_GRID, n_iter, 3, seed, limit=limit)
+    nested = T.nested_search(train, roles, None, T.DEFAULT_GRID, n_iter, 3, seed, limit=search_limit)
     tr, va = _split(train, seed)
-    removed = eliminate(tr, va, roles, keep=keep, steps=steps, params=plain_params)
+    removed = eliminate(tr, va, roles, keep=keep, steps=steps, params=plain_params.replace(rounds=search_limit))
     kept = [f for f in roles.features if removed.get(f) is None]
     reduced_roles = roles.only(kept)
     reduced_params = plain_params.replace(depth=4)
@@ -287,12 +282,12 @@ def blend_predictions(spark: SparkSession, data_dir: str, n_iter: int = 10) -> D
     return spark.read.parquet(f"{_workflow_output(spark, data_dir, n_iter)}/blend")
 
 
-def classify_breakdowns(spark: SparkSession, data_dir: str, limit: int = ROUND_LIMIT, patience: int = PATIENCE,
+def classify_breakdowns(spark: SparkSession, data_dir: str, rounds: int = CLASSIFIER_ROUNDS,
                         output: str | None = None, seed: int = 42) -> DataFrame:
     """Entry job: breakdown type of every test car from three feature sets.
 
     Per set ('cars', 'recent', 'full'): a classifier trained on the 'train' part
-    of the holdout split and stopped on the 'valid' part, its accuracy there and its importances;
+    of the holdout split, its accuracy on the 'valid' part and its importances;
     the same model labels every test car, written as a header CSV per set.
     """
     output = output or run_dir(spark, "classify_breakdowns")
@@ -300,7 +295,7 @@ def classify_breakdowns(spark: SparkSession, data_dir: str, limit: int = ROUND_L
     for name in ("cars", "recent", "full"):
         train, test, roles = car_model_input(spark, data_dir, name)
         tr, va = _split(train, seed)
-        model = _breakdown_classifier(tr, va, roles, limit, patience, seed=seed)
+        model = B.fit_classifier(tr, roles, "target_class", B.BoostParams(rounds=rounds, seed=seed))
         acc = model.transform(va).agg(accuracy("target_class", "predicted_label").alias("a")).first()["a"]
         imp = B.feature_importances(model, roles)
         report.append((name, float(acc) if acc is not None else None))
@@ -338,7 +333,7 @@ def shap_summary(spark: SparkSession, data_dir: str, top: int = 22, **params) ->
 
 
 def eliminate_features(spark: SparkSession, data_dir: str, keep: int = 10, steps: int = 5,
-                       limit: int = ROUND_LIMIT, patience: int = PATIENCE, seed: int = 42) -> DataFrame:
+                       limit: int = T.SEARCH_LIMIT, patience: int = PATIENCE, seed: int = 42) -> DataFrame:
     """Removal step (1..steps) of each starting feature, null for the ``keep`` kept ones."""
     from ridewise.models.explain import eliminate_features as eliminate
 
@@ -349,13 +344,13 @@ def eliminate_features(spark: SparkSession, data_dir: str, keep: int = 10, steps
 
 
 def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 10, seed: int = 1066,
-                           limit: int = ROUND_LIMIT, patience: int = PATIENCE) -> DataFrame:
+                           rounds: int = CLASSIFIER_ROUNDS) -> DataFrame:
     """Mean drop in holdout accuracy of the breakdown classifier when a feature is shuffled."""
     from ridewise.models.explain import permutation_importance as perm
 
     train, _, roles = car_model_input(spark, data_dir)
     tr, va = _split(train)
-    model = _breakdown_classifier(tr, va, roles, limit, patience)
+    model = B.fit_classifier(tr, roles, "target_class", B.BoostParams(rounds=rounds))
     return perm(model, va, roles, "target_class", repeats=repeats, seed=seed).select(
         "feature", "importance_mean", "importance_std", "rank")
 
@@ -425,7 +420,7 @@ def noise_feature_search(spark: SparkSession, data_dir: str, seed: int = 42, pat
     return spark.createDataFrame(rows, "feature string, method string, score double, below_probes boolean")
 
 
-def fit_with_metric(spark: SparkSession, data_dir: str, limit: int = ROUND_LIMIT, patience: int = 100,
+def fit_with_metric(spark: SparkSession, data_dir: str, limit: int = 200, patience: int = 100,
                     seed: int = 42, depth: int = 6, learning_rate: float = 0.1,
                     metric: Callable[[Column, Column], Column] = p4_of_logits, name: str = "p4",
                     higher_is_better: bool = True) -> DataFrame:
