@@ -8,7 +8,7 @@ the table size.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridewise.functions.scalar import rule_classify
@@ -83,6 +83,41 @@ def classify_signals(spark: SparkSession, data_dir: str, output: str | None = No
     return labels
 
 
+def best_rule(feats: DataFrame) -> DataFrame:
+    """The cuts that label the most rows of ``feats(diff_0, diff_std, label)`` right, as one row.
+
+    Rows are first counted by ``diff_0`` and by the smallest hundredth above ``diff_std``.  Running
+    sums over the hundredths then give the gain of every pair of cuts over labelling everything 0.
+    Ties go to the smaller ``diff_0`` cut, then to the smaller ``diff_std`` cut.
+    """
+    std, near = F.col("diff_std"), F.floor(F.col("diff_std") * 100)
+    above = F.when(std < (near / 100), near).when(std < (near + 1) / 100, near + 1).otherwise(near + 2)
+    gain = F.when(F.col("label") == 1, 1).when(F.col("label") == 0, -1).otherwise(0)
+    cells = feats.filter(std.isNotNull()).groupBy("diff_0", above.alias("step")).agg(F.sum(gain).alias("gain"))
+    upto = Window.partitionBy("cut").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
+    sums = (cells.withColumn("cut", F.explode(F.sequence(F.col("diff_0") + 1, F.lit(SIGNAL_POINTS).cast("long"))))
+            .groupBy("cut", "step").agg(F.sum("gain").alias("gain")).withColumn("gain", F.sum("gain").over(upto)))
+    none = feats.sparkSession.sql("select 0L as cut, 1L as step, 0L as gain")
+    best = sums.union(none).agg(F.max(F.struct("gain", (-F.col("cut")).alias("cut"), (-F.col("step")).alias("step"))).alias("m"))
+    base = feats.agg(F.count("*").alias("signals"), F.count_if(F.col("label") == 0).alias("zeros"))
+    correct = F.col("zeros") + F.col("m.gain")
+    return best.join(base).select(
+        (-F.col("m.cut")).alias("diff_0_cut"), (-F.col("m.step") / 100).alias("diff_std_cut"), "signals",
+        correct.alias("correct"), safe_divide(correct, F.col("signals")).alias("accuracy"))
+
+
+def fit_signal_rule(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Learn the rule's two cuts from the labelled signals, then label the test signals with them.
+
+    The labels are written as a header CSV of ``(signal_id, label)``; the chosen rule is returned.
+    """
+    rule = best_rule(diff_features(read_table(spark, data_dir, "signal_train"))).collect()
+    labels = diff_features(read_table(spark, data_dir, "signal_test")).select(
+        "signal_id", rule_label(rule[0]["diff_0_cut"], rule[0]["diff_std_cut"]).alias("label"))
+    write_predictions(labels, "signal_id", "label", output or run_dir(spark, "fit_signal_rule"))
+    return spark.createDataFrame(rule, "diff_0_cut long, diff_std_cut double, signals long, correct long, accuracy double")
+
+
 def signal_long_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per signal and reading position (1..128), value kept even if null."""
     both = _both(spark, data_dir)
@@ -128,6 +163,15 @@ SELECT signal_id, CASE WHEN diff_0 < 57 AND coalesce(diff_std < 0.11, false) THE
 FROM ({_duck_diff_cte('signal_test')})
 """
 
+FIT_SIGNAL_RULE_SQL = f"""
+WITH feats AS (SELECT f.diff_0, f.diff_std, t.label FROM ({_duck_diff_cte('signal_train')}) f JOIN signal_train t USING (signal_id)),
+tried AS (SELECT a, b / 100 AS b, count(*) AS signals,
+                 count(*) FILTER ((CASE WHEN diff_0 < a AND coalesce(diff_std < b / 100, false) THEN 1 ELSE 0 END) = label) AS correct
+          FROM feats, range(0, 129) r(a), range(1, 400) s(b) GROUP BY ALL)
+SELECT a AS diff_0_cut, b AS diff_std_cut, signals, correct, correct / signals AS accuracy
+FROM tried ORDER BY correct DESC, a, b LIMIT 1
+"""
+
 SIGNAL_LONG_FORM_SQL = " UNION ALL ".join(
     f"SELECT signal_id, {j} AS orders, p{j} AS value, label, 'train' AS split FROM signal_train UNION ALL "
     f"SELECT signal_id, {j} AS orders, p{j} AS value, CAST(NULL AS BIGINT) AS label, 'test' AS split FROM signal_test"
