@@ -1,13 +1,15 @@
 """Mixing sources to target weights with a low-discrepancy schedule.
 
 Every source is a stream of its documents in shuffled order, cut into blocks of equal word
-counts.  The mix is a sequence of slots.  Slot ``k`` takes the point ``k * golden ratio modulo 1``
-and goes to the source in whose share of the unit interval the point falls, so every stretch
-of the mix is close to the target weights.  The n-th slot of a source takes its n-th block,
-starting over when the source is used up.
+counts.  The mix is a sequence of slots, and every source owns as many places in a row as it has
+turns.  Slot ``k`` goes to the owner of place ``k * step modulo slots``.  That visits every place
+once, so a source of any size gets exactly its turns, and it spreads evenly, so every stretch of
+the mix is close to the target weights.  The n-th slot of a source takes its n-th block, starting
+over when the source is used up.
 
 Targets: all sources together get as many words as they hold, split by weight.  No target is
 above ``MOST_REPEATS`` times its source's size; the excess is shared by weight among the others.
+The turns of a source are its target in blocks, rounded up or down.
 
 Everything is DataFrame work on narrow rows.  A hot source is spread over its blocks and
 chunks, never held by one task.
@@ -19,6 +21,8 @@ mix.  The mix depends only on ids, texts and ``seed``, not on partitions or orde
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,10 +34,8 @@ MOST_REPEATS = 3
 #: Words of a block, unless the corpus is too small for ``FEWEST_SLOTS`` such blocks.
 BLOCK_WORDS = 1024
 FEWEST_SLOTS = 20_000
-#: Cells of the unit interval in which points look for their source.
+#: Cells of equally many places in which slots look for their source.
 CELLS = 4096
-#: An odd multiplier near 2**31 / golden ratio: multiples modulo 2**31 are evenly spread.
-_GOLDEN, _MODULUS = 1_327_217_885, 1 << 31
 
 
 def count_words(text: Column) -> Column:
@@ -65,6 +67,22 @@ def source_targets(sizes: DataFrame, weight=cyclic_weight) -> DataFrame:
             .select("key", "source", "source_size", "target"))
 
 
+def even_step(slots: int) -> int:
+    """A step whose multiples modulo ``slots`` take every value once, any stretch of them evenly spread.
+
+    Multiples spread the better the smaller the terms of the continued fraction of ``step / slots``
+    are.  Near the golden ratio the first half of them are ones; the search settles the others.
+    """
+    def unevenness(step: int) -> float:
+        total, a, b = 0, slots, step
+        while b:
+            total, a, b = total + a // b, b, a % b
+        return total if a == 1 else math.inf
+
+    near = round(slots * (math.sqrt(5) - 1) / 2)
+    return min(range(max(1, near - 200), min(slots, near + 200) + 1), key=unevenness)
+
+
 def mix_sources(docs: DataFrame, weight=cyclic_weight, seed: int = 6) -> DataFrame:
     """The mix of ``docs(doc_id, source, text)``, as parts of documents in their slots.
 
@@ -94,24 +112,26 @@ def mix_sources(docs: DataFrame, weight=cyclic_weight, seed: int = 6) -> DataFra
     before = Window.orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
     sources = (source_targets(sizes, weight).withColumn("length", length)
                .withColumn("blocks", F.ceil(F.col("source_size") / F.col("length")))
-               .withColumn("slots", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")
-                                           * F.col("blocks")).otherwise(0.0))
-               .withColumn("high", F.sum("slots").over(before)))
+               .withColumn("due", F.when(F.col("source_size") > 0, F.round(
+                   F.col("target") / F.col("source_size") * F.col("blocks"), 6)).otherwise(0.0))
+               # Parts of a turn add up in source order; whoever completes one gets it.
+               .withColumn("part", F.col("due") - F.floor("due")).withColumn("parts", F.sum("part").over(before))
+               .withColumn("turns", F.floor("due") + F.floor(F.col("parts") + 0.5)
+                           - F.floor(F.col("parts") - F.col("part") + 0.5))
+               .withColumn("high", F.sum("turns").over(before)))
     sources = stored(sources, "sources")
-    slots = sources.agg(F.max("high")).first()[0] or 1.0
-    count = round(slots) if totals["words"] else 0
-    shares = (sources.filter("slots > 0").withColumn("low", (F.col("high") - F.col("slots")) / slots)
-              .withColumn("high", F.col("high") / slots)
-              .withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") * CELLS),
-                                                       F.least(F.floor(F.col("high") * CELLS), F.lit(CELLS - 1))))))
-    point = (F.col("slot") % _MODULUS * _GOLDEN % _MODULUS) / float(_MODULUS)
-    schedule = (spark.range(count).select(F.col("id").alias("slot"), point.alias("point"))
-                .withColumn("cell", F.floor(F.col("point") * CELLS)).join(shares, "cell")
-                .filter("point >= low and point < high").select("slot", "key", "blocks", F.lit(1).alias("one")))
+    count = sources.agg(F.max("high")).first()[0] or 0
+    cell = -(-count // CELLS) or 1
+    shares = (sources.filter("turns > 0").withColumn("low", F.col("high") - F.col("turns"))
+              .withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") / cell),
+                                                       F.floor((F.col("high") - 1) / cell)))))
+    place = F.col("id") * even_step(max(1, count)) % max(1, count)
+    schedule = (spark.range(count).select(F.col("id").alias("slot"), place.alias("at"))
+                .withColumn("cell", F.floor(F.col("at") / cell)).join(shares, "cell")
+                .filter("at >= low and at < high").select("slot", "key", "blocks", F.lit(1).alias("one")))
     turn = with_running_total(stored(schedule, "schedule"), "key", F.floor(F.col("slot") / CHUNK_ROWS),
                               ["slot"], "one", "turn")
-    schedule = (turn.filter(F.col("turn") < MOST_REPEATS * F.col("blocks"))
-                .select("slot", "key", (F.col("turn") % F.col("blocks")).alias("block")))
+    schedule = turn.select("slot", "key", (F.col("turn") % F.col("blocks")).alias("block"))
 
     chunks = max(1, -(-totals["rows"] // CHUNK_ROWS))
     chunk = F.pmod("shuffled", F.lit(chunks))

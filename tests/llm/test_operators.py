@@ -132,6 +132,24 @@ def test_mix_reaches_its_targets(spark):
     assert mixing.words_taken(mixing.mix_sources(docs.filter("doc_id < 3"))).count() >= 3
 
 
+def test_small_sources_get_all_their_turns(spark):
+    rng = random.Random(5)
+    rows = [(i, sentence(rng, 1 + i % 3), f"small {i}") for i in range(300)]
+    rows += [(i, sentence(rng, 400), f"large {i % 2}") for i in range(300, 500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = mixing.words_taken(mixing.mix_sources(docs)).filter("source like 'small%'").toPandas()
+    assert len(found) == 300 and (found["taken"] == 3 * found["size"]).all()
+
+
+@pytest.mark.parametrize("slots", [1, 2, 3, 20_000, 5_000_000])
+def test_slots_visit_every_place_evenly(slots):
+    places = np.arange(slots) * mixing.even_step(slots) % slots
+    assert (np.bincount(places, minlength=slots) == 1).all()
+    for first in range(0, slots, -(-slots // 20)):
+        stretch = np.sort(places[first:first + 1000])
+        assert np.diff(stretch, append=stretch[0] + slots).max() <= 4 * slots / len(stretch)
+
+
 def test_excess_of_small_sources_is_shared(spark):
     sizes = spark.createDataFrame([("=a", "a", 10), ("=b", "b", 1000), ("=c", "c", 1000)], "key string, source string, source_size long")
     found = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
