@@ -40,9 +40,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
             .filter(quality.compile_rules(model) >= 0.5).withColumnRenamed("_text", "text").select(back(docs)))
 
 
+#: Percent of shared shingles from which documents are near copies.
+NEAR_COPY = 80
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies."""
-    kept = near_dup.near_duplicates(docs).filter("kept").select("doc_id")
+    kept = near_dup.near_duplicates(docs, NEAR_COPY).filter("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
 
 

@@ -9,8 +9,8 @@ documents at random:
 2. Every tree splits the representatives recursively: a node picks positions of the
    signature by its own hash, and a document moves to the child named by its value there.
    Similar documents keep meeting, others part.  Nodes that have become small are compared
-   exhaustively, larger ones branch again.  Independent trees bring the chance of missing a
-   pair at the threshold below one in 100,000.
+   exhaustively, larger ones branch again.  There are as many independent trees as bring the
+   chance of missing a pair at the threshold below one in 100,000.
 3. Groups of near copies never split.  Their nodes are compared in blocks of bounded size,
    then every member outside the node's largest group is compared with the whole node,
    block by block, so that no task holds a whole node.
@@ -25,6 +25,7 @@ an empty result.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,20 +38,38 @@ from ridewise.llm.words import mix, slices, windows, words
 from ridewise.session import run_dir
 
 SHINGLE_WORDS = 5
-SIMILARITY_PERCENT = 85
 POSITIONS = 64
-TREES = 8
 DEPTH = 5
+#: Chance that all trees together miss a pair at the threshold.
+MISSED = 1e-5
 #: A node of at most this many documents is compared exhaustively.
 SMALL_NODE = 32
 #: Members of a large node that one task compares with each other.
 BLOCK = 512
-#: Equal signature positions a candidate pair needs: 4.5 standard deviations below the threshold's mean.
-AGREEING = 41
 
 _FACTORS = np.random.default_rng(85).integers(1, 2**63, POSITIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def agreeing_positions(percent: int) -> int:
+    """Equal signature positions a candidate pair needs: 4.5 standard deviations below the threshold's mean."""
+    p = percent / 100
+    return math.floor(POSITIONS * p - 4.5 * math.sqrt(POSITIONS * p * (1 - p)))
+
+
+def second_children(percent: int) -> int:
+    """Nodes in a thousand that get a second child: 1 / similarity - 1, so that pairs at the threshold do not die out."""
+    return min(1000, 100_000 // percent - 1000)
+
+
+def trees_needed(percent: int) -> int:
+    """Independent trees that together miss a pair at the threshold with a chance below ``MISSED``."""
+    p, second = percent / 100, second_children(percent) / 1000
+    parted = 1 - p
+    for _ in range(DEPTH - 1):
+        parted = 1 - p + p * ((1 - second) * parted + second * parted**2)
+    return max(1, math.ceil(math.log(MISSED) / math.log(parted**2))) if parted > 0 else 1
+
+
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of every text."""
     for part in slices(texts):
@@ -83,69 +102,75 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["id", "shingles"])
 
 
-def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep pairs whose signatures agree often enough, with the number of equal positions."""
-    for batch in batches:
-        if batch.num_rows:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u4").reshape(-1, POSITIONS)
-                    for c in ("a_signature", "b_signature"))
-            equal = (a == b).sum(axis=1)
-            keep = equal >= AGREEING
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("a").filter(pa.array(keep)), batch.column("b").filter(pa.array(keep)),
-                 pa.array(equal[keep], pa.int32())], ["a", "b", "equal"])
-
-
-def similar(common: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether sets of sizes ``a`` and ``b`` sharing ``common`` shingles reach the threshold."""
-    return (100 * common >= SIMILARITY_PERCENT * (a + b - common)) & (common > 0)
-
-
-def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keep = []
-        for a, b in zip(batch.column("a_set").to_pylist(), batch.column("b_set").to_pylist()):
-            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            both = np.concatenate([a, b])
-            both.sort()
-            keep.append(bool(similar(np.count_nonzero(both[1:] == both[:-1]), len(a), len(b))))
-        keep = pa.array(keep, pa.bool_())
-        yield pa.RecordBatch.from_arrays([batch.column("a").filter(keep), batch.column("b").filter(keep)], ["a", "b"])
-
-
-def _block_links(table: pa.Table) -> pa.Table:
-    """Links of one block that join its groups: each probe against the block's members.
-
-    An inverted list over the members gives the exact intersection sizes of a probe with all
-    of them at once.  Of the members linked with a probe, one per known group is reported.
-    """
-    probe = table.column("probe").to_numpy(zero_copy_only=False)
-    ids, groups = table.column("id").to_numpy(), table.column("component").to_numpy().copy()
-    sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
-    members = np.flatnonzero(~probe) if (~probe).any() else np.zeros(0, np.int64)
-    if probe.any():
-        queries = np.flatnonzero(probe)
-    else:
-        queries = members
-    out_a, out_b = [], []
-    if len(members) and len(queries):
-        sizes = np.array([len(sets[m]) for m in members])
-        owner = np.repeat(np.arange(len(members)), sizes)
-        hashes = np.concatenate([sets[m] for m in members])
-        order = np.argsort(hashes, kind="stable")
-        hashes, owner = hashes[order], owner[order]
-        for q in queries:
-            low, high = np.searchsorted(hashes, sets[q], "left"), np.searchsorted(hashes, sets[q], "right")
-            length = high - low
-            at = np.repeat(low - np.concatenate([[0], np.cumsum(length)[:-1]]), length) + np.arange(length.sum())
-            common = np.bincount(owner[at], minlength=len(members))
-            linked = members[similar(common, sizes, len(sets[q]))]
-            linked = linked[groups[linked] != groups[q]]
-            for group, first in zip(*np.unique(groups[linked], return_index=True)):
-                out_a.append(ids[q])
-                out_b.append(ids[linked[first]])
-                groups[groups == group] = groups[q]
-    return pa.table({"a": pa.array(out_a, pa.int64()), "b": pa.array(out_b, pa.int64())})
+def _agreeing(least: int):
+    def agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Keep pairs whose signatures agree often enough, with the number of equal positions."""
+        for batch in batches:
+            if batch.num_rows:
+                a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u4").reshape(-1, POSITIONS)
+                        for c in ("a_signature", "b_signature"))
+                equal = (a == b).sum(axis=1)
+                keep = equal >= least
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("a").filter(pa.array(keep)), batch.column("b").filter(pa.array(keep)),
+                     pa.array(equal[keep], pa.int32())], ["a", "b", "equal"])
+    return agreeing
+
+
+def similar(common: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of sizes ``a`` and ``b`` sharing ``common`` shingles are ``percent`` similar."""
+    return (100 * common >= percent * (a + b - common)) & (common > 0)
+
+
+def _confirmed(percent: int):
+    def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for a, b in zip(batch.column("a_set").to_pylist(), batch.column("b_set").to_pylist()):
+                a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+                both = np.concatenate([a, b])
+                both.sort()
+                keep.append(bool(similar(np.count_nonzero(both[1:] == both[:-1]), len(a), len(b), percent)))
+            keep = pa.array(keep, pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch.column("a").filter(keep), batch.column("b").filter(keep)], ["a", "b"])
+    return confirmed
+
+
+def _block_links(percent: int):
+    def block_links(table: pa.Table) -> pa.Table:
+        """Links of one block that join its groups: each probe against the block's members.
+
+        An inverted list over the members gives the exact intersection sizes of a probe with all
+        of them at once.  Of the members linked with a probe, one per known group is reported.
+        """
+        probe = table.column("probe").to_numpy(zero_copy_only=False)
+        ids, groups = table.column("id").to_numpy(), table.column("component").to_numpy().copy()
+        sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
+        members = np.flatnonzero(~probe) if (~probe).any() else np.zeros(0, np.int64)
+        if probe.any():
+            queries = np.flatnonzero(probe)
+        else:
+            queries = members
+        out_a, out_b = [], []
+        if len(members) and len(queries):
+            sizes = np.array([len(sets[m]) for m in members])
+            owner = np.repeat(np.arange(len(members)), sizes)
+            hashes = np.concatenate([sets[m] for m in members])
+            order = np.argsort(hashes, kind="stable")
+            hashes, owner = hashes[order], owner[order]
+            for q in queries:
+                low, high = np.searchsorted(hashes, sets[q], "left"), np.searchsorted(hashes, sets[q], "right")
+                length = high - low
+                at = np.repeat(low - np.concatenate([[0], np.cumsum(length)[:-1]]), length) + np.arange(length.sum())
+                common = np.bincount(owner[at], minlength=len(members))
+                linked = members[similar(common, sizes, len(sets[q]), percent)]
+                linked = linked[groups[linked] != groups[q]]
+                for group, first in zip(*np.unique(groups[linked], return_index=True)):
+                    out_a.append(ids[q])
+                    out_b.append(ids[linked[first]])
+                    groups[groups == group] = groups[q]
+        return pa.table({"a": pa.array(out_a, pa.int64()), "b": pa.array(out_b, pa.int64())})
+    return block_links
 
 
 def _branch(rows: DataFrame, children) -> DataFrame:
@@ -156,9 +181,10 @@ def _branch(rows: DataFrame, children) -> DataFrame:
             .select("id", F.xxhash64("node", "place", value).alias("node")).distinct())
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``docs(doc_id, text)``.
 
+    Documents are linked from a similarity of ``percent`` on.
     ``component_id`` is the smallest id that links lead to; ``kept`` marks that document.
     Intermediate tables go to the shared work folder.
     """
@@ -177,7 +203,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signatures = folded.select("id", "signature")
 
     # Trees: level by level, only members of nodes that are still large branch again.
-    roots = signatures.withColumn("node", F.explode(F.sequence(F.lit(1), F.lit(TREES))))
+    roots = signatures.withColumn("node", F.explode(F.sequence(F.lit(1), F.lit(trees_needed(percent)))))
     rows = _branch(roots.withColumn("node", F.xxhash64("node")), F.array(F.lit(0), F.lit(1)))
     pairs, large = None, None
     for level in range(DEPTH):
@@ -194,12 +220,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             if large.isEmpty():
                 break
             # One child always and a second one for 1 / similarity - 1 of the nodes.
-            second = F.pmod(F.xxhash64("node", F.lit("second")), F.lit(1000)) < 100_000 // SIMILARITY_PERCENT - 1000
+            second = F.pmod(F.xxhash64("node", F.lit("second")), F.lit(1000)) < second_children(percent)
             rows = _branch(large.select("id", "node").join(signatures, "id"),
                            F.when(second, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
     a = signatures.select(F.col("id").alias("a"), F.col("signature").alias("a_signature"))
     b = signatures.select(F.col("id").alias("b"), F.col("signature").alias("b_signature"))
-    pairs = stored(pairs.distinct().join(a, "a").join(b, "b").mapInArrow(_agreeing, "a long, b long, equal int"), "pairs")
+    pairs = stored(pairs.distinct().join(a, "a").join(b, "b").mapInArrow(
+        _agreeing(agreeing_positions(percent)), "a long, b long, equal int"), "pairs")
     large = stored(large.select("id", "node", "count"), "large")
 
     involved = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(large.select("id")).distinct()
@@ -208,7 +235,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     def confirmed(some: DataFrame) -> DataFrame:
         return (some.select("a", "b").join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
-                .mapInArrow(_confirmed, "a long, b long"))
+                .mapInArrow(_confirmed(percent), "a long, b long"))
 
     def apart(some: DataFrame, groups: DataFrame) -> DataFrame:
         """Pairs whose ends are not yet in one group."""
@@ -220,7 +247,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = (large.withColumn("block", F.pmod(F.xxhash64("id", "node"), blocks)))
     schema = "a long, b long"
     inside = (members.join(sets, "id").withColumns({"probe": F.lit(False), "component": F.col("id")})
-              .groupBy("node", "block").applyInArrow(_block_links, schema))
+              .groupBy("node", "block").applyInArrow(_block_links(percent), schema))
     best = Window.partitionBy("a").orderBy(F.desc("equal"), F.xxhash64("a", "b"))
     closest = (pairs.union(pairs.select("b", "a", "equal")).withColumn("rank", F.row_number().over(best))
                .filter("rank = 1").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
@@ -243,7 +270,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         against = placed.join(touched, ["node", "block"], "left_semi").join(parts, ["node", "block"])
         columns = ["node", "block", "part", "id", "component", "probe"]
         rest = (both.select(columns).union(against.withColumn("probe", F.lit(False)).select(columns)).join(sets, "id")
-                .groupBy("node", "block", "part").applyInArrow(_block_links, schema))
+                .groupBy("node", "block", "part").applyInArrow(_block_links(percent), schema))
         links = links.union(stored(rest, "links-3"))
     groups = connected_components(links)
     owner = folded.join(groups, "id", "left").select("set_key", F.coalesce("component", "id").alias("component_id"))

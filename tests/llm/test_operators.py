@@ -35,7 +35,8 @@ def shingles(text):
     return {tuple(found[i:i + 5]) for i in range(max(1, len(found) - 4))} if found else set()
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("percent", [85, 80])
+def test_near_duplicates_equal_brute_force(spark, percent):
     rng = random.Random(1)
     texts = list(ODD_TEXTS) + ["TWO WORDS"]
     for _ in range(12):
@@ -50,11 +51,11 @@ def test_near_duplicates_equal_brute_force(spark):
     for i, a in enumerate(sets):
         for j in range(i):
             both = len(a & sets[j])
-            if both and 100 * both >= 85 * len(a | sets[j]) and group[i] != group[j]:
+            if both and 100 * both >= percent * len(a | sets[j]) and group[i] != group[j]:
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
     docs = frame(spark, texts, component_id=7, kept="x")
-    found = {r["doc_id"]: r for r in near_dup.near_duplicates(docs.union(docs.limit(5))).collect()}
+    found = {r["doc_id"]: r for r in near_dup.near_duplicates(docs.union(docs.limit(5)), percent).collect()}
     assert [found[i]["component_id"] for i in range(len(texts))] == group
     assert [found[i]["n_shingles"] for i in range(len(texts))] == [len(s) for s in sets]
     assert near_dup.near_duplicates(docs.limit(0)).count() == 0
