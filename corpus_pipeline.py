@@ -25,6 +25,11 @@ def back(docs: DataFrame) -> list:
     return [F.col("text") if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns]
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """Add ``_key``, which tells documents apart even if their id is missing or used twice."""
+    return docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Set ``lang`` to the language of the text; texts without any language go."""
     model = language.fit_language_model(docs)
@@ -45,9 +50,17 @@ NEAR_COPY = 80
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    kept = near_dup.near_duplicates(docs, NEAR_COPY).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep the document with the smallest id of every group of near copies.
+
+    Documents without an id count as the largest.  Different texts under one id all stay.
+    """
+    keyed = with_key(docs)
+    found = near_dup.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), NEAR_COPY)
+    first = F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "_key")).alias("first")
+    kept = (found.select(F.col("doc_id").alias("_key"), "component_id")
+            .join(keyed.select("_key", F.col("doc_id").alias("id")).distinct(), "_key")
+            .groupBy("component_id").agg(first).select("first._key"))
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -55,10 +68,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
     A document appears as often as the mix takes its words, to the nearest whole number.
     """
-    taken = (mixing.words_taken(mixing.mix_sources(docs)).groupBy("doc_id")
+    keyed = with_key(docs)
+    mix = mixing.mix_sources(keyed.select(F.col("_key").alias("doc_id"), "source", "text"))
+    taken = (mixing.words_taken(mix).groupBy(F.col("doc_id").alias("_key"))
              .agg(F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("_copies"))
              .filter("_copies > 0"))
-    return docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    return keyed.join(taken, "_key").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
