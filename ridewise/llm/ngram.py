@@ -3,8 +3,8 @@
 The probability of a word after another mixes three estimates: how often the pair occurred
 after that context, how often the word occurred at all, and an even share for every known word
 and one unknown.  The weights depend on how often the context was seen, in powers of two.  They are
-learned by expectation-maximisation on held-out counts: each training document of the tuning
-blocks is scored with its own words taken out of the counts.
+learned by expectation-maximisation on held-out counts: each training document is scored with its
+own words taken out of the counts.
 
 The counts grow with the corpus and are never held in one place:
 
@@ -35,8 +35,6 @@ from ridewise.session import run_dir
 
 #: Characters of a block, and of the texts behind one part of the hash range.
 BLOCK_CHARS = 12_000_000
-#: Every so many blocks, one serves to learn the weights.
-TUNING_BLOCKS = 8
 #: Contexts are told apart by the power of two of their frequency.
 BUCKETS = 48
 #: Steps of an octave in which the ratios of estimates are counted for the weights.
@@ -250,11 +248,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
     known, total = answers.agg(F.coalesce(F.sum("known"), F.lit(0)), F.coalesce(F.sum("total"), F.lit(0))).first()
     answers = answers.select("part", "block", "word_count", "pair_count")
 
-    def met(chosen, work, schema: str) -> DataFrame:
-        return (docs.filter(chosen).groupBy("block").cogroup(answers.filter(chosen).groupBy("block"))
-                .applyInArrow(work, schema))
+    def met(work, schema: str) -> DataFrame:
+        return docs.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(work, schema)
 
-    cells = (met(F.col("block") % TUNING_BLOCKS == 0, _held_out_ratios(mask, known, total), "cell long, n long")
+    cells = (met(_held_out_ratios(mask, known, total), "cell long, n long")
              .groupBy("cell").agg(F.sum("n").alias("n")).toPandas())
     weights = learn_weights(cells["cell"].to_numpy(np.int64), cells["n"].to_numpy(np.float64))
-    return met(F.lit(True), _score(mask, known, total, weights), SCORED)
+    return met(_score(mask, known, total, weights), SCORED)

@@ -210,6 +210,14 @@ def test_word_model_scores(spark):
     assert ngram.score_texts(docs.limit(0)).count() == 0
 
 
+def test_word_model_learns_from_all_blocks(spark, monkeypatch):
+    rng = random.Random(9)
+    docs = frame(spark, [sentence(rng, rng.randint(5, 80)) for _ in range(200)]).withColumn("train", F.col("doc_id") % 4 != 0)
+    whole = {r["doc_id"]: r["score"] for r in ngram.score_texts(docs).collect()}
+    monkeypatch.setattr(ngram, "BLOCK_CHARS", 10_000)
+    assert {r["doc_id"]: r["score"] for r in ngram.score_texts(docs).collect()} == pytest.approx(whole)
+
+
 def test_token_trees_follow_edits(spark):
     rng = random.Random(9)
     texts = ODD_TEXTS + ["  ".join(sentence(rng, 7) for _ in range(rng.randint(1, 90))) for _ in range(30)]
