@@ -8,7 +8,8 @@ and the record type, so a retried task writes the same records.
 
 Results: a row that is missing, not a response record, or cut off within its headers gives
 nothing.  A response without a page (no body, or not HTML or text) gets a metadata record only.
-Bytes that do not decode become replacement characters.  Digests found in the source are kept
+Chunked, gzip and deflate bodies are undone first; a body that is not coded as its headers say, or
+in another coding, is taken as it lies.  Bytes that do not decode become replacement characters.  Digests found in the source are kept
 as they are; a missing payload digest is computed.
 """
 
@@ -19,6 +20,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -33,6 +35,7 @@ _UNSEEN = re.compile(r"(?is)<!--.*?-->|<(script|style|template|noscript|head)\b.
 _BREAKS = re.compile(r"(?i)</?(?:p|div|br|hr|li|ul|ol|h[1-6]|tr|table|section|article|header|footer|nav|main|aside|"
                      r"blockquote|pre|form|dl|dt|dd|figure|figcaption)\b[^>]*>")
 _TAGS = re.compile(r"<[a-zA-Z/!?][^>]*>")
+_CHUNK = re.compile(rb"[ \t]*([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _CHARSET = re.compile(r"charset=[\"']?([\w.:-]+)", re.I)
 
 
@@ -63,6 +66,47 @@ def write_record(headers: list[tuple[str, str]], block: bytes) -> bytes:
     return b"\r\n".join(lines) + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def joined_chunks(body: bytes) -> bytes:
+    """The content of a chunked body, as far as it goes."""
+    parts, at = [], 0
+    while (size := _CHUNK.match(body, at)) and int(size[1], 16):
+        end = size.end() + int(size[1], 16)
+        parts.append(body[size.end():end])
+        at = end + 2
+    return b"".join(parts) if parts or size else body
+
+
+def inflated(body: bytes, bare: bool) -> bytes:
+    """The content of a gzip or deflate body, as far as it goes; ``bare`` streams may lack a header."""
+    for window in (47, -15) if bare else (47,):
+        parts, rest = [], body
+        try:
+            while rest:
+                stream = zlib.decompressobj(window)
+                for at in range(0, len(rest), 1 << 16):
+                    parts.append(stream.decompress(rest[at:at + (1 << 16)]))
+                    if stream.eof:
+                        break
+                rest = stream.unused_data + rest[at + (1 << 16):] if stream.eof else b""
+        except zlib.error:
+            if window < 0:  # plain text can look like the start of a bare stream
+                parts = []
+        if any(parts):
+            return b"".join(parts)
+    return body
+
+
+def content(body: bytes, http: dict[str, str]) -> bytes:
+    """The body without its content and transfer codings, the last applied undone first."""
+    codings = f"{http.get('content-encoding', '')},{http.get('transfer-encoding', '')}".lower().split(",")
+    for coding in reversed([c.strip() for c in codings]):
+        if coding == "chunked":
+            body = joined_chunks(body)
+        elif coding in ("gzip", "x-gzip", "deflate"):
+            body = inflated(body, coding == "deflate")
+    return body
+
+
 def derived_records(record: bytes | None) -> list[tuple]:
     """Rows of ``SCHEMA`` for one response record."""
     head, gap, block = (record or b"").partition(b"\r\n\r\n")
@@ -78,19 +122,19 @@ def derived_records(record: bytes | None) -> list[tuple]:
     uri, date = warc.get("warc-target-uri"), warc.get("warc-date")
     source_digest = warc.get("warc-payload-digest") or digest(body)
 
-    def row(kind: str, content_type: str, content: bytes) -> tuple:
+    def row(kind: str, content_type: str, made: bytes) -> tuple:
         own = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source} {kind}')}>"
-        block_digest = digest(content)
+        block_digest = digest(made)
         headers = [("WARC-Type", kind), ("WARC-Record-ID", own), ("WARC-Refers-To", source)]
         headers += [(k, v) for k, v in (("WARC-Target-URI", uri), ("WARC-Date", date)) if v is not None]
         headers += [("WARC-Block-Digest", block_digest), ("Content-Type", content_type)]
-        return (own, kind, source, uri, date, content_type, block_digest, source_digest, content,
-                write_record(headers, content))
+        return (own, kind, source, uri, date, content_type, block_digest, source_digest, made,
+                write_record(headers, made))
 
     rows = []
     about = [f"source-payload-digest: {source_digest}"]
     kind = http.get("content-type", "text/html").lower()
-    if body and kind.startswith(("text/", "application/xhtml")):
+    if kind.startswith(("text/", "application/xhtml")) and (body := content(body, http)):
         charset = _CHARSET.search(kind)
         try:
             page = body.decode(charset[1] if charset else "utf-8", "replace")

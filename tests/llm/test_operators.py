@@ -5,6 +5,7 @@ All texts, labels and edits are made up for the tests.
 
 from __future__ import annotations
 
+import gzip
 import random
 import re
 import zlib
@@ -248,6 +249,21 @@ def test_archive_records_link_to_their_source(spark):
     assert block == bytes(found[0]["block"]) + b"\r\n\r\n" and f"Content-Length: {len(found[0]['block'])}".encode() in head
 
 
+def test_archive_undoes_codings():
+    page = "<p>Grüße</p>".encode() * 9000
+    packed, bare = gzip.compress(page), zlib.compressobj(wbits=-15)
+    chunks = lambda b: b"".join(b"%x;a=b\r\n%s\r\n" % (len(b[i:i + 999]), b[i:i + 999]) for i in range(0, len(b), 999)) + b"0\r\n\r\n"
+    cases = [("Transfer-Encoding: chunked", chunks(page)), ("Content-Encoding: gzip", packed),
+             ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", chunks(packed)),
+             ("Content-Encoding: gzip", gzip.compress(page[:70]) + gzip.compress(page[70:])),
+             ("Content-Encoding: deflate", zlib.compress(page)), ("Content-Encoding: deflate", bare.compress(page) + bare.flush()),
+             ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", page)]
+    for headers, body in cases:
+        response = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n{headers}\r\n\r\n".encode() + body
+        record = archive.write_record([("WARC-Type", "response"), ("WARC-Record-ID", "<urn:x:1>")], response)
+        assert archive.derived_records(record)[0][8].decode() == "\n".join(["Grüße"] * 9000), headers
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(10)
     vectors = (rng.integers(-3, 4, (900, 6)) / 64).tolist()
