@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewise.llm import language, mixing, near_dup, ngram, packing, quality, rules, top_k
+from ridewise.llm import language, manifest, mixing, near_dup, ngram, packing, quality, rules, top_k
 from ridewise.sources.tables import table_path
 
 
@@ -70,3 +70,14 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents").select("doc_id", "text", (~held_out(10, 0)).alias("train"))
     return (ngram.score_texts(docs).withColumn("held_out", held_out(10, 0))
             .select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest and proof of every document, and a check that notices lost line breaks.
+
+    In half of the documents, chosen by a checksum of the id, the text is checked without its
+    line breaks, as a careless export would leave it; those that had any fail.
+    """
+    docs = read(spark, data_dir, "documents")
+    stripped = F.when(held_out(2, 0), F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    return manifest.with_proofs(docs, stripped)
