@@ -70,26 +70,24 @@ def _climb(nodes: DataFrame) -> DataFrame:
     ``path`` lists ``(left, right)``, the joined digests on both sides.  Where a tree has a single
     node left, there is no further level.
     """
-    nodes = nodes.withColumn("block", F.floor(F.col("place") / BLOCK)).withColumn("top", F.col("digest"))
-    block = Window.partitionBy("tree", "block").orderBy("place")
+    columns = [c for c in nodes.columns if c != "top"]
+    nodes = nodes.selectExpr("*", "digest as top", f"place div {BLOCK} as block")
+    window = "over (partition by tree, block order by place)"
     for level in range(LEVELS):
         step = RUN**level
-        at, count = F.floor(F.col("place") / step), F.ceil(F.col("size") / step)
-        slot = at % RUN
-        length = F.least(F.lit(RUN), count - (at - slot))
-        left = F.concat(*[F.when(slot >= d, F.lag("top", d * step).over(block)).otherwise("")
-                          for d in range(RUN - 1, 0, -1)])
-        right = F.concat(*[F.when(slot + d < length, F.lead("top", d * step).over(block)).otherwise("")
-                           for d in range(1, RUN)])
-        sides = F.struct(left.alias("left"), right.alias("right"), (count > 1).alias("hashed"))
-        nodes = nodes.withColumn(f"_sides{level}", F.when(F.col("place") % step == 0, sides))
-        parent = F.when(count > 1, F.sha2(F.concat("top", f"_sides{level}.right"), 256)).otherwise(F.col("top"))
-        nodes = nodes.withColumn("top", F.when(F.col("place") % (step * RUN) == 0, parent))
+        at, count = f"(place div {step})", f"((size + {step - 1}) div {step})"
+        left = ", ".join(f"if({at} % {RUN} >= {d}, lag(top, {d * step}) {window}, '')" for d in range(RUN - 1, 0, -1))
+        right = ", ".join(f"if({at} % {RUN} < {RUN - d} and {at} + {d} < {count}, lead(top, {d * step}) {window}, '')"
+                          for d in range(1, RUN))
+        sides = f"named_struct('left', concat({left}), 'right', concat({right}), 'hashed', {count} > 1)"
+        kept = [*columns, "block", *[f"sides{n}" for n in range(level)]]
+        nodes = nodes.selectExpr(*kept, "top", f"if(place % {step} = 0, {sides}, null) as sides{level}")
+        parent = f"if({count} > 1, sha2(concat(top, sides{level}.right), 256), top)"
+        nodes = nodes.selectExpr(*kept, f"sides{level}", f"if(place % {step * RUN} = 0, {parent}, null) as top")
     # The rows up to the next first child lie below the same node and share its siblings.
-    upto = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sides = [F.last(f"_sides{level}", ignorenulls=True).over(upto) for level in range(LEVELS)]
-    return (nodes.withColumn("path", F.filter(F.array(*sides), lambda s: s["hashed"]))
-            .drop(*[f"_sides{level}" for level in range(LEVELS)]))
+    upto = window[:-1] + " rows between unbounded preceding and current row)"
+    sides = ", ".join(f"last(sides{level}, true) {upto}" for level in range(LEVELS))
+    return nodes.selectExpr(*columns, "block", "top", f"filter(array({sides}), s -> s.hashed) as path")
 
 
 def _proven(nodes: DataFrame, folder: str, finish: Callable[[DataFrame], DataFrame]) -> DataFrame:

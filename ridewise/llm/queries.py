@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewise.llm import language, manifest, mixing, near_dup, ngram, packing, quality, rules, top_k
+from ridewise.llm import language, manifest, mixing, near_dup, ngram, packing, quality, rules, secrets, top_k, whitening
 from ridewise.sources.tables import table_path
 
 
@@ -81,3 +81,13 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents")
     stripped = F.when(held_out(2, 0), F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
     return manifest.with_proofs(docs, stripped)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of credentials in every document: by their written form, and by how new they look."""
+    return secrets.find_secrets(read(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on the 16 strongest independent directions of all distinct vectors."""
+    return whitening.whiten(read(spark, data_dir, "embeddings"))
