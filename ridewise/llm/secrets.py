@@ -30,13 +30,16 @@ from pyspark.sql import DataFrame
 ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                       re.IGNORECASE | re.ASCII)
 ASSIGNED_LENGTH = 12
+#: Parts of those words; a text without any of them needs no search.
+ASSIGNED_PARTS = ["passw", "secret", "token", "api"]
 #: An access key has 18 characters or more, a hexadecimal one 16.
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
 #: Words near which secrets are kept.
-SENSITIVE = re.compile(r"(?:authorization|bearer|basic|credential|passphrase|passw(?:or)?d|pwd|private|signature|"
-                       r"secret|session|token|access|auth|key)", re.IGNORECASE | re.ASCII)
+SENSITIVE_WORDS = ["authorization", "bearer", "basic", "credential", "passphrase", "password", "passwd", "pwd", "private",
+                   "signature", "secret", "session", "token", "access", "auth", "key"]
+SENSITIVE = re.compile("|".join(SENSITIVE_WORDS), re.IGNORECASE | re.ASCII)
 #: A candidate begins at most this many characters after such a word.
 REACH = 40
 SHORTEST = 16
@@ -91,9 +94,16 @@ def is_new(around: str, candidate: str) -> bool:
     return bool(mixed) and novelty(around, candidate) >= NOVELTY
 
 
+def _names_any(text: str, names: list[str]) -> bool:
+    lower = text.lower()
+    return any(name in lower for name in names)
+
+
 def written_forms(text: str) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of all credentials in one of the known forms, kind by kind."""
-    found = [(m.start(), m.end(), "assign") for m in ASSIGNED.finditer(text) if len(m[2]) >= ASSIGNED_LENGTH]
+    found = []
+    if _names_any(text, ASSIGNED_PARTS):
+        found = [(m.start(), m.end(), "assign") for m in ASSIGNED.finditer(text) if len(m[2]) >= ASSIGNED_LENGTH]
     found += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text)]
     return found + [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
 
@@ -101,7 +111,7 @@ def written_forms(text: str) -> list[tuple[int, int, str]]:
 def new_strings(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
     """Candidates near sensitive words that add much to their surroundings and overlap no known span."""
     found, last = [], 0
-    for word in SENSITIVE.finditer(text):
+    for word in SENSITIVE.finditer(text) if _names_any(text, SENSITIVE_WORDS) else ():
         m = CANDIDATE.search(text, max(word.end(), last), word.end() + REACH + SHORTEST)
         if not m or "\n\n" in text[word.end():m.start()]:
             continue
