@@ -1,29 +1,25 @@
 """Boosted trees on Spark ML: parameters, fitting, early stopping and scoring.
 
-Training is Spark ML's distributed gradient-boosted trees.  Early stopping uses
-the fact that training is deterministic for fixed data, parameters and seed:
-the first r trees of a longer run equal a run of r rounds.  The validation
-curve of a run is read with ``evaluateEachIteration``; when the patience rule
-has not fired yet the run is repeated with twice the rounds, so the exact
-stopping round is found with at most about twice its training cost, and the
-kept model is refitted with exactly the chosen number of rounds.
+Training is Spark ML's distributed gradient-boosted trees.  Where the number of rounds is not
+given, a run goes on until the patience rule ends it (:mod:`ridewise.models.rounds`).
 """
 
 from __future__ import annotations
 
 import dataclasses
-import math
-from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, OneVsRest
+from pyspark.ml.classification import GBTClassifier, OneVsRestModel
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridewise.models.prepare import Roles, fit_feature_pipeline, max_categories, vector_feature_names
+from ridewise.models.rounds import BoostingRun, cut
+from ridewise.operators.encoding import holdout_split
 
 
 @dataclass(frozen=True)
@@ -109,50 +105,9 @@ def booster(model: PipelineModel):
     return model.stages[-1]
 
 
-def patience_stop(curve: list[float], patience: int) -> tuple[int, int, bool]:
-    """Best round b (earliest lowest value), the stopping round and whether patience fired.
-
-    Training stops at round ``b + patience``; if the curve ends first, at its end.
-    """
-    best_r, best_v = 1, curve[0]
-    for r in range(2, len(curve) + 1):
-        v = curve[r - 1]
-        if v < best_v:
-            best_r, best_v = r, v
-        if r - best_r >= patience:
-            return best_r, r, True
-    return best_r, len(curve), False
-
-
-def run_until_patience(fit: Callable[[int], object], curve_of: Callable[[object], list[float]], patience: int,
-                       limit: int, first_rounds: int | None = None) -> tuple[object, list[float], int, int]:
-    """Repeat a run with twice the rounds until the patience rule fires or ``limit`` is reached.
-
-    ``curve_of`` gives a model's loss after each of its rounds.  Returns the longest run's model
-    and curve, the best round and the stopping round.
-    """
-    rounds = min(limit, first_rounds or max(2 * patience, 40))
-    while True:
-        model = fit(rounds)
-        curve = curve_of(model)
-        best, stop, fired = patience_stop(curve, patience)
-        if fired or rounds >= limit:
-            return model, curve, best, stop
-        rounds = min(limit, 2 * rounds)
-
-
-def regressor_until_patience(xt: DataFrame, xv: DataFrame, label: str, params: BoostParams, bins: int,
-                             patience: int, limit: int, first_rounds: int | None = None):
-    """:func:`run_until_patience` for the RMSE of a regressor on feature vectors."""
-    return run_until_patience(
-        lambda rounds: regressor(params, label, bins, rounds).fit(xt),
-        lambda gbt: [math.sqrt(max(v, 0.0)) for v in gbt.evaluateEachIteration(xv, "squared")],
-        patience, limit, first_rounds)
-
-
 @dataclass
 class EarlyStopResult:
-    model: PipelineModel | None
+    model: PipelineModel
     curve: list[float]
     best_round: int
     stop_round: int
@@ -160,74 +115,75 @@ class EarlyStopResult:
 
 def fit_regressor_early_stopped(train: DataFrame, valid: DataFrame, roles: Roles,
                                 params: BoostParams = BoostParams(), patience: int = 20,
-                                limit: int | None = None, first_rounds: int | None = None,
-                                refit: bool = True) -> EarlyStopResult:
-    """Regressor whose round count is chosen on ``valid`` by the patience rule (RMSE curve).
-
-    Without ``refit`` only the curve and the rounds are returned, and no model.
-    """
-    limit = int(limit or params.rounds)
+                                least_gain: float = 0.0) -> EarlyStopResult:
+    """Regressor whose rounds are chosen on ``valid`` by the patience rule (RMSE curve), up to ``params.rounds``."""
     feats, bins = _design(train, roles)
     xt = feats.transform(train).select("features", roles.target).persist()
     xv = feats.transform(valid).select("features", roles.target).persist()
     try:
-        gbt, curve, best, stop = regressor_until_patience(xt, xv, roles.target, params, bins, patience, limit,
-                                                          first_rounds)
-        if refit and best != len(curve):
-            gbt = regressor(params, roles.target, bins, best).fit(xt)
+        run = BoostingRun(regressor(params, roles.target, bins), xt, xv)
+        best, stop = run.until_patience(patience, params.rounds, least_gain)
     finally:
         xt.unpersist()
         xv.unpersist()
-    return EarlyStopResult(PipelineModel(stages=feats.stages + [gbt]) if refit else None, curve[:stop], best, stop)
+    return EarlyStopResult(PipelineModel(stages=feats.stages + [run.model(best)]), run.curve[:stop], best, stop)
 
 
 def predict(model: PipelineModel, df: DataFrame, rounds: int | None = None, out: str = "prediction") -> DataFrame:
-    """Score rows; with ``rounds`` only the first ``rounds`` trees of a regressor are used.
-
-    The truncated score is the weighted sum of the first trees' outputs, each
-    tree scoring the rows on the JVM side.
-    """
-    gbt = booster(model)
-    if rounds is None or not hasattr(gbt, "trees") or rounds >= len(gbt.trees):
-        return model.transform(df).withColumnRenamed("prediction", out) if out != "prediction" \
-            else model.transform(df)
-    prefix = PipelineModel(stages=model.stages[:-1]).transform(df)
-    weights = gbt.treeWeights
-    parts = []
-    for i, tree in enumerate(gbt.trees[:rounds]):
-        prefix = tree.setFeaturesCol("features").setPredictionCol(f"__tree{i}").transform(prefix)
-        parts.append(F.col(f"__tree{i}") * F.lit(float(weights[i])))
-    total = parts[0]
-    for p in parts[1:]:
-        total = total + p
-    return prefix.withColumn(out, total).drop(*[f"__tree{i}" for i in range(rounds)])
+    """Score rows; with ``rounds`` only the first ``rounds`` trees of a regressor are used."""
+    if rounds is not None:
+        model = PipelineModel(stages=model.stages[:-1] + [cut(booster(model), rounds)])
+    return model.transform(df).withColumnRenamed("prediction", out)
 
 
 # -- classification -----------------------------------------------------------------
 
-def fit_classifier(train: DataFrame, roles: Roles, label: str, params: BoostParams = BoostParams(rounds=100),
-                   rounds: int | None = None, parallelism: int = 8,
-                   pred_col: str = "predicted_label") -> PipelineModel:
+def fit_classifier(train: DataFrame, roles: Roles, label: str, params: BoostParams = BoostParams(),
+                   rounds: int | None = None, valid: DataFrame | None = None, patience: int = 20, least_gain: float = 0.001,
+                   parallelism: int = 8, pred_col: str = "predicted_label") -> PipelineModel:
     """Boosted classifier of a text (or integer) label, binary or multiclass.
 
-    Spark's boosted classifier is binary, so more than two classes are fitted as
-    one-vs-rest members trained concurrently; the predicted index is mapped back
-    to the training labels.
+    Spark's boosted classifier is binary, so more than two classes are fitted as one-vs-rest members,
+    trained concurrently; the predicted index is mapped back to the training labels.
+
+    With ``rounds`` every member has exactly so many trees.  Otherwise the patience rule on log-loss ends
+    each member's run, after ``params.rounds`` at most: on ``valid`` if given, else on a fifth of the
+    training rows, after which the member is trained on all of them for the rounds found.  A round is better if
+    it lowers the loss by the share ``least_gain`` of the first round's: a class that the held-out rows
+    lack would otherwise gain for ever.
     """
+    known = train.filter(F.col(label).isNotNull())
     feats, bins = _design(train, roles)
-    indexer = StringIndexer(inputCol=label, outputCol="__label", stringOrderType="alphabetAsc").fit(
-        train.filter(F.col(label).isNotNull()))
-    x = indexer.transform(feats.transform(train.filter(F.col(label).isNotNull()))) \
-        .select("features", "__label").persist()
+    indexer = StringIndexer(inputCol=label, outputCol="__label", stringOrderType="alphabetAsc").fit(known)
+
+    def prepared(df: DataFrame) -> DataFrame:
+        rows = holdout_split(df.filter(F.col(label).isNotNull()), roles.key, 0.2, params.seed, "__part")
+        return indexer.transform(feats.transform(rows)).select("features", "__label", "__part").persist()
+
+    x = prepared(known)
+    xv = prepared(valid) if valid is not None else x.filter("__part = 'valid'")
+    xt = x if valid is not None else x.filter("__part = 'train'")
+    base = binary_classifier(params, bins, rounds).setLabelCol("__bin")
+
+    def member(index: int):
+        own = F.expr(f"double(__label = {index})").alias("__bin")
+        if rounds is not None:
+            return base.copy().fit(x.select("features", own))
+        run = BoostingRun(base.copy(), xt.select("features", own), xv.select("features", own))
+        best, _ = run.until_patience(patience, params.rounds, least_gain)
+        return run.model(best) if valid is not None else base.copy({base.maxIter: best}).fit(x.select("features", own))
+
     try:
-        base = binary_classifier(params, bins, rounds)
         if len(indexer.labels) > 2:
-            clf = OneVsRest(classifier=base, labelCol="__label", featuresCol="features",
-                            parallelism=parallelism).fit(x)
+            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+                members = list(pool.map(member, range(len(indexer.labels))))
+            clf = OneVsRestModel(members).setFeaturesCol("features").setPredictionCol("prediction")
         else:
-            clf = base.fit(x)
+            clf = member(1)
     finally:
         x.unpersist()
+        if valid is not None:
+            xv.unpersist()
     back = IndexToString(inputCol="prediction", outputCol=pred_col, labels=indexer.labels)
     return PipelineModel(stages=feats.stages + [clf, back])
 
@@ -255,55 +211,3 @@ def feature_importances(model: PipelineModel, roles: Roles) -> dict[str, float]:
             totals[base] = totals.get(base, 0.0) + float(v) / len(members)
     s = sum(totals.values())
     return {k: (100.0 * v / s if s > 0 else 0.0) for k, v in totals.items()}
-
-
-def _early_stopped_binary(xt: DataFrame, xv: DataFrame, params: BoostParams, bins: int, patience: int,
-                          limit: int, label_col: str = "__label"):
-    clf, curve, best, _ = run_until_patience(
-        lambda rounds: binary_classifier(params, bins, rounds).setLabelCol(label_col).fit(xt),
-        lambda fitted: list(fitted.evaluateEachIteration(xv)), patience, limit)
-    if best != len(curve):
-        clf = binary_classifier(params, bins, best).setLabelCol(label_col).fit(xt)
-    return clf, best
-
-
-def fit_classifier_early_stopped(train: DataFrame, valid: DataFrame, roles: Roles, label: str,
-                                 params: BoostParams = BoostParams(), patience: int = 20,
-                                 limit: int | None = None, parallelism: int = 8,
-                                 pred_col: str = "predicted_label") -> PipelineModel:
-    """Classifier whose rounds are chosen on ``valid`` by the patience rule on log-loss.
-
-    With more than two classes each one-vs-rest member is stopped on its own curve.
-    """
-    from concurrent.futures import ThreadPoolExecutor
-
-    from pyspark.ml.classification import OneVsRestModel
-
-    limit = int(limit or params.rounds)
-    feats, bins = _design(train, roles)
-    indexer = StringIndexer(inputCol=label, outputCol="__label", stringOrderType="alphabetAsc").fit(
-        train.filter(F.col(label).isNotNull()))
-
-    def prep(df: DataFrame) -> DataFrame:
-        return indexer.transform(feats.transform(df.filter(F.col(label).isNotNull()))).select("features", "__label")
-
-    xt, xv = prep(train).persist(), prep(valid).persist()
-    try:
-        k = len(indexer.labels)
-        if k <= 2:
-            clf, _ = _early_stopped_binary(xt, xv, params, bins, patience, limit)
-        else:
-            def member(c):
-                b = (F.col("__label") == c).cast("double").alias("__bin")
-                m, _ = _early_stopped_binary(xt.select("features", b), xv.select("features", b),
-                                             params, bins, patience, limit, "__bin")
-                return m
-
-            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-                members = list(pool.map(member, range(k)))
-            clf = OneVsRestModel(members).setFeaturesCol("features").setPredictionCol("prediction")
-    finally:
-        xt.unpersist()
-        xv.unpersist()
-    back = IndexToString(inputCol="prediction", outputCol=pred_col, labels=indexer.labels)
-    return PipelineModel(stages=feats.stages + [clf, back])

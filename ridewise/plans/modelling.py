@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ridewise.models import boosting as B
 from ridewise.models import tuning as T
 from ridewise.models.prepare import car_model_input, fit_feature_pipeline, vector_feature_names
+from ridewise.models.rounds import BoostingRun
 from ridewise.operators.encoding import holdout_split
 from ridewise.operators.metrics import accuracy, p4_of_logits
 from ridewise.session import run_dir
@@ -30,10 +31,8 @@ from ridewise.sources.files import write_csv
 from ridewise.sources.tables import table_path
 
 # Boosting ends after this many rounds, or earlier by the patience rule.
-ROUND_LIMIT = 500
+ROUND_LIMIT = T.ROUND_LIMIT
 PATIENCE = 20
-# Rounds of the breakdown classifiers, which train one booster for each class.
-CLASSIFIER_ROUNDS = 100
 
 
 def _split(train: DataFrame, seed: int = 42, test_size: float = 0.2):
@@ -66,12 +65,15 @@ def fit_regressor(spark: SparkSession, data_dir: str, rounds: int = 500, learnin
     return model.transform(test).select("car_id", F.col("prediction").alias("target_reg"))
 
 
-def fit_classifier(spark: SparkSession, data_dir: str, rounds: int = CLASSIFIER_ROUNDS,
+def fit_classifier(spark: SparkSession, data_dir: str, rounds: int | None = None,
                    learning_rate: float = 0.1, depth: int = 6, seed: int = 42) -> DataFrame:
-    """Boosted multiclass classifier of ``target_class``; a training label for every test car."""
+    """Boosted multiclass classifier of ``target_class``; a training label for every test car.
+
+    Without ``rounds`` each class's booster is trained for the rounds that the patience rule finds.
+    """
     train, test, roles = car_model_input(spark, data_dir)
     model = B.fit_classifier(train, roles, "target_class",
-                             B.BoostParams(rounds=rounds, learning_rate=learning_rate, depth=depth, seed=seed))
+                             B.BoostParams(learning_rate=learning_rate, depth=depth, seed=seed), rounds)
     return model.transform(test).select("car_id", F.col("predicted_label").alias("target_class"))
 
 
@@ -80,8 +82,7 @@ def best_iteration(spark: SparkSession, data_dir: str, patience: int = 20, limit
     """Validation RMSE after each boosting round and the round the patience rule keeps."""
     train, _, roles = car_model_input(spark, data_dir)
     tr, va = _split(train, seed)
-    res = B.fit_regressor_early_stopped(tr, va, roles, B.BoostParams(rounds=limit, seed=seed), patience, limit,
-                                        refit=False)
+    res = B.fit_regressor_early_stopped(tr, va, roles, B.BoostParams(rounds=limit, seed=seed), patience)
     rows = [(r, float(v), r == res.best_round) for r, v in enumerate(res.curve, start=1)]
     return spark.createDataFrame(rows, "boost_round int, valid_rmse double, is_best boolean")
 
@@ -90,7 +91,7 @@ def cross_validate(spark: SparkSession, data_dir: str, k: int = 3, patience: int
                    seed: int = 42, output: str | None = None) -> DataFrame:
     """k-fold early-stopped regressors; the best fold's model is saved unchanged (no refit)."""
     train, _, roles = car_model_input(spark, data_dir)
-    cv = T.cross_validate(train, roles, B.BoostParams(rounds=limit, seed=seed), k, patience, limit, seed)
+    cv = T.cross_validate(train, roles, B.BoostParams(rounds=limit, seed=seed), k, patience, seed)
     output = output or run_dir(spark, "cross_validate")
     cv.best.model.write().overwrite().save(f"{output}/best_model")
     return spark.createDataFrame(cv.rows(), "fold int, rows long, rounds int, rmse double, is_best boolean, "
@@ -98,7 +99,7 @@ def cross_validate(spark: SparkSession, data_dir: str, k: int = 3, patience: int
 
 
 def random_search(spark: SparkSession, data_dir: str, n_iter: int = 10, seed: int = 42, k: int = 3,
-                  limit: int = T.SEARCH_LIMIT, patience: int = T.SEARCH_PATIENCE) -> DataFrame:
+                  limit: int = ROUND_LIMIT, patience: int = T.SEARCH_PATIENCE) -> DataFrame:
     """Random search over the default grid, each candidate scored by mean 3-fold RMSE."""
     train, _, roles = car_model_input(spark, data_dir)
     res = T.random_search(train, roles, None, T.DEFAULT_GRID, n_iter, k, seed, seed, limit, patience)
@@ -120,7 +121,7 @@ NESTED_SCHEMA = ("fold int, depth int, learning_rate double, min_rows_leaf int,
 
 
 def nested_search(spark: SparkSession, data_dir: str, n_iter: int = 10, k: int = 3, seed: int = 42,
-                  limit: int = T.SEARCH_LIMIT, patience: int = T.SEARCH_PATIENCE,
+                  limit: int = ROUND_LIMIT, patience: int = T.SEARCH_PATIENCE,
                   output: str | None = None) -> DataFrame:
     """Nested tuning with honest outer-fold RMSE; saves the best fold's model and a summary."""
     train, _, roles = car_model_input(spark, data_dir)
@@ -156,10 +157,10 @@ def predict_saved_model(spark: SparkSession, data_dir: str, rounds: int | None =
     return before.join(spark.read.parquet(f"{output}/scored"), "car_id")
 
 
-def feature_importance(spark: SparkSession, data_dir: str, rounds: int = CLASSIFIER_ROUNDS) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, rounds: int | None = None) -> DataFrame:
     """Impurity importances of the breakdown classifier, scaled to sum to 100, ranked."""
     train, _, roles = car_model_input(spark, data_dir)
-    model = B.fit_classifier(train, roles, "target_class", B.BoostParams(rounds=rounds))
+    model = B.fit_classifier(train, roles, "target_class", rounds=rounds)
     return importance_frame(spark, B.feature_importances(model, roles))
 
 
@@ -210,22 +211,21 @@ class WorkflowResult:
 
 
 def run_regression_workflow(spark: SparkSession, data_dir: str, output: str, n_iter: int = 10, keep: int = 10,
-                            steps: int = 5, seed: int = 42, limit: int = ROUND_LIMIT,
-                            search_limit: int = T.SEARCH_LIMIT) -> WorkflowResult:
+                            steps: int = 5, seed: int = 42, limit: int = ROUND_LIMIT) -> WorkflowResult:
     """Plain cross-validation, nested search and feature-reduced cross-validation; compare,
     save the chosen models and blend the reduced and tuned models on the test cars."""
     from ridewise.models.explain import eliminate_features as eliminate
 
     train, test, roles = car_model_input(spark, data_dir)
     plain_params = B.BoostParams(rounds=limit, seed=seed)
-    plain = T.cross_validate(train, roles, plain_params, 3, PATIENCE, limit, seed)
-    nested = T.nested_search(train, roles, None, T.DEFAULT_GRID, n_iter, 3, seed, limit=search_limit)
+    plain = T.cross_validate(train, roles, plain_params, 3, PATIENCE, seed)
+    nested = T.nested_search(train, roles, None, T.DEFAULT_GRID, n_iter, 3, seed, limit=limit)
     tr, va = _split(train, seed)
-    removed = eliminate(tr, va, roles, keep=keep, steps=steps, params=plain_params.replace(rounds=search_limit))
+    removed = eliminate(tr, va, roles, keep=keep, steps=steps, params=plain_params, least_gain=T.LEAST_GAIN)
     kept = [f for f in roles.features if removed.get(f) is None]
     reduced_roles = roles.only(kept)
     reduced_params = plain_params.replace(depth=4)
-    reduced = T.cross_validate(train, reduced_roles, reduced_params, 3, PATIENCE, limit, seed)
+    reduced = T.cross_validate(train, reduced_roles, reduced_params, 3, PATIENCE, seed)
     best_nested = min(nested, key=lambda f: (f.valid_rmse, f.fold))
     runs = [
         Run(f"cv_{plain_params.label()}", False, [f.rmse for f in plain.folds], plain.best.model),
@@ -282,7 +282,7 @@ def blend_predictions(spark: SparkSession, data_dir: str, n_iter: int = 10) -> D
     return spark.read.parquet(f"{_workflow_output(spark, data_dir, n_iter)}/blend")
 
 
-def classify_breakdowns(spark: SparkSession, data_dir: str, rounds: int = CLASSIFIER_ROUNDS,
+def classify_breakdowns(spark: SparkSession, data_dir: str, rounds: int | None = None,
                         output: str | None = None, seed: int = 42) -> DataFrame:
     """Entry job: breakdown type of every test car from three feature sets.
 
@@ -295,7 +295,7 @@ def classify_breakdowns(spark: SparkSession, data_dir: str, rounds: int = CLASSI
     for name in ("cars", "recent", "full"):
         train, test, roles = car_model_input(spark, data_dir, name)
         tr, va = _split(train, seed)
-        model = B.fit_classifier(tr, roles, "target_class", B.BoostParams(rounds=rounds, seed=seed))
+        model = B.fit_classifier(tr, roles, "target_class", B.BoostParams(seed=seed), rounds)
         acc = model.transform(va).agg(accuracy("target_class", "predicted_label").alias("a")).first()["a"]
         imp = B.feature_importances(model, roles)
         report.append((name, float(acc) if acc is not None else None))
@@ -333,24 +333,24 @@ def shap_summary(spark: SparkSession, data_dir: str, top: int = 22, **params) ->
 
 
 def eliminate_features(spark: SparkSession, data_dir: str, keep: int = 10, steps: int = 5,
-                       limit: int = T.SEARCH_LIMIT, patience: int = PATIENCE, seed: int = 42) -> DataFrame:
+                       limit: int = ROUND_LIMIT, patience: int = PATIENCE, seed: int = 42) -> DataFrame:
     """Removal step (1..steps) of each starting feature, null for the ``keep`` kept ones."""
     from ridewise.models.explain import eliminate_features as eliminate
 
     train, _, roles = car_model_input(spark, data_dir)
     tr, va = _split(train, seed)
-    removed = eliminate(tr, va, roles, keep, steps, B.BoostParams(rounds=limit, seed=seed), patience)
+    removed = eliminate(tr, va, roles, keep, steps, B.BoostParams(rounds=limit, seed=seed), patience, T.LEAST_GAIN)
     return spark.createDataFrame([(f, removed[f]) for f in roles.features], "feature string, removed_at_step int")
 
 
 def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 10, seed: int = 1066,
-                           rounds: int = CLASSIFIER_ROUNDS) -> DataFrame:
+                           rounds: int | None = None) -> DataFrame:
     """Mean drop in holdout accuracy of the breakdown classifier when a feature is shuffled."""
     from ridewise.models.explain import permutation_importance as perm
 
     train, _, roles = car_model_input(spark, data_dir)
     tr, va = _split(train)
-    model = B.fit_classifier(tr, roles, "target_class", B.BoostParams(rounds=rounds))
+    model = B.fit_classifier(tr, roles, "target_class", rounds=rounds)
     return perm(model, va, roles, "target_class", repeats=repeats, seed=seed).select(
         "feature", "importance_mean", "importance_std", "rank")
 
@@ -375,8 +375,7 @@ def wide_feature_selection(spark: SparkSession, data_dir: str, top: int = 22, se
     roles = Roles("row_id", "target", (), tuple(kept), ("label",))
     split = holdout_split(data, "row_id", 0.2, seed)
     tr, va = split.filter("split = 'train'").drop("split"), split.filter("split = 'valid'").drop("split")
-    model = B.fit_classifier_early_stopped(tr, va, roles, "label", B.BoostParams(rounds=limit, seed=seed),
-                                           patience, limit)
+    model = B.fit_classifier(tr, roles, "label", B.BoostParams(rounds=limit, seed=seed), valid=va, patience=patience)
     output = output or run_dir(spark, "wide_feature_selection")
     acc = model.transform(va).agg(accuracy("label", "predicted_label").alias("a")).first()["a"]
     spark.createDataFrame([(sorted(dropped), float(acc) if acc is not None else None)],
@@ -404,8 +403,8 @@ def noise_feature_search(spark: SparkSession, data_dir: str, seed: int = 42, pat
     roles = Roles("row_id", "target_class", cats, nums, ("target_reg",))
     split = holdout_split(data, "row_id", 0.2, seed)
     tr, va = split.filter("split = 'train'").drop("split"), split.filter("split = 'valid'").drop("split")
-    model = B.fit_classifier_early_stopped(tr, va, roles, "target_class", B.BoostParams(rounds=limit, seed=seed),
-                                           patience, limit)
+    model = B.fit_classifier(tr, roles, "target_class", B.BoostParams(rounds=limit, seed=seed), valid=va,
+                             patience=patience)
     scores = {"model": B.feature_importances(model, roles)}
     pi = perm(model, va, roles, "target_class", repeats=repeats, seed=seed).collect()
     scores["permutation"] = {r["feature"]: float(r["importance_mean"]) for r in pi}
@@ -420,22 +419,20 @@ def noise_feature_search(spark: SparkSession, data_dir: str, seed: int = 42, pat
     return spark.createDataFrame(rows, "feature string, method string, score double, below_probes boolean")
 
 
-def fit_with_metric(spark: SparkSession, data_dir: str, limit: int = 200, patience: int = 100,
+def fit_with_metric(spark: SparkSession, data_dir: str, limit: int = ROUND_LIMIT, patience: int = 100,
                     seed: int = 42, depth: int = 6, learning_rate: float = 0.1,
                     metric: Callable[[Column, Column], Column] = p4_of_logits, name: str = "p4",
                     higher_is_better: bool = True) -> DataFrame:
     """Pick the boosting round of the binary car task by any metric on a holdout, P4 by default.
 
     A binary classifier of ``bin_cars.target_bin`` (constant columns dropped) is
-    trained on the 'train' part; its staged logits on the 'valid' part give the metric
-    after every round in one grouped aggregate, and the kept round is the
-    earliest best one under the patience rule.
+    trained on the 'train' part; its logits on the 'valid' part give the metric after every round,
+    and the kept round is the earliest best one under the patience rule.
 
     ``metric`` takes the 0/1 label and the logit as columns and returns an aggregate of them,
     which goes to the column ``name``.  A round without a value is never the best.
     """
-    from ridewise.models.explain import staged_scores
-    from ridewise.models.prepare import Roles, roles_of, stable
+    from ridewise.models.prepare import Roles, max_categories, roles_of, stable
     from ridewise.operators.encoding import constant_columns
     from ridewise.sources.tables import read_table
 
@@ -447,13 +444,14 @@ def fit_with_metric(spark: SparkSession, data_dir: str, limit: int = 200, patien
     tr, va = _split(cars, seed)
     params = B.BoostParams(depth=depth, learning_rate=learning_rate, seed=seed)
     sign = -1.0 if higher_is_better else 1.0
-
-    def losses(model: PipelineModel) -> list[float]:
-        staged = staged_scores(model, va, roles, extra=["target_bin"], scale=2.0)
-        rounds = staged.groupBy("round").agg(metric(F.col("target_bin"), F.col("score")).alias("value"))
-        return [math.inf if r["value"] is None else sign * r["value"] for r in rounds.orderBy("round").collect()]
-
-    _, curve, best, stop = B.run_until_patience(
-        lambda rounds: B.fit_classifier(tr, roles, "label", params, rounds), losses, patience, limit)
-    rows = [(r, None if math.isinf(v) else float(sign * v), r == best) for r, v in enumerate(curve[:stop], start=1)]
+    feats = fit_feature_pipeline(tr, roles)
+    # Half of a logit is what Spark's boosted classifier adds up.
+    run = BoostingRun(B.binary_classifier(params, max_categories(tr, roles)).setLabelCol("target_bin"),
+                      feats.transform(tr).select("features", "target_bin").persist(),
+                      feats.transform(va).select("features", "target_bin").persist(),
+                      lambda label, score: sign * metric(label.cast("int"), 2 * score))
+    best, stop = run.until_patience(patience, limit)
+    run.train.unpersist()
+    run.valid.unpersist()
+    rows = [(r, None if math.isinf(v) else float(sign * v), r == best) for r, v in enumerate(run.curve[:stop], start=1)]
     return spark.createDataFrame(rows, f"boost_round int, {name} double, is_best boolean")

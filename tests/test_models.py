@@ -9,12 +9,16 @@ import os
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from ridewise.models import boosting as B
 from ridewise.models import explain as E
-from ridewise.models.prepare import Roles
+from ridewise.models import rounds as R
+from ridewise.models.prepare import Roles, fit_feature_pipeline
 
 
 def _planted(spark, n=400, seed=0):
@@ -43,9 +47,9 @@ def test_regressor_beats_mean_on_planted_target(spark):
 
 def test_patience_rule():
     curve = [5.0, 4.0, 4.5, 3.9, 4.0, 4.1, 4.2]
-    assert B.patience_stop(curve, 2) == (4, 6, True)
-    assert B.patience_stop(curve, 10) == (4, 7, False)
-    assert B.patience_stop([3.0, 3.0, 3.0], 1) == (1, 2, True)
+    assert R.patience_stop(curve, 2) == (4, 6, True)
+    assert R.patience_stop(curve, 10) == (4, 7, False)
+    assert R.patience_stop([3.0, 3.0, 3.0], 1) == (1, 2, True)
 
 
 def test_prefix_of_longer_run_equals_shorter_run(spark):
@@ -134,11 +138,25 @@ def test_classifier_labels_and_permutation_of_unused_feature(spark):
     assert perm["x1"] > 0
 
 
-def test_last_staged_score_equals_transform(spark):
+@pytest.mark.parametrize("kind", [GBTRegressor, GBTClassifier])
+def test_continued_run_equals_one_long_run(spark, monkeypatch, kind):
+    monkeypatch.setattr(R, "STORE_EVERY", 4)
     df, roles = _planted(spark, 200)
-    model = B.fit_regressor(df, roles, B.BoostParams(rounds=6, depth=3))
-    staged = E.staged_scores(model, df, roles)
-    last = staged.filter(F.col("round") == 6).select("id", "score")
-    chk = last.join(model.transform(df).select("id", "prediction"), "id")
-    assert chk.agg(F.max(F.abs(F.col("score") - F.col("prediction")))).first()[0] < 1e-9
-    assert staged.select("round").distinct().count() == 6
+    rows = fit_feature_pipeline(df, roles).transform(df).select(
+        "id", "features", (F.col("y") > 1).cast("double").alias("y") if kind is GBTClassifier else F.col("y"))
+    train, valid = rows.filter("crc32(id) % 4 > 0").persist(), rows.filter("crc32(id) % 4 = 0")
+    estimator = kind(labelCol="y", maxDepth=3, seed=3)
+    run = R.BoostingRun(estimator, train, valid)
+    for rounds in (2, 5, 7):
+        run.extend(rounds)
+    long = estimator.copy({estimator.maxIter: 14}).fit(train)
+    curve = long.evaluateEachIteration(valid) if kind is GBTClassifier else [
+        math.sqrt(v) for v in long.evaluateEachIteration(valid, "squared")]
+    assert run.curve == pytest.approx(curve)
+    best, stop = R.BoostingRun(estimator, train, valid).until_patience(3, 14)
+    assert (best, stop) == R.patience_stop(curve, 3)[:2]
+    for rounds in (1, 9, 14):
+        want = estimator.copy({estimator.maxIter: rounds}).fit(train).transform(valid)
+        for model in (run.model(rounds), R.cut(long, rounds)):
+            assert [r["prediction"] for r in model.transform(valid).collect()] == pytest.approx(
+                [r["prediction"] for r in want.collect()])
