@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridewise.operators.quantiles import exact_group_quantiles
@@ -103,32 +103,22 @@ def group_std(df: DataFrame, keys, col: str) -> DataFrame:
     return _non_null_keys(df, keys).groupBy(*keys).agg(F.stddev_samp(col).alias(f"{col}_std"))
 
 
-def group_second_largest(df: DataFrame, keys, col: str, out: str | None = None) -> DataFrame:
-    """Second value from the top, missing values ranking above every number.
+def group_nth_largest(df: DataFrame, keys, col: str, n: int = 2, out: str | None = None) -> DataFrame:
+    """The ``n``-th value from the top, missing values ranking above every number.
 
-    Duplicates count (9, 9, 5 gives 9); with one missing value the top non-missing
-    value is second (9, 5, null gives 9); with two or more it is null, as it is
-    for a single row.  Computed from two partial aggregations: the maximum and
-    missing count first, then how often the maximum occurs and the largest value
-    below it.
+    Duplicates count (9, 9, 5 gives 9 as the second); a group of fewer than ``n`` rows gives null.  Equal values
+    are counted first; the counts are added up from the top until they reach ``n``.  The top ``n``
+    distinct values are enough for that, so a key ships at most ``n`` rows per task.
     """
     keys = _keys(keys)
-    out = out or f"{col}_second"
-    base = _non_null_keys(df, keys).select(*keys, F.col(col).alias("__v"))
-    top = base.groupBy(*keys).agg(F.max("__v").alias("__top"),
-                                  F.count_if(F.col("__v").isNull()).alias("__nulls"),
-                                  F.count(F.lit(1)).alias("__n"))
-    second = (base.join(top.select(*keys, "__top"), keys)
-              .groupBy(*keys)
-              .agg(F.count_if(F.col("__v") == F.col("__top")).alias("__at_top"),
-                   F.max(F.when(F.col("__v") < F.col("__top"), F.col("__v"))).alias("__below")))
-    res = top.join(second, keys, "left")
-    value = (F.when(F.col("__n") < 2, F.lit(None))
-             .when(F.col("__nulls") >= 2, F.lit(None))
-             .when(F.col("__nulls") == 1, F.col("__top"))
-             .when(F.col("__at_top") >= 2, F.col("__top"))
-             .otherwise(F.col("__below")))
-    return res.select(*keys, value.cast("double").alias(out))
+    value = F.col(col).cast("double").alias("__v")
+    counts = _non_null_keys(df, keys).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__n"))
+    down = Window.partitionBy(*keys).orderBy(F.col("__v").desc_nulls_first())
+    upto = down.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    top = (counts.withColumn("__rank", F.row_number().over(down)).filter(F.col("__rank") <= n)
+           .withColumn("__reached", F.sum("__n").over(upto) >= n))
+    return top.groupBy(*keys).agg(
+        F.min_by("__v", F.when(F.col("__reached"), F.col("__rank"))).alias(out or f"{col}_top{n}"))
 
 
 def group_min_max_ratio(df: DataFrame, keys, col: str) -> DataFrame:

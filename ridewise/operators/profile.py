@@ -1,15 +1,19 @@
 """Column profiling: summaries, missing values, cardinality, correlation, histograms.
 
-Each profile covers all requested columns in one pass over a long
-``(column_name, value)`` view built with ``unpivot``, so the number of Spark
-jobs does not grow with the number of columns.  Per-column side tables (one row
-per column, a bound set by the schema) are broadcast back.
+Each profile covers all requested columns in one pass, so the number of Spark jobs does not grow with
+the number of columns.  Counts are one wide aggregate, turned into rows afterwards.  Correlations
+and densities are sums of small arrays that each task keeps for its rows.  Other profiles read a long
+``(column_name, value)`` view built with ``unpivot``.  Per-column side tables (one row per column, a
+bound set by the schema) are broadcast back.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,11 +79,9 @@ def describe_columns(df: DataFrame, cols: list[str] | None = None, approx: bool
 def missing_profile(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Missing count and percentage of rows per column."""
     cols = cols or df.columns
-    flags = df.select(*[F.col(c).isNull().cast("long").alias(c) for c in cols])
-    long = flags.unpivot([], cols, "column_name", "is_missing")
-    return long.groupBy("column_name").agg(
-        F.sum("is_missing").alias("missing"),
-        (F.lit(100.0) * F.sum("is_missing") / F.count(F.lit(1))).alias("missing_pct"))
+    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols], F.count(F.lit(1)).alias("__rows"))
+    return counts.unpivot("__rows", cols, "column_name", "missing").filter("__rows > 0").select(
+        "column_name", "missing", (F.lit(100.0) * F.col("missing") / F.col("__rows")).alias("missing_pct"))
 
 
 def duplicate_count(df: DataFrame, table_name: str) -> DataFrame:
@@ -107,43 +109,68 @@ def cardinality_profile(df: DataFrame, cols: list[str] | None = None, digits: in
 
 
 def zero_profile(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Values equal to 0 per column."""
     cols = cols or numeric_columns(df)
-    return long_values(df, cols).groupBy("column_name").agg(F.count_if(F.col("value") == 0).alias("zeros"))
+    return (df.agg(*[F.count_if(F.col(c) == 0).alias(c) for c in cols], F.count(F.lit(1)).alias("__rows"))
+            .unpivot("__rows", cols, "column_name", "zeros").filter("__rows > 0").select("column_name", "zeros"))
+
+
+#: What is summed over the rows that have both columns of a pair, and the ranges of both.
+PAIR_SUMS = ["n", "sx", "sy", "sxx", "syy", "sxy"]
+PAIR_RANGES = ["x_lo", "x_hi", "y_lo", "y_hi"]
+
+
+def _pair_moments(centres: list[float]):
+    """Moments of all ordered column pairs of one task's rows, around fixed centres, as one row per pair."""
+    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        k = len(centres)
+        sums = np.zeros((len(PAIR_SUMS), k, k))
+        low, high = np.full((k, k), np.inf), np.full((k, k), -np.inf)
+        for batch in batches:
+            values = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns])
+            there = ~np.isnan(values)
+            x, one = np.where(there, values - centres, 0.0), there.astype(float)
+            both = one.T @ one
+            sums += [both, x.T @ one, one.T @ x, (x * x).T @ one, one.T @ (x * x), x.T @ x]
+            for j in range(k):
+                beside = values[there[:, j]]
+                if len(beside):
+                    low[:, j] = np.fmin(low[:, j], np.fmin.reduce(beside, axis=0))
+                    high[:, j] = np.fmax(high[:, j], np.fmax.reduce(beside, axis=0))
+        columns = [*sums, low, high, low.T, high.T]
+        yield pa.RecordBatch.from_arrays([pa.array(range(k * k), pa.int32()), *[pa.array(c.ravel()) for c in columns]],
+                                         ["pair", *PAIR_SUMS, *PAIR_RANGES])
+    return moments
 
 
 def correlation_matrix(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Pearson r over pairwise-complete rows for every ordered pair, diagonal included.
 
-    Each row emits one ``(pair, x, y)`` entry per unordered pair; one grouped
-    aggregate of co-moments (partial before the shuffle, one group per pair)
-    gives r, which is null for a constant column or fewer than two complete
-    rows.  Both orders of a pair carry the same value.
+    One aggregate finds the column means.  Each task then sums the moments of all pairs around
+    them in small matrices, and the tasks' sums are added up.  r is null for a constant column or fewer
+    than two complete rows.
     """
     cols = cols or numeric_columns(df)
-    pre = [F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")).alias(f"__v{i}")
-           for i, c in enumerate(cols)]
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    entries = F.array(*[F.struct(F.lit(k).alias("pair"), F.col(f"__v{i}").alias("x"), F.col(f"__v{j}").alias("y"))
-                        for k, (i, j) in enumerate(pairs)])
-    long = df.select(*pre).select(F.inline(entries))
-    x, y = F.col("x"), F.col("y")
+    values = df.select(*[F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")).alias(f"v{i}")
+                         for i, c in enumerate(cols)])
+    means = values.agg(*[F.avg(c).alias(c) for c in values.columns]).first()
+    parts = values.mapInArrow(_pair_moments([float(m or 0.0) for m in means]),
+                              "pair int, " + ", ".join(f"{c} double" for c in PAIR_SUMS + PAIR_RANGES))
+    total = parts.groupBy("pair").agg(*[F.sum(c).alias(c) for c in PAIR_SUMS],
+                                      *[(F.min if c.endswith("lo") else F.max)(c).alias(c) for c in PAIR_RANGES])
     # Rounding can leave a constant column a variance above 0, so its range decides.
-    long = long.filter(x.isNotNull() & y.isNotNull())
-    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    stats = long.groupBy("pair").agg(
-        F.regr_count(y, x).alias("pairs"),
-        F.when(varies, safe_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))).alias("r"))
+    r = F.expr("""if(x_lo < x_hi and y_lo < y_hi,
+        try_divide(sxy - sx * sy / n, sqrt((sxx - sx * sx / n) * (syy - sy * sy / n))), null)""")
     names = df.sparkSession.createDataFrame(
-        [(k, cols[i], cols[j]) for k, (i, j) in enumerate(pairs)]
-        + [(k, cols[j], cols[i]) for k, (i, j) in enumerate(pairs) if i != j],
+        [(i * len(cols) + j, a, b) for i, a in enumerate(cols) for j, b in enumerate(cols)],
         "pair int, col_a string, col_b string")
     # One row per column pair on both sides: a table bounded by the schema.
-    out = names.join(F.broadcast(stats), "pair", "left").fillna({"pairs": 0})
+    out = names.join(F.broadcast(total.select("pair", "n", r.alias("r"))), "pair", "left")
     return out.select(
         "col_a", "col_b",
         # greatest/least skip nulls, so only present values are clamped to [-1, 1].
         F.when(F.col("r").isNotNull(), F.least(F.greatest("r", F.lit(-1.0)), F.lit(1.0))).alias("r"),
-        F.col("pairs").cast("long").alias("pairs"))
+        F.coalesce("n", F.lit(0)).cast("long").alias("pairs"))
 
 
 def correlated_pairs(corr: DataFrame, cut: float = 0.8) -> DataFrame:
@@ -264,23 +291,26 @@ def box_stats(df: DataFrame, value: str, by: str | None = None) -> DataFrame:
 def kernel_density(df: DataFrame, value: str, points: int = 100) -> DataFrame:
     """Gaussian kernel density on an even grid from min to max, Scott's bandwidth ``s * n^(-1/5)``.
 
-    The four scalars (n, s, min, max) come from one aggregate; every value then
-    adds its kernel to each grid point and the sums combine partially per task,
-    so the work is ``rows x points`` with no pairing of rows.
+    The four scalars (n, s, min, max) come from one aggregate.  Each task then sums the kernels of its
+    values on the whole grid in one array, and the tasks' arrays are added up.
     """
     data = df.select(F.col(value).cast("double").alias("__v")).filter(F.col("__v").isNotNull())
     st = data.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("__v").alias("s"),
                   F.min("__v").alias("lo"), F.max("__v").alias("hi")).first()
     n, s, lo, hi = st["n"], st["s"], st["lo"], st["hi"]
-    spark = df.sparkSession
     if not n or s is None or s == 0:
-        return spark.createDataFrame([], "point int, x double, density double")
+        return df.sparkSession.createDataFrame([], "point int, x double, density double")
     h = s * n ** (-0.2)
-    step = (hi - lo) / (points - 1) if points > 1 else 0.0
-    grid_x = F.lit(lo) + F.col("point").cast("double") * F.lit(step)
-    contrib = (data.select("__v", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-               .select("point", F.exp(-F.pow((grid_x - F.col("__v")) / F.lit(h), 2) / 2).alias("k")))
+    grid = lo + np.arange(points) * ((hi - lo) / (points - 1) if points > 1 else 0.0)
+
+    def kernels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(points)
+        for batch in batches:
+            values = batch.column(0).to_numpy(zero_copy_only=False)
+            total += np.exp(-(((grid[:, None] - values) / h) ** 2) / 2).sum(axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(range(points), pa.int32()), pa.array(grid), pa.array(total)],
+                                         ["point", "x", "k"])
+
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
-    return (contrib.groupBy("point").agg(F.sum("k").alias("__s"))
-            .select(F.col("point").cast("int").alias("point"), grid_x.alias("x"),
-                    (F.col("__s") * F.lit(norm)).alias("density")))
+    return (data.mapInArrow(kernels, "point int, x double, k double").groupBy("point", "x")
+            .agg((F.sum("k") * norm).alias("density")))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ridewise.operators.quantiles import exact_group_quantiles
 from ridewise.plans.trips import DUCKDB_RIDE_DATE, LATEST_TRIPS_CTE, load_rides
-from ridewise.session import run_dir
+from ridewise.session import run_dir, stored
 from ridewise.sources.tables import read_table
 
 # Behaviour measures averaged per car and day, in output order.
@@ -154,11 +154,21 @@ def _fill_jump(df: DataFrame) -> DataFrame:
     return df.fillna({"deviation_normal_max_shift": 0.0, "deviation_normal_day_max_shift": -1})
 
 
+def latest_once(rides: DataFrame, measures: list[str]) -> DataFrame:
+    """The latest ride versions with the columns of the ride statistics and ``measures``, stored.
+
+    Finding them shuffles all trips, so it is done once for all the groupings that follow.
+    """
+    needed = {"ride_id", "car_id", "user_id", "ride_date", "rating", "distance", "speed_max", *measures,
+              *(c for c, _, _ in RIDE_QUANTILES.values())}
+    return stored(rides.select([c for c in rides.columns if c in needed]), "latest-rides")
+
+
 def car_features_frame(trips: DataFrame, drivers: DataFrame) -> DataFrame:
     """The 51-feature car table from raw trips and drivers (see module docstring)."""
     from ridewise.plans.trips import ride_rows
 
-    rides = ride_rows(trips)
+    rides = latest_once(ride_rows(trips), DAILY_MEASURES)
     daily = day_means(with_drivers(rides.filter(F.col("ride_date").isNotNull()), drivers))
     per_car_daily = daily_features_frame(daily, with_jump=True)
     return _fill_jump(ride_stats(rides).join(per_car_daily, "car_id", "left")).select(*CAR_FEATURE_COLUMNS)
@@ -190,7 +200,7 @@ def daily_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ride_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per car ride statistics plus the largest jump in daily mean deviation."""
-    rides = load_rides(spark, data_dir)
+    rides = latest_once(load_rides(spark, data_dir), ["deviation_normal"])
     stats = ride_stats(rides)
     jumps = jump_features_frame(day_means(rides, ["deviation_normal"]))
     return _fill_jump(stats.join(jumps, "car_id", "left")).select("car_id", *RIDE_STAT_COLUMNS, *JUMP_COLUMNS)
@@ -202,7 +212,7 @@ def ride_summary_recent(spark: SparkSession, data_dir: str, last_n: int = 30) ->
     Rides are ordered by ``(ride_date, ride_id)`` with undated rides after all
     dated ones; the window keeps only the last ``last_n`` per car before the median.
     """
-    rides = load_rides(spark, data_dir)
+    rides = latest_once(load_rides(spark, data_dir), ["deviation_normal"])
     stats = ride_stats(rides)
     w = Window.partitionBy("car_id").orderBy(F.col("ride_date").desc_nulls_first(), F.col("ride_id").desc())
     recent = (rides.select("car_id", "ride_id", "ride_date", "deviation_normal")

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from ridewise.functions.scalar import adjust_price as adjust_price_expr
 from ridewise.functions.scalar import threshold_label
-from ridewise.operators.aggregates import group_mode, group_second_largest
+from ridewise.operators.aggregates import group_mode, group_nth_largest
 from ridewise.operators.relational import lookup_inner
 from ridewise.operators.windows import with_group_aggregates, with_group_percentile
 from ridewise.plans.trips import DUCKDB_RIDE_DATE, LATEST_TRIPS_CTE, TRIP_COLUMNS, load_rides
+from ridewise.session import stored
 from ridewise.sources.tables import read_table
 from ridewise.functions.scalar import safe_divide
 
@@ -48,12 +49,13 @@ FROM latest GROUP BY car_id"""
 def car_stop_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per car: distinct stop counts, second-highest top speed (missing ranks highest),
     rating min/max ratio, most common stop count (smallest on ties), cost spread."""
-    rides = load_rides(spark, data_dir).select("car_id", "stop_times", "speed_max", "rating", "ride_cost")
+    rides = stored(load_rides(spark, data_dir).select("car_id", "stop_times", "speed_max", "rating", "ride_cost"),
+                   "latest-rides")
     base = rides.groupBy("car_id").agg(
         F.count_distinct("stop_times").alias("feature_1"),
         safe_divide(F.min("rating"), F.max("rating")).alias("feature_3"),
         F.stddev_samp("ride_cost").alias("feature_5"))
-    second = group_second_largest(rides, "car_id", "speed_max", "feature_2")
+    second = group_nth_largest(rides, "car_id", "speed_max", 2, "feature_2")
     mode = group_mode(rides, "car_id", "stop_times", "feature_4")
     return (base.join(second, "car_id", "left").join(mode, "car_id", "left")
             .select("car_id", "feature_1", "feature_2", "feature_3", "feature_4", "feature_5"))
@@ -119,7 +121,8 @@ FROM latest GROUP BY 1"""
 def trip_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group statistics on every ride: the car's rated rides, the user's best rating
     and the user's mean cost (each aggregated once per group, then joined back)."""
-    rides = load_rides(spark, data_dir).select("ride_id", "car_id", "user_id", "rating", "ride_cost")
+    rides = stored(load_rides(spark, data_dir).select("ride_id", "car_id", "user_id", "rating", "ride_cost"),
+                   "latest-rides")
     out = with_group_aggregates(rides, "car_id", {"car_ride_count": F.count("rating")})
     out = with_group_aggregates(out, "user_id", {"user_rating_max": F.max("rating"),
                                                  "user_ride_cost_mean": F.avg("ride_cost")})
@@ -136,8 +139,8 @@ FROM latest"""
 
 def trip_window_features(spark: SparkSession, data_dir: str, cut: int = 40) -> DataFrame:
     """Per-user cost percentile and rating spread, per-car long-ride count and sum, on every ride."""
-    rides = load_rides(spark, data_dir).select("ride_id", "car_id", "user_id", "rating", "ride_cost",
-                                               "ride_duration")
+    rides = stored(load_rides(spark, data_dir).select("ride_id", "car_id", "user_id", "rating", "ride_cost",
+                                                      "ride_duration"), "latest-rides")
     long = F.col("ride_duration") > cut
     out = with_group_percentile(rides, "user_id", "ride_cost", 0.75, out="feature_1")
     out = with_group_aggregates(out, "user_id", {

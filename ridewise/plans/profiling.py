@@ -227,7 +227,7 @@ rng AS (SELECT column_name, CASE WHEN min(value) = max(value) THEN min(value) -
                CASE WHEN min(value) = max(value) THEN max(value) + 0.5 ELSE max(value) END AS hi
         FROM long GROUP BY column_name),
 r AS (SELECT column_name, lo, (hi - lo) / 10 AS width FROM rng),
-counts AS (SELECT l.column_name, len(list_filter(range(1, 11), i -> l.value >= r.lo + (i - 1) * r.width)) AS bin, count(*) AS n
+counts AS (SELECT l.column_name, len(list_filter(range(1, 11), lambda i: l.value >= r.lo + (i - 1) * r.width)) AS bin, count(*) AS n
            FROM long l JOIN r USING (column_name) GROUP BY 1, 2),
 grid AS (SELECT column_name, lo, width, CAST(b AS INTEGER) AS bin FROM r, range(1, 11) t(b))
 SELECT g.column_name, g.bin, g.lo + (g.bin - 1) * g.width AS lower, g.lo + g.bin * g.width AS upper,
@@ -240,7 +240,7 @@ WITH pts AS (SELECT feature_1 * feature_1 + feature_2 * feature_2 AS v, label FR
 rng AS (SELECT CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
                CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi FROM pts),
 r AS (SELECT lo, (hi - lo) / 30 AS width FROM rng),
-counts AS (SELECT label, len(list_filter(range(1, 31), i -> v >= lo + (i - 1) * width)) AS bin, count(*) AS n FROM pts, r GROUP BY 1, 2),
+counts AS (SELECT label, len(list_filter(range(1, 31), lambda i: v >= lo + (i - 1) * width)) AS bin, count(*) AS n FROM pts, r GROUP BY 1, 2),
 grid AS (SELECT DISTINCT label, lo, width, CAST(b AS INTEGER) AS bin FROM pts, r, range(1, 31) t(b))
 SELECT g.label, g.bin, g.lo + (g.bin - 1) * g.width AS lower, g.lo + g.bin * g.width AS upper,
        CAST(coalesce(c.n, 0) AS BIGINT) AS count
@@ -253,8 +253,8 @@ WITH rng AS (SELECT CASE WHEN min(feature_1) = max(feature_1) THEN min(feature_1
                     CASE WHEN min(feature_2) = max(feature_2) THEN min(feature_2) - 0.5 ELSE min(feature_2) END AS ylo,
                     CASE WHEN min(feature_2) = max(feature_2) THEN max(feature_2) + 0.5 ELSE max(feature_2) END AS yhi
              FROM ring_points WHERE feature_1 IS NOT NULL AND feature_2 IS NOT NULL)
-SELECT label, CAST(len(list_filter(range(1, 21), i -> feature_1 >= xlo + (i - 1) * ((xhi - xlo) / 20))) AS INTEGER) AS bin_x,
-       CAST(len(list_filter(range(1, 21), i -> feature_2 >= ylo + (i - 1) * ((yhi - ylo) / 20))) AS INTEGER) AS bin_y, count(*) AS count
+SELECT label, CAST(len(list_filter(range(1, 21), lambda i: feature_1 >= xlo + (i - 1) * ((xhi - xlo) / 20))) AS INTEGER) AS bin_x,
+       CAST(len(list_filter(range(1, 21), lambda i: feature_2 >= ylo + (i - 1) * ((yhi - ylo) / 20))) AS INTEGER) AS bin_y, count(*) AS count
 FROM ring_points, rng WHERE feature_1 IS NOT NULL AND feature_2 IS NOT NULL GROUP BY 1, 2, 3
 """
 

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
@@ -60,6 +60,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/ridewise-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write a table that several steps of a job read, so that it is computed once, and read it back."""
+    folder = run_dir(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that local tools (pandas, os) can use the path."""
     if path.startswith("file:"):

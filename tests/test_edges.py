@@ -80,7 +80,7 @@ def test_csv_text_comes_back_unchanged(spark, scratch):
     path = os.path.join(scratch, "quoted.csv")
     with open(path, "w", newline="") as out:
         out.write('code,note,day,at\n007," a, ""b""\nc ",2025-01-02,2025-01-02 03:04:05.678901\n010,NA ,2025-01-03,null\n')
-    table = read_csv_table(spark, path)
+    table = read_csv_table(spark, path, line_breaks=True)
     assert [k for _, k in table.dtypes] == ["string", "string", "string", "timestamp_ntz"]
     assert [(r["code"], r["note"]) for r in table.collect()] == [("007", ' a, "b"\nc '), ("010", "NA ")]
     assert str(table.first()["at"]) == "2025-01-02 03:04:05.678901"

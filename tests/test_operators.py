@@ -44,8 +44,10 @@ def test_percentile_median_and_second_largest(spark):
     assert m["b"] == 2.0
     s = spark.createDataFrame([("a", 9.0), ("a", 9.0), ("a", 5.0), ("b", 9.0), ("b", 5.0), ("b", None),
                                ("c", 9.0), ("d", None), ("d", None), ("d", 3.0)], "k string, v double")
-    got = {r["k"]: r["v_second"] for r in A.group_second_largest(s, "k", "v").collect()}
-    assert got == {"a": 9.0, "b": 9.0, "c": None, "d": None}
+    values = {"a": [9.0, 9.0, 5.0], "b": [None, 9.0, 5.0], "c": [9.0], "d": [None, None, 3.0]}
+    for n in (1, 2, 3, 4):
+        got = {r["k"]: r["top"] for r in A.group_nth_largest(s, "k", "v", n, "top").collect()}
+        assert got == {k: v[n - 1] if len(v) >= n else None for k, v in values.items()}
 
 
 def test_mode_and_sum_above(spark):

@@ -43,3 +43,19 @@ def test_predictions_round_trip(spark, scratch):
     assert sorted(back.collect()) == sorted(df.collect())
     assert open([os.path.join(out, f) for f in os.listdir(out) if f.endswith(".csv")][0]).readline().strip() \
         == "car_id,target_reg"
+
+
+def test_csv_line_breaks_in_fields_are_an_option(spark, scratch):
+    path = os.path.join(scratch, "notes.csv")
+    with open(path, "w") as fh:
+        fh.write('car_id,note,rides\na1,"two\nlines, one field",3\na2,plain,4\n')
+    whole = read_csv_table(spark, path, line_breaks=True)
+    assert [tuple(r) for r in whole.orderBy("car_id").collect()] == [("a1", "two\nlines, one field", 3), ("a2", "plain", 4)]
+    with open(path, "w") as fh:
+        fh.write("car_id,note\n" + "a1,some text\n" * 20_000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        split = read_csv_table(spark, path)
+        assert split.rdd.getNumPartitions() > 1 and split.count() == 20_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
