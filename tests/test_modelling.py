@@ -57,3 +57,14 @@ def test_permutation_importance_within_blocks(spark, block_rows):
     found = {r["feature"]: r["importance_mean"]
              for r in E.permutation_importance(model, rows, roles, "label", repeats=3, block_rows=block_rows).collect()}
     assert found["noise"] == 0 and 0.35 < found["x"] < 0.65
+
+
+def test_shuffle_crosses_blocks_and_uses_each_value_once(spark):
+    rows = spark.range(2000).selectExpr("cast(id % 1000 as string) as id", "id div 1000 as variant", "id as value").repartition(5)
+    moved = E.shuffled(rows, ["variant"], "id", ["value"], seed=1, block_rows=50).collect()
+    assert sorted(r["value"] for r in moved) == list(range(2000))
+    assert all(r["value"] // 1000 == r["variant"] for r in moved)
+    assert sum(int(r["id"]) == r["value"] % 1000 for r in moved) < 20
+    # Neighbours in one block of the old order end up far apart, in either variant differently.
+    where = {(r["variant"], r["id"]): r["value"] % 1000 for r in moved}
+    assert sum(where[0, str(i)] == where[1, str(i)] for i in range(1000)) < 20
