@@ -83,6 +83,11 @@ def even_step(slots: int) -> int:
     return min(range(max(1, near - 200), min(slots, near + 200) + 1), key=unevenness)
 
 
+def spread(slot: Column, slots: int) -> Column:
+    """The place of each slot: all places once, in steps of :func:`even_step`.  The product outgrows a long."""
+    return (slot.cast("decimal(19,0)") * F.lit(even_step(slots)).cast("decimal(18,0)") % slots).cast("long")
+
+
 def mix_sources(docs: DataFrame, weight=cyclic_weight, seed: int = 6) -> DataFrame:
     """The mix of ``docs(doc_id, source, text)``, as parts of documents in their slots.
 
@@ -125,7 +130,7 @@ def mix_sources(docs: DataFrame, weight=cyclic_weight, seed: int = 6) -> DataFra
     shares = (sources.filter("turns > 0").withColumn("low", F.col("high") - F.col("turns"))
               .withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") / cell),
                                                        F.floor((F.col("high") - 1) / cell)))))
-    place = F.col("id") * even_step(max(1, count)) % max(1, count)
+    place = spread(F.col("id"), max(1, int(count)))
     schedule = (spark.range(count).select(F.col("id").alias("slot"), place.alias("at"))
                 .withColumn("cell", F.floor(F.col("at") / cell)).join(shares, "cell")
                 .filter("at >= low and at < high").select("slot", "key", "blocks", F.lit(1).alias("one")))

@@ -46,14 +46,18 @@ class WordEncoder:
     """Token ids of whole texts from the ids of their words.
 
     The tokenizer drops white space and never joins across it, so a text's ids are those of its
-    white-space separated words in order.  Each distinct word is encoded once and remembered.
+    white-space separated words in order.  Each distinct word is encoded once and remembered.  Texts that
+    hold one of the tokenizer's special tokens are encoded whole, since those split words and
+    have a case.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
+        self.whole_texts, self.tokenizer = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Remembered words ignore case, so among them a special token is plain text.
         self.tokenizer.encode_special_tokens = True
         self._forget()
 
@@ -99,8 +103,13 @@ class WordEncoder:
             ends = np.concatenate([[0], np.cumsum(length)])
             ids = self.ids[np.repeat(self.start[place] - ends[:-1], length) + np.arange(ends[-1])]
             cuts = ends[found.first]
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                yield ids[a:b]
+            marked = any(token in raw for token in self.special)
+            for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
+                text = raw[part.offsets[i]:part.offsets[i + 1]] if marked else b""
+                if any(token in text for token in self.special):
+                    yield np.array(self.whole_texts.encode(text.decode(), add_special_tokens=False).ids, np.uint32)
+                else:
+                    yield ids[a:b]
 
 
 _encoders: dict[str, WordEncoder] = {}

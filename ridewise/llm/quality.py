@@ -87,9 +87,9 @@ def _statistics(texts: pa.Array) -> np.ndarray:
     return out
 
 
-def with_statistics(docs: DataFrame) -> DataFrame:
-    """Replace ``text`` by a column ``stats`` with one number for each of ``STATISTICS``."""
-    kept = [c for c in docs.columns if c not in ("text", "stats")]
+def with_statistics(docs: DataFrame, keep_text: bool = False) -> DataFrame:
+    """Add ``stats``, with one number for each of ``STATISTICS``; ``text`` goes unless it is kept."""
+    kept = [c for c in docs.columns if c != "stats" and (keep_text or c != "text")]
     schema = docs.select(*kept, F.array(F.lit(0.0)).alias("stats")).schema
 
     def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -178,6 +179,22 @@ def test_packing_places_every_id_once(spark):
     assert packing.pack(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_special_tokens_do_not_leak_into_remembered_words():
+    texts = ["a <|endoftext|> b", "a <|EndOfText|> b", "<|endoftext|>", "a b"]
+    encoder = packing.WordEncoder(packing.default_tokenizer())
+    found = [ids.tolist() for ids in encoder.encode(pa.array(texts))]
+    assert found == [encoder.whole_texts.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len(found[0]) == 3 < len(found[1])
+
+
+def test_places_of_very_many_slots(spark):
+    slots = 12_000_000_017
+    step = mixing.even_step(slots)
+    ids = [0, 1, 5_000_000_000, slots - 1]
+    found = spark.createDataFrame([(i,) for i in ids], "id long").select(mixing.spread(F.col("id"), slots).alias("at"))
+    assert [r["at"] for r in found.collect()] == [i * step % slots for i in ids]
+
+
 def test_fullest_window():
     assert packing.fullest({1500: 5, 300: 2, 248: 1}) == {1500: 1, 300: 1, 248: 1}
     rng = random.Random(7)
