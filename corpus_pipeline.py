@@ -41,8 +41,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     """Drop documents that the rules learned from ``labels`` call bad."""
     labels = read(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     model = quality.fit_quality_rules(docs, labels)
-    return (quality.with_statistics(aside(docs).withColumn("_text", F.col("text")))
-            .filter(quality.compile_rules(model) >= 0.5).withColumnRenamed("_text", "text").select(back(docs)))
+    return (quality.with_statistics(aside(docs), keep_text=True)
+            .filter(quality.compile_rules(model) >= 0.5).select(back(docs)))
 
 
 #: Percent of shared shingles from which documents are near copies.
