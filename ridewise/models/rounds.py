@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ridewise.session import run_dir
 
-#: Trees between two looks at the held-out rows; a tenth of the trees so far if that is more.
+#: Most trees between two looks at the held-out rows, unless a tenth of the trees so far is more.
 CHECK_EVERY = 10
 #: Trees after which the scores are stored with the rows, so that no pass applies more trees than this.
 STORE_EVERY = 50
@@ -109,7 +109,8 @@ class BoostingRun:
                 best, stop, fired = patience_stop(self.curve, patience, least_gain)
                 if fired or len(self.trees) >= limit:
                     return best, stop
-                self.extend(min(max(CHECK_EVERY, len(self.trees) // 10), limit - len(self.trees)))
+                step = max(min(CHECK_EVERY, patience + 1), len(self.trees) // 10)
+                self.extend(min(step, limit - len(self.trees)))
         finally:
             self._release()
 
