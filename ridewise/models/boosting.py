@@ -139,7 +139,7 @@ def predict(model: PipelineModel, df: DataFrame, rounds: int | None = None, out:
 # -- classification -----------------------------------------------------------------
 
 def fit_classifier(train: DataFrame, roles: Roles, label: str, params: BoostParams = BoostParams(),
-                   rounds: int | None = None, valid: DataFrame | None = None, patience: int = 20, least_gain: float = 0.001,
+                   rounds: int | None = None, valid: DataFrame | None = None, patience: int = 10, least_gain: float = 0.01,
                    parallelism: int = 8, pred_col: str = "predicted_label") -> PipelineModel:
     """Boosted classifier of a text (or integer) label, binary or multiclass.
 
