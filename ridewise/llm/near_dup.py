@@ -11,11 +11,13 @@ documents at random:
    Similar documents keep meeting, others part.  Nodes that have become small are compared
    exhaustively, larger ones branch again.  There are as many independent trees as bring the
    chance of missing a pair at the threshold below one in 100,000.
-3. Groups of near copies never split.  Their nodes are compared in blocks of bounded size,
-   then every member outside the node's largest group is compared with the whole node,
-   block by block, so that no task holds a whole node.
-4. Every link is confirmed on the full sets.  Pairs that are already connected are not
-   confirmed again, so a large group costs a number of comparisons in proportion to its size.
+3. Documents that candidate pairs or unsplit nodes connect form a pool.  The full sets are sent to
+   their pool once.  One task compares the members of a small pool exactly; members of a
+   large one meet in blocks of bounded size with those that share a part of their signature.
+4. What large pools leave open is searched by rare shingles.  With shingles in one order, rarest
+   first, two linked sets share one of their first few.  So only documents that share
+   such a shingle, and are not yet in one group, are compared.  Texts made from one template, but not
+   alike enough to be linked, share none.
 
 Results: a row without an id has no component and is not kept.  A missing or blank text has an empty set and is linked with nothing.  A text of one
 to four words is one shingle.  Repeated ids are rows of one document.  An empty table gives
@@ -35,7 +37,7 @@ from pyspark.sql import functions as F
 
 from ridewise.llm.components import connected_components
 from ridewise.llm.words import mix, slices, windows, words
-from ridewise.session import run_dir
+from ridewise.session import run_dir, stored
 
 SHINGLE_WORDS = 5
 POSITIONS = 64
@@ -44,8 +46,13 @@ DEPTH = 5
 MISSED = 1e-5
 #: A node of at most this many documents is compared exhaustively.
 SMALL_NODE = 32
-#: Members of a large node that one task compares with each other.
+#: Documents, and shingles, that one task compares with each other.
 BLOCK = 512
+BLOCK_SHINGLES = 4_000_000
+#: Parts of the signature by which members of large pools meet, and the bytes of one part.
+PARTS = 4
+PART_BYTES = 8
+LISTED_ROWS = 100_000
 
 _FACTORS = np.random.default_rng(85).integers(1, 2**63, POSITIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -99,21 +106,20 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [s.tobytes() for s in shingle_sets(batch.column("text"))]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["id", "shingles"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("pool"), batch.column("blocks"),
+                                          pa.array(found, pa.binary())], ["id", "pool", "blocks", "shingles"])
 
 
 def _agreeing(least: int):
     def agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Keep pairs whose signatures agree often enough, with the number of equal positions."""
+        """Keep pairs whose signatures agree often enough."""
         for batch in batches:
             if batch.num_rows:
                 a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u4").reshape(-1, POSITIONS)
                         for c in ("a_signature", "b_signature"))
-                equal = (a == b).sum(axis=1)
-                keep = equal >= least
+                keep = pa.array((a == b).sum(axis=1) >= least)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("a").filter(pa.array(keep)), batch.column("b").filter(pa.array(keep)),
-                     pa.array(equal[keep], pa.int32())], ["a", "b", "equal"])
+                    [batch.column("a").filter(keep), batch.column("b").filter(keep)], ["a", "b"])
     return agreeing
 
 
@@ -138,41 +144,74 @@ def _confirmed(percent: int):
 
 def _block_links(percent: int):
     def block_links(table: pa.Table) -> pa.Table:
-        """Links of one block that join its groups: each probe against the block's members.
+        """Links that join the groups of one block, from all its documents against each other.
 
-        An inverted list over the members gives the exact intersection sizes of a probe with all
-        of them at once.  Of the members linked with a probe, one per known group is reported.
+        An inverted list gives the exact intersection sizes of a document with all others at once.
+        Of the documents linked with it, one per known group is reported.
         """
-        probe = table.column("probe").to_numpy(zero_copy_only=False)
-        ids, groups = table.column("id").to_numpy(), table.column("component").to_numpy().copy()
+        ids = table.column("id").to_numpy()
         sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
-        members = np.flatnonzero(~probe) if (~probe).any() else np.zeros(0, np.int64)
-        if probe.any():
-            queries = np.flatnonzero(probe)
-        else:
-            queries = members
+        groups, sizes = np.arange(len(ids)), np.array([len(s) for s in sets])
+        hashes, owner = np.concatenate(sets), np.repeat(np.arange(len(ids)), sizes)
+        order = np.argsort(hashes, kind="stable")
+        hashes, owner = hashes[order], owner[order]
+        shared = np.zeros(len(hashes), bool)
+        shared[1:] = hashes[1:] == hashes[:-1]
+        shared[:-1] |= shared[1:]
+        hashes, owner = hashes[shared], owner[shared]
         out_a, out_b = [], []
-        if len(members) and len(queries):
-            sizes = np.array([len(sets[m]) for m in members])
-            owner = np.repeat(np.arange(len(members)), sizes)
-            hashes = np.concatenate([sets[m] for m in members])
-            order = np.argsort(hashes, kind="stable")
-            hashes, owner = hashes[order], owner[order]
-            for q in queries:
-                low, high = np.searchsorted(hashes, sets[q], "left"), np.searchsorted(hashes, sets[q], "right")
-                length = high - low
-                at = np.repeat(low - np.concatenate([[0], np.cumsum(length)[:-1]]), length) + np.arange(length.sum())
-                common = np.bincount(owner[at], minlength=len(members))
-                linked = members[similar(common, sizes, len(sets[q]), percent)]
-                linked = linked[groups[linked] != groups[q]]
-                for group, first in zip(*np.unique(groups[linked], return_index=True)):
-                    out_a.append(ids[q])
-                    out_b.append(ids[linked[first]])
-                    groups[groups == group] = groups[q]
+        for q in np.unique(owner):
+            low, high = np.searchsorted(hashes, sets[q], "left"), np.searchsorted(hashes, sets[q], "right")
+            length = high - low
+            at = np.repeat(low - np.concatenate([[0], np.cumsum(length)[:-1]]), length) + np.arange(length.sum())
+            common = np.bincount(owner[at], minlength=len(ids))
+            linked = np.flatnonzero(similar(common, sizes, len(sets[q]), percent))
+            linked = linked[groups[linked] != groups[q]]
+            for group, first in zip(*np.unique(groups[linked], return_index=True)):
+                out_a.append(ids[q])
+                out_b.append(ids[linked[first]])
+                groups[groups == group] = groups[q]
         return pa.table({"a": pa.array(out_a, pa.int64()), "b": pa.array(out_b, pa.int64())})
     return block_links
 
 
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for every shingle of a set."""
+    for batch in batches:
+        for id_, group, shingles in zip(*(batch.column(c).to_pylist() for c in ("id", "component", "shingles"))):
+            values = np.frombuffer(shingles, np.int64)
+            for at in range(0, len(values), LISTED_ROWS):
+                part = values[at:at + LISTED_ROWS]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(part), id_)), pa.array(np.full(len(part), group)), pa.array(part),
+                     pa.array(np.full(len(part), len(values)))], ["id", "component", "shingle", "size"])
+
+
+def sharing_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of ``sets(id, component, shingles)`` between components that may be ``percent`` similar.
+
+    No pair that is so similar is left out.  Shingles are ordered by their frequency, rarest first.  Two sets
+    x and y then need ``p / (1 + p) * (|x| + |y|)`` shingles in common, so their first common shingle
+    must come early enough in both to leave room for the others.  For each shingle, only
+    members outside its largest component are compared with the others.
+    """
+    rows = stored(sets.mapInArrow(_listed, "id long, component long, shingle long, size long"), "shingles")
+    often = rows.groupBy("shingle").agg(F.count("*").alias("often")).filter("often > 1")
+    rarest = Window.partitionBy("id").orderBy(F.coalesce("often", F.lit(1)), "shingle")
+    first = stored(
+        rows.join(often, "shingle", "left").withColumn("rank", F.row_number().over(rarest))
+        .filter(f"often > 1 and rank <= size - ({percent} * size + 99) div 100 + 1")
+        .select("shingle", "id", "component", "size", F.expr("size - rank + 1").alias("room")), "rare-shingles")
+    main = (first.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+            .groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("groups"))
+            .filter("groups > 1").select("shingle", "main"))
+    met = first.join(main, "shingle")
+    a, b = met.filter("component != main").alias("a"), met.alias("b")
+    return (a.join(b, F.expr(f"""a.shingle = b.shingle and a.component != b.component
+                and {100 + percent} * least(a.room, b.room) >= {percent} * (a.size + b.size)"""))
+            .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct())
+
+
 def _branch(rows: DataFrame, children) -> DataFrame:
     """Move ``(id, node, signature)`` rows to the children that their signature names."""
     place = F.pmod(F.xxhash64("node", "child"), F.lit(POSITIONS)).cast("int")
@@ -191,15 +230,16 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     spark = docs.sparkSession
     folder = run_dir(spark, "near-duplicates")
 
-    def stored(df: DataFrame, name: str) -> DataFrame:
+    def keep(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sketch = stored(docs.mapInArrow(
+    sketch = keep(docs.mapInArrow(
         _sketch, "doc_id long, n_shingles long, set_key binary, signature binary"), "sketch")
-    folded = stored(sketch.filter("set_key is not null and doc_id is not null").groupBy("set_key")
-                    .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "folded")
+    folded = keep(sketch.filter("set_key is not null and doc_id is not null").groupBy("set_key")
+                    .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"),
+                         F.first("signature").alias("signature")), "folded")
     signatures = folded.select("id", "signature")
 
     # Trees: level by level, only members of nodes that are still large branch again.
@@ -207,7 +247,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     rows = _branch(roots.withColumn("node", F.xxhash64("node")), F.array(F.lit(0), F.lit(1)))
     pairs, large = None, None
     for level in range(DEPTH):
-        rows = stored(rows, f"level-{level}")
+        rows = keep(rows, f"level-{level}")
         counts = rows.groupBy("node").count().filter("count > 1")
         small = (rows.join(counts.filter(F.col("count") <= SMALL_NODE), "node")
                  .groupBy("node").agg(F.sort_array(F.collect_list("id")).alias("ids"))
@@ -223,55 +263,51 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
             second = F.pmod(F.xxhash64("node", F.lit("second")), F.lit(1000)) < second_children(percent)
             rows = _branch(large.select("id", "node").join(signatures, "id"),
                            F.when(second, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
-    a = signatures.select(F.col("id").alias("a"), F.col("signature").alias("a_signature"))
-    b = signatures.select(F.col("id").alias("b"), F.col("signature").alias("b_signature"))
-    pairs = stored(pairs.distinct().join(a, "a").join(b, "b").mapInArrow(
-        _agreeing(agreeing_positions(percent)), "a long, b long, equal int"), "pairs")
-    large = stored(large.select("id", "node", "count"), "large")
-
-    involved = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(large.select("id")).distinct()
-    sets = stored(docs.join(involved.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
-                  .mapInArrow(_sets, "id long, shingles binary"), "sets").dropDuplicates(["id"])
-
-    def confirmed(some: DataFrame) -> DataFrame:
-        return (some.select("a", "b").join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
-                .mapInArrow(_confirmed(percent), "a long, b long"))
-
-    def apart(some: DataFrame, groups: DataFrame) -> DataFrame:
-        """Pairs whose ends are not yet in one group."""
-        return (some.join(groups.toDF("a", "a_group"), "a", "left").join(groups.toDF("b", "b_group"), "b", "left")
-                .filter(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")))
-
-    # Blocks of large nodes, and each document's most similar partner, settle most groups.
-    blocks = F.ceil(F.col("count") / BLOCK).cast("long")
-    members = (large.withColumn("block", F.pmod(F.xxhash64("id", "node"), blocks)))
-    schema = "a long, b long"
-    inside = (members.join(sets, "id").withColumns({"probe": F.lit(False), "component": F.col("id")})
-              .groupBy("node", "block").applyInArrow(_block_links(percent), schema))
-    best = Window.partitionBy("a").orderBy(F.desc("equal"), F.xxhash64("a", "b"))
-    closest = (pairs.union(pairs.select("b", "a", "equal")).withColumn("rank", F.row_number().over(best))
-               .filter("rank = 1").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = stored(inside.union(confirmed(closest)), "links-1")
-    groups = connected_components(links)
 
-    # The rest: pairs between groups, and members outside their node's largest group.
-    links = links.union(stored(confirmed(apart(pairs, groups)), "links-2"))
-    if not large.isEmpty():
-        placed = (members.join(groups, "id", "left")
-                  .withColumn("component", F.coalesce("component", "id")))
-        main = (placed.groupBy("node", "component").agg(F.count("*").alias("n"))
-                .groupBy("node").agg(F.max_by("component", F.struct("n", "component")).alias("main")))
-        placed = stored(placed.join(main, "node"), "placed")
-        outside = placed.filter("component != main")
-        probes = outside.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-        touched = probes.select("node", "block").distinct()
-        both = (probes.withColumn("probe", F.lit(True)).withColumn("part", F.pmod(F.xxhash64("id"), F.ceil(F.col("count") / BLOCK))))
-        parts = both.select("node", "block", "part").distinct()
-        against = placed.join(touched, ["node", "block"], "left_semi").join(parts, ["node", "block"])
-        columns = ["node", "block", "part", "id", "component", "probe"]
-        rest = (both.select(columns).union(against.withColumn("probe", F.lit(False)).select(columns)).join(sets, "id")
-                .groupBy("node", "block", "part").applyInArrow(_block_links(percent), schema))
-        links = links.union(stored(rest, "links-3"))
+    def agreeing(some: DataFrame) -> DataFrame:
+        a, b = signatures.toDF("a", "a_signature"), signatures.toDF("b", "b_signature")
+        return some.join(a, "a").join(b, "b").mapInArrow(_agreeing(agreeing_positions(percent)), "a long, b long")
+
+    pairs = keep(agreeing(pairs.distinct()), "pairs")
+    large = keep(large.select("id", "node"), "large")
+
+    # Pools: each document is in one, and so are both ends of every possible link.
+    stars = large.join(large.groupBy("node").agg(F.min("id").alias("b")), "node").select(F.col("id").alias("a"), "b")
+    pools = connected_components(pairs.union(stars)).withColumnRenamed("component", "pool")
+    sizes = (pools.join(folded.select("id", "n_shingles"), "id").groupBy("pool")
+             .agg(F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")))
+    pools = keep(pools.join(sizes, "pool"), "pools")
+    # Texts are many times larger than ids: both sides are shuffled at any size, and each text once.
+    sets = keep(docs.join(pools.withColumnRenamed("id", "doc_id").hint("merge"), "doc_id").dropDuplicates(["doc_id"])
+                .mapInArrow(_sets, "id long, pool long, blocks long, shingles binary"), "sets")
+
+    # Small pools share tasks.  Members of large ones meet in blocks, by parts of their signatures.
+    tasks = max(1, pools.filter("blocks = 1").count() // BLOCK)
+    shared = sets.filter("blocks = 1").select(
+        F.lit(-1).alias("part"), F.pmod(F.xxhash64("pool"), F.lit(tasks)).alias("block"), "id", "shingles")
+    parts = (pools.filter("blocks > 1").join(signatures, "id").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+             .select("id", "part", F.xxhash64("pool", F.expr(f"substring(signature, part * {PART_BYTES} + 1, {PART_BYTES})"))
+                     .alias("value")))
+    met = (parts.groupBy("part", "value").agg(F.count("*").alias("n")).filter("n > 1"))
+    parts = (parts.join(met, ["part", "value"])
+             .select("id", "part", F.xxhash64("value", F.pmod(F.xxhash64("id", "part"), F.ceil(F.col("n") / BLOCK))).alias("block")))
+    blocks = sets.filter("blocks > 1").join(parts, "id").select("part", "block", "id", "shingles")
+    links = keep(shared.union(blocks).groupBy("part", "block").applyInArrow(_block_links(percent), "a long, b long"), "links")
+
+    # What large pools leave open: pairs between groups, and nodes that hold several groups.
+    wide = sets.filter("blocks > 1").select("id", "shingles")
+    if not wide.isEmpty():
+        groups = connected_components(links)
+        placed = large.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        mixed = placed.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+        doubtful = placed.join(mixed, "node", "left_semi").select("id", "component").distinct()
+        apart = (pairs.join(groups.toDF("a", "a_group"), "a", "left").join(groups.toDF("b", "b_group"), "b", "left")
+                 .filter(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b"))
+        rare = agreeing(sharing_rare_shingles(wide.join(doubtful, "id"), percent))
+        open_pairs = keep(apart.union(rare).distinct(), "open-pairs")
+        links = links.union(keep(
+            open_pairs.join(wide.toDF("a", "a_set"), "a").join(wide.toDF("b", "b_set"), "b")
+            .mapInArrow(_confirmed(percent), "a long, b long"), "late-links"))
     groups = connected_components(links)
     owner = folded.join(groups, "id", "left").select("set_key", F.coalesce("component", "id").alias("component_id"))
     return (sketch.join(owner, "set_key", "left")

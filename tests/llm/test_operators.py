@@ -37,6 +37,17 @@ def shingles(text):
     return {tuple(found[i:i + 5]) for i in range(max(1, len(found) - 4))} if found else set()
 
 
+def linked_groups(sets, percent):
+    group = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            both = len(a & sets[j])
+            if both and 100 * both >= percent * (len(a) + len(sets[j]) - both) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    return group
+
+
 @pytest.mark.parametrize("percent", [85, 80])
 def test_near_duplicates_equal_brute_force(spark, percent):
     rng = random.Random(1)
@@ -49,13 +60,7 @@ def test_near_duplicates_equal_brute_force(spark, percent):
                 copy[rng.randrange(len(copy))] = "changed"
             texts.append(" ".join(copy))
     sets = [shingles(t) for t in texts]
-    group = list(range(len(texts)))
-    for i, a in enumerate(sets):
-        for j in range(i):
-            both = len(a & sets[j])
-            if both and 100 * both >= percent * len(a | sets[j]) and group[i] != group[j]:
-                low, high = sorted((group[i], group[j]))
-                group = [low if g == high else g for g in group]
+    group = linked_groups(sets, percent)
     docs = frame(spark, texts, component_id=7, kept="x")
     found = {r["doc_id"]: r for r in near_dup.near_duplicates(docs.union(docs.limit(5)), percent).collect()}
     assert [found[i]["component_id"] for i in range(len(texts))] == group
@@ -63,6 +68,32 @@ def test_near_duplicates_equal_brute_force(spark, percent):
     assert near_dup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_in_a_large_family_of_texts(spark):
+    """1,100 texts from one template: some linked, some in small groups, most not alike enough."""
+    rng = random.Random(3)
+    base, texts = sentence(rng, 120).split(), []
+    for i in range(900):
+        copy = list(base)
+        for place in rng.sample(range(len(copy)), rng.choice([1, 2, 3, 4])):
+            copy[place] = f"own{i}x{place}"
+        texts.append(" ".join(copy))
+    for text in rng.sample(texts, 200):
+        texts.append(text + " and more" * rng.randint(1, 9))
+    found = near_dup.near_duplicates(frame(spark, texts)).select("doc_id", "component_id").collect()
+    assert [c for _, c in sorted(found)] == linked_groups([shingles(t) for t in texts], 85)
+
+
+def test_pairs_by_rare_shingles_grow_with_the_rows(spark):
+    """Texts that share a template but are not alike enough meet nowhere; linked ones do."""
+    def family(n):
+        common = np.arange(1, 78, dtype=np.uint64)
+        own = [np.arange(1000 + 23 * i, 1023 + 23 * i, dtype=np.uint64) for i in range(n)]
+        rows = [(i, i, np.concatenate([common, o]).tobytes()) for i, o in enumerate(own)]
+        near = np.concatenate([common, own[0][:20]]).tobytes()
+        return spark.createDataFrame(rows + [(n, n, near)], "id long, component long, shingles binary")
+    assert [tuple(r) for r in near_dup.sharing_rare_shingles(family(600), 85).collect()] == [(0, 600)]
+
+
 def test_language_of_unseen_texts(spark):
     rng = random.Random(2)
     stems = {"north": "ka lo mi ne pu ra".split(), "south": "eth orn ing ast ell und".split()}
