@@ -41,7 +41,7 @@ from ridewise.session import run_dir, stored
 
 SHINGLE_WORDS = 5
 POSITIONS = 64
-DEPTH = 5
+DEPTH = 3
 #: Chance that all trees together miss a pair at the threshold.
 MISSED = 1e-5
 #: A node of at most this many documents is compared exhaustively.
