@@ -31,7 +31,10 @@ VERSION = b"WARC/1.1"
 SCHEMA = ("record_id string, record_type string, refers_to string, target_uri string, date string, "
           "content_type string, block_digest string, source_digest string, block binary, record binary")
 
-_UNSEEN = re.compile(r"(?is)<!--.*?-->|<(script|style|template|noscript|head)\b.*?</\1\s*>|<!doctype[^>]*>")
+_UNSEEN = ("script", "style", "template", "noscript", "head")
+_OPENS = re.compile(rf"(?ai)<(!--|!doctype|(?:{'|'.join(_UNSEEN)})\b)")
+_CLOSES = {"!--": re.compile("-->"), "!doctype": re.compile(">")} | {
+    name: re.compile(rf"(?ai)</{name}\s*>") for name in _UNSEEN}
 _BREAKS = re.compile(r"(?i)</?(?:p|div|br|hr|li|ul|ol|h[1-6]|tr|table|section|article|header|footer|nav|main|aside|"
                      r"blockquote|pre|form|dl|dt|dd|figure|figcaption)\b[^>]*>")
 _TAGS = re.compile(r"<[a-zA-Z/!?][^>]*>")
@@ -39,9 +42,28 @@ _CHUNK = re.compile(rb"[ \t]*([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _CHARSET = re.compile(r"charset=[\"']?([\w.:-]+)", re.I)
 
 
+def without_unseen(page: str) -> str:
+    """The page without comments, scripts and other elements that are not shown; unclosed ones stay.
+
+    The end of a kind that is missing once is not looked for again, so the time follows the page's length.
+    """
+    parts, kept, at, unclosed = [], 0, 0, set()
+    while found := _OPENS.search(page, at):
+        kind, at = found[1].lower(), found.end()
+        end = None if kind in unclosed else _CLOSES[kind].search(page, at)
+        if end:
+            parts.append(page[kept:found.start()])
+            kept = at = end.end()
+        else:
+            unclosed.add(kind)
+    return " ".join([*parts, page[kept:]])
+
+
 def page_text(page: str) -> str:
     """The visible text of an HTML page, one line for each block."""
-    page = _TAGS.sub("", _BREAKS.sub("\n", _UNSEEN.sub(" ", page).replace("\n", " ")))
+    page = without_unseen(page).replace("\n", " ")
+    last = page.rfind(">") + 1  # no tag ends after it
+    page = _TAGS.sub("", _BREAKS.sub("\n", page[:last])) + page[last:]
     lines = (" ".join(line.split()) for line in html.unescape(page).split("\n"))
     return "\n".join(line for line in lines if line)
 

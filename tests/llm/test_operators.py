@@ -297,6 +297,15 @@ def test_archive_records_link_to_their_source(spark):
     assert block == bytes(found[0]["block"]) + b"\r\n\r\n" and f"Content-Length: {len(found[0]['block'])}".encode() in head
 
 
+def test_page_text_of_unclosed_elements():
+    """A page of any length is searched once, also if nothing that it opens is closed."""
+    page = "<!-- a --><p>one<script>x</script >two</P><STYLE>y</style><header>three</header>"
+    assert archive.page_text(page) == "one two\nthree"
+    for part in ("<script ", "<!-- ", "<head>", "<a "):
+        text = archive.page_text(page + part * 200_000)
+        assert text.startswith("one two\nthree") and len(text) <= 15 + len(part) * 200_000
+
+
 def test_archive_undoes_codings():
     page = "<p>Grüße</p>".encode() * 9000
     packed, bare = gzip.compress(page), zlib.compressobj(wbits=-15)
