@@ -19,6 +19,7 @@ from ridewise.models import boosting as B
 from ridewise.models import explain as E
 from ridewise.models import rounds as R
 from ridewise.models.prepare import Roles, fit_feature_pipeline
+from ridewise.operators.encoding import holdout_split
 
 
 def _planted(spark, n=400, seed=0):
@@ -160,3 +161,16 @@ def test_continued_run_equals_one_long_run(spark, monkeypatch, kind):
         for model in (run.model(rounds), R.cut(long, rounds)):
             assert [r["prediction"] for r in model.transform(valid).collect()] == pytest.approx(
                 [r["prediction"] for r in want.collect()])
+
+
+@pytest.mark.parametrize("rows", [1, 2, 60])
+def test_classifier_finds_its_rounds_on_the_train_part_of_a_holdout(spark, rows):
+    df, roles = _planted(spark, rows)
+    df = df.withColumn("label", F.when(F.col("y") > 0, "high").otherwise("low"))
+    part = holdout_split(df, "id", 0.2, 42).filter("split = 'train'").drop("split") if rows > 2 else df
+    trained, watched = B.watched_part(part, "id", 42)
+    assert part.filter(trained).count() > 0 and part.filter(watched).count() > 0
+    if rows > 2:
+        model = B.fit_classifier(part, Roles("id", "label", ("cat",), ("x1", "x2"), ("y",)), "label",
+                                 B.BoostParams(rounds=3, depth=2, seed=42), patience=1)
+        assert {r[0] for r in model.transform(df).select("predicted_label").collect()} <= {"high", "low"}
