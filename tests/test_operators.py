@@ -8,6 +8,7 @@ import math
 from pyspark.sql import functions as F
 
 from ridewise.functions import scalar as S
+from ridewise.models.prepare import spread
 from ridewise.operators import aggregates as A
 from ridewise.operators import profile as P
 from ridewise.operators import reshape as R
@@ -128,3 +129,9 @@ def test_change_point_operators_on_hand_made_cars(spark):
     g2 = {r["car"]: r["gold_feature_2"] for r in W.jump_ride_ordinal(df, "car", "day", "ride", "dev").collect()}
     assert g1 == {"A": 0.0, "B": 0.0, "C": 0.0, "D": 6.0}
     assert g2 == {"A": 4, "B": 0, "C": 0, "D": 1}
+
+
+def test_modelling_rows_are_dealt_over_tasks(spark):
+    rows = spark.range(1000, numPartitions=1)
+    assert spread(rows, "id", 1000, 300).rdd.getNumPartitions() == 4
+    assert spread(rows, "id", 1000).rdd.getNumPartitions() == 1
