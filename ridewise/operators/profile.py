@@ -85,8 +85,16 @@ def missing_profile(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 
 
 def duplicate_count(df: DataFrame, table_name: str) -> DataFrame:
-    """All rows and rows repeating an earlier row (null equals null), in one shuffle."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    """All rows and rows repeating an earlier row (null equals null), in one shuffle.
+
+    Rows are told apart by the SHA-256 digest of all their values, so that wide rows need no more memory than narrow ones.
+    """
+    def exact(name: str, kind: str):
+        # Negative zero equals zero.
+        return (F.col(f"`{name}`") + F.lit(0).cast(kind) if kind in ("double", "float") else F.col(f"`{name}`")).cast("string")
+
+    values = F.to_json(F.array(*[exact(name, kind) for name, kind in df.dtypes]))
+    per_row = df.groupBy(F.unhex(F.sha2(values, 256)).alias("__row")).agg(F.count(F.lit(1)).alias("__n"))
     return per_row.agg(F.lit(table_name).alias("table_name"),
                        F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("rows"),
                        F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).cast("long").alias("repeated_rows"))

@@ -131,6 +131,20 @@ def test_change_point_operators_on_hand_made_cars(spark):
     assert g2 == {"A": 4, "B": 0, "C": 0, "D": 1}
 
 
+def test_repeated_rows_compare_every_value_exactly(spark):
+    rows = spark.sql("""SELECT * FROM VALUES
+        (0.0D, 'a', null, timestamp_ntz '2025-01-01 00:00:00.000001'), (-0.0D, 'a', null, timestamp_ntz '2025-01-01 00:00:00.000001'),
+        (0.0D, 'a', null, timestamp_ntz '2025-01-01 00:00:00.000002'), (0.0D, null, 'a', timestamp_ntz '2025-01-01 00:00:00.000001'),
+        (1.0D, 'a","b', 'c', null), (1.0D, 'a', 'b","c', null), (double('NaN'), 'null', '', null), (double('NaN'), null, '', null),
+        (double('NaN'), null, '', null), (0.1D, '', '', null), (0.1D + 1e-17D, '', '', null), (0.1D + 2e-17D, '', '', null)
+        AS t(x, y, z, at)""")
+    found = P.duplicate_count(rows, "t").first()
+    assert (found["rows"], found["repeated_rows"]) == (12, 12 - rows.distinct().count())
+    # Rows of any width are grouped by a key of one size.
+    keys = P.duplicate_count(rows, "t")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [x" not in keys
+
+
 def test_modelling_rows_are_dealt_over_tasks(spark):
     rows = spark.range(1000, numPartitions=1)
     assert spread(rows, "id", 1000, 300).rdd.getNumPartitions() == 4
