@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridewise.functions.scalar import parse_timestamp
 from ridewise.plans.trips import load_rides
+from ridewise.session import stored
 from ridewise.sources.tables import read_table
 from ridewise.streaming.trips import STREAM_JUMP_ALERTS_SQL, jump_alerts_frame
 
 #: How long before a visit a ride still tells something about it.
 KNOWN_DAYS = 30
+#: Cars with at most this many visits meet their rides one by one, which is cheaper than running sums.
+FEW_VISITS = 200
 
 
 def repair_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,40 +53,87 @@ GROUP BY a.car_id, a.ride_date, a.rise
 """
 
 
-def repair_training_set(spark: SparkSession, data_dir: str, days: int = KNOWN_DAYS) -> DataFrame:
+def _minute(at: str) -> Column:
+    """Whole minutes from 1970 to a moment."""
+    days = F.datediff(at, F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 1440 + F.hour(at) * 60 + F.minute(at)
+
+
+def sums_at_visits(spans: DataFrame, visits: DataFrame, sums: list[str], longest: int) -> DataFrame:
+    """Add up ``sums`` over the ``spans(car_id, begin, end)`` that hold each of the ``visits(car_id, fix_ts, minute)``.
+
+    A span holds the minutes after ``begin`` up to ``end``, at most ``longest``.  It is cut once, at the minute in it that
+    the highest power of two divides.  Its first piece reaches to the end of a block of that length and its second one
+    begins a block, so the pieces around a visit are a running sum within the visit's block of each length.  No span
+    meets a visit one by one, and nothing is subtracted.
+    """
+    top = longest.bit_length()
+    length = F.least(F.length(F.bin(F.col("begin").bitwiseXOR(F.col("end")))) - 1, F.lit(top))
+    pieces = F.array(F.struct(F.lit(False).alias("opens"), F.call_function("shiftright", "begin", "length").alias("block"),
+                              (F.col("begin") + 1).alias("place")),
+                     F.struct(F.lit(True).alias("opens"), F.call_function("shiftright", "end", "length").alias("block"),
+                              (-F.col("end")).alias("place")))
+    block = ["car_id", "length", "opens", "block"]
+    pieces = (spans.filter("begin < end").withColumn("length", length).withColumn("piece", F.explode(pieces))
+              .select("car_id", "length", "piece.*", *sums)
+              .groupBy(*block, "place").agg(*[F.sum(c).alias(c) for c in sums]))
+
+    def asked(bits: int, opens: Column) -> Column:
+        return F.struct(F.lit(bits).alias("length"), opens.alias("opens"), F.shiftright("minute", bits).alias("block"),
+                        F.when(opens, -F.col("minute")).otherwise(F.col("minute")).alias("place"))
+
+    # Only blocks of the greatest length hold pieces of both kinds.
+    asks = [asked(bits, F.shiftright("minute", bits) % 2 != 0) for bits in range(top)]
+    asks += [asked(top, F.lit(False)), asked(top, F.lit(True))]
+    visits = visits.select("car_id", "fix_ts", F.explode(F.array(*asks)).alias("ask")).select("car_id", "fix_ts", "ask.*")
+    so_far = Window.partitionBy(*block).orderBy("place").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (pieces.unionByName(visits, allowMissingColumns=True).withColumns({c: F.sum(c).over(so_far) for c in sums})
+            .filter(F.col("fix_ts").isNotNull() & F.coalesce(*sums).isNotNull())
+            .groupBy("car_id", "fix_ts").agg(*[F.sum(c).alias(c) for c in sums]))
+
+
+def pair_sums(spans: DataFrame, visits: DataFrame, sums: list[str], longest: int) -> DataFrame:
+    """The result of :func:`sums_at_visits` from pairs of spans and visits."""
+    # A visit looks back into its own period and the one before.
+    period = F.floor(F.col("minute") / longest)
+    visits = visits.select("car_id", "fix_ts", "minute", F.explode(F.array(period, period - 1)).alias("period"))
+    return (spans.withColumn("period", F.floor(F.col("begin") / longest)).join(visits, ["car_id", "period"])
+            .filter("begin < minute and minute <= end").groupBy("car_id", "fix_ts").agg(*[F.sum(c).alias(c) for c in sums]))
+
+
+def repair_training_set(spark: SparkSession, data_dir: str, days: int = KNOWN_DAYS,
+                        few_visits: int = FEW_VISITS) -> DataFrame:
     """One row per repair visit with its outcome and only what was known before it.
 
     A delivered version of a ride is what one knows of it from its arrival until the next version
-    arrives, and it counts for ``days`` days.  So it belongs to the visits in one span of time.
-    Versions and visits meet on the car and a period of ``days`` days, and are summed before the shuffle.
+    arrives, and it counts for ``days`` days.  So it belongs to the visits in one span of time.  Of repeated
+    rows only the last has a span that is not empty.  A car with more than ``few_visits`` visits forms no pairs of them
+    and its rides (:func:`sums_at_visits`).
     """
-    order = Window.partitionBy("car_id").orderBy("fix_ts")
-    visits = (repair_visits(spark, data_dir).groupBy("car_id", "fix_ts")
-              .agg(F.sort_array(F.collect_set("work_type")).alias("work_types"),
-                   F.max("destroy_degree").alias("destroy_degree"))
-              .withColumns({"earlier_visits": F.row_number().over(order).cast("long") - 1,
-                            "days_since_visit": F.datediff("fix_ts", F.lag("fix_ts").over(order))}))
-    span = F.make_dt_interval(F.lit(days))
+    order, car = Window.partitionBy("car_id").orderBy("fix_ts"), Window.partitionBy("car_id")
+    visits = stored(repair_visits(spark, data_dir).groupBy("car_id", "fix_ts")
+                    .agg(F.sort_array(F.collect_set("work_type")).alias("work_types"),
+                         F.max("destroy_degree").alias("destroy_degree"))
+                    .withColumns({"earlier_visits": F.row_number().over(order).cast("long") - 1,
+                                  "days_since_visit": F.datediff("fix_ts", F.lag("fix_ts").over(order)),
+                                  "minute": _minute("fix_ts"), "many": F.count("*").over(car) > few_visits}), "repair-visits")
     versions = Window.partitionBy("ride_id").orderBy("loaded_at")
     rides = (read_table(spark, data_dir, "trips")
              .select("ride_id", "car_id", "loaded_at", "distance", "rating", "deviation_normal")
-             .dropDuplicates(["ride_id", "loaded_at"])
              .withColumn("replaced_at", F.lead("loaded_at").over(versions))
-             .withColumn("until", F.least(F.col("loaded_at") + span, "replaced_at")))
-
-    def period(at: str):
-        return F.floor(F.datediff(at, F.lit("1970-01-01").cast("date")) / days)
-
-    # A visit looks back into its own period and the one before.
-    asked = (visits.select("car_id", "fix_ts", F.explode(F.array(period("fix_ts"), period("fix_ts") - 1)).alias("period")))
-    known = (rides.withColumn("period", period("loaded_at")).join(asked, ["car_id", "period"])
-             .filter("loaded_at < fix_ts and fix_ts <= until").groupBy("car_id", "fix_ts")
-             .agg(F.count("*").alias("rides"), F.sum("distance").alias("distance_sum"), F.avg("rating").alias("rating_mean"),
-                  F.avg("deviation_normal").alias("deviation_normal_mean")))
+             .withColumn("until", F.least(F.col("loaded_at") + F.make_dt_interval(F.lit(days)), "replaced_at"))
+             .join(visits.select("car_id", "many").distinct(), "car_id")
+             .select("car_id", "many", _minute("loaded_at").alias("begin"), _minute("until").alias("end"),
+                     F.lit(1).alias("rides"), "distance", "rating", F.col("rating").isNotNull().cast("int").alias("ratings"),
+                     "deviation_normal", F.col("deviation_normal").isNotNull().cast("int").alias("deviations")))
+    rides = stored(rides, "ride-spans")
+    sums = ["rides", "distance", "rating", "ratings", "deviation_normal", "deviations"]
+    known = (pair_sums(rides.filter("not many"), visits.filter("not many"), sums, days * 1440)
+             .unionByName(sums_at_visits(rides.filter("many"), visits.filter("many"), sums, days * 1440)))
     return visits.join(known, ["car_id", "fix_ts"], "left").select(
         "car_id", "fix_ts", "work_types", "destroy_degree", F.coalesce("rides", F.lit(0)).alias("rides"),
-        F.coalesce("distance_sum", F.lit(0.0)).alias("distance_sum"), "rating_mean", "deviation_normal_mean",
-        "earlier_visits", "days_since_visit")
+        F.coalesce("distance", F.lit(0.0)).alias("distance_sum"), F.try_divide("rating", "ratings").alias("rating_mean"),
+        F.try_divide("deviation_normal", "deviations").alias("deviation_normal_mean"), "earlier_visits", "days_since_visit")
 
 
 REPAIR_TRAINING_SET_SQL = r"""
