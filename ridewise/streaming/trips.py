@@ -28,6 +28,8 @@ from ridewise.session import run_dir, work_dir
 from ridewise.sources.tables import TRIPS, read_table, table_path
 
 DEFAULT_BUCKETS = 64
+#: Parts of a ride bucket, each sorted by one task.
+BUCKET_PARTS = 8
 LATE_LIMIT_HOURS = 48
 
 
@@ -45,17 +47,15 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def overwrite_buckets(df: DataFrame, path: str, partition_col: str = "car_bucket") -> None:
-    """Replace the partitions present in ``df`` and leave all others untouched.
-
-    ``df`` usually reads the same table it replaces, so it is first written to
-    the shared checkpoint folder (cutting the lineage to the old files).
-    """
+def cut_off(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder, so that it no longer reads the table it will replace."""
     work_dir(df.sparkSession)
-    stable = df.checkpoint(eager=True)
-    # Rebalancing by the folder column gives each folder few files, however large it is.
-    (stable.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    return df.checkpoint(eager=True)
+
+
+def overwrite_buckets(df: DataFrame, path: str, partition_col: str = "car_bucket") -> None:
+    """Replace the partitions present in ``df`` and leave all others untouched."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
 
 
 def overwrite_car_buckets(df: DataFrame, touched: list[int], path: str) -> None:
@@ -64,11 +64,12 @@ def overwrite_car_buckets(df: DataFrame, touched: list[int], path: str) -> None:
     A bucket that lost its last row gets a row without a car, because only partitions that
     are written replace the old ones.  Readers skip such rows.
     """
-    df = df.checkpoint(eager=True)
+    df = cut_off(df)
     empty = [(b,) for b in sorted(set(touched) - set(_distinct_ints(df, "car_bucket")))]
     if empty:
         df = df.unionByName(df.sparkSession.createDataFrame(empty, "car_bucket int"), allowMissingColumns=True)
-    overwrite_buckets(df, path)
+    # Rebalancing by the folder column gives each folder few files, however large it is.
+    overwrite_buckets(df.hint("rebalance", "car_bucket"), path)
 
 
 def _distinct_ints(df: DataFrame, col: str) -> list[int]:
@@ -76,6 +77,16 @@ def _distinct_ints(df: DataFrame, col: str) -> list[int]:
     return sorted(r[0] for r in df.select(col).distinct().collect())
 
 
+def latest_by_bucket(records: DataFrame) -> DataFrame:
+    """Each ride in its latest version, dealt over tasks as its folder ``ride_bucket`` is written.
+
+    The rows are shuffled once: a part of a bucket holds all versions of its rides and goes to few files.
+    """
+    part = ["ride_bucket", "ride_part"]
+    records = records.withColumn("ride_part", F.pmod(F.xxhash64("ride_id", F.lit("part")), F.lit(BUCKET_PARTS)))
+    return latest_per_key(records.repartition(*part), [*part, "ride_id"], "loaded_at").drop("ride_part")
+
+
 def merge_latest(spark: SparkSession, records: DataFrame, target: str,
                  buckets: int = DEFAULT_BUCKETS) -> list[int]:
     """Upsert trip records into the latest-trip store at ``target``.
@@ -83,30 +94,23 @@ def merge_latest(spark: SparkSession, records: DataFrame, target: str,
     Each ride keeps its version with the greatest ``loaded_at``; exact repeats
     and replays change nothing.  The store is bucketed by ride, so a correction meets
     the version it replaces even when it names another car.  Returns the buckets of all
-    cars that gained, changed or lost a ride.
+    cars that gained, changed or lost a ride.  ``records`` are read several times, mostly a column or two.
     """
     recs = records.select(*TRIP_COLUMNS)
     if dict(recs.dtypes)["ride_date"] != "date":
         recs = typed_trips(recs)
     recs = recs.withColumns({"car_bucket": car_bucket(buckets), "ride_bucket": car_bucket(buckets, "ride_id")})
-    recs = recs.persist()
-    try:
-        if recs.isEmpty():
-            return []
-        current = read_if_exists(spark, target)
-        if current is None:
-            latest_per_key(recs, "ride_id", "loaded_at").hint("rebalance", "ride_bucket").write.mode("overwrite") \
-                .partitionBy("ride_bucket").parquet(target)
-            return _distinct_ints(recs, "car_bucket")
-        replaced = current.select("ride_id", "car_bucket").join(
-            recs.select("ride_id").distinct(), "ride_id", "left_semi")
-        touched = sorted(set(_distinct_ints(recs, "car_bucket")) | set(_distinct_ints(replaced, "car_bucket")))
-        base = current.filter(F.col("ride_bucket").isin(_distinct_ints(recs, "ride_bucket")))
-        merged = latest_per_key(base.unionByName(recs), "ride_id", "loaded_at")
-        overwrite_buckets(merged, target, "ride_bucket")
-        return touched
-    finally:
-        recs.unpersist()
+    if recs.isEmpty():
+        return []
+    current = read_if_exists(spark, target)
+    if current is None:
+        latest_by_bucket(recs).write.mode("overwrite").partitionBy("ride_bucket").parquet(target)
+        return _distinct_ints(recs, "car_bucket")
+    replaced = current.select("ride_id", "car_bucket").join(recs.select("ride_id").distinct(), "ride_id", "left_semi")
+    touched = sorted(set(_distinct_ints(recs, "car_bucket")) | set(_distinct_ints(replaced, "car_bucket")))
+    base = current.filter(F.col("ride_bucket").isin(_distinct_ints(recs, "ride_bucket")))
+    overwrite_buckets(cut_off(latest_by_bucket(base.unionByName(recs))), target, "ride_bucket")
+    return touched
 
 
 def trip_stream(spark: SparkSession, data_dir: str, name: str = "trips",
@@ -164,8 +168,9 @@ def used_rows(hours: int = LATE_LIMIT_HOURS) -> Column:
 
 
 def day_stats_frame(latest: DataFrame) -> DataFrame:
+    """Statistics for each car and day of rides that are there once."""
     return (latest.groupBy("car_bucket", "car_id", "ride_date")
-            .agg(F.count_distinct("ride_id").alias("rides"),
+            .agg(F.count("ride_id").alias("rides"),
                  F.avg("deviation_normal").alias("deviation_normal_mean"),
                  F.avg("rating").alias("rating_mean"),
                  F.sum("distance").alias("distance_sum")))
@@ -177,19 +182,15 @@ def run_car_day_stats(spark: SparkSession, stream: DataFrame, root: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         typed = typed_trips(batch.select(*TRIP_COLUMNS)).withColumn("__used", used_rows(hours))
-        typed = typed.persist()
-        try:
-            (typed.filter(~F.col("__used")).agg(F.count(F.lit(1)).alias("late_rows"))
-             .withColumn("batch_id", F.lit(batch_id))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(late))
-            used = typed.filter(F.col("__used")).drop("__used")
-            touched = merge_latest(spark, used, latest, buckets)
-            if touched:
-                rows = spark.read.parquet(latest).filter(F.col("car_bucket").isin(touched))
-                overwrite_car_buckets(day_stats_frame(rows), touched, stats)
-        finally:
-            typed.unpersist()
+        (typed.filter(~F.col("__used")).agg(F.count(F.lit(1)).alias("late_rows"))
+         .withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(late))
+        used = typed.filter(F.col("__used")).drop("__used")
+        touched = merge_latest(spark, used, latest, buckets)
+        if touched:
+            rows = spark.read.parquet(latest).filter(F.col("car_bucket").isin(touched))
+            overwrite_car_buckets(day_stats_frame(rows), touched, stats)
 
     _run(stream, handle, f"{root}/_checkpoint")
     return stats
@@ -269,24 +270,20 @@ def run_incremental_features(spark: SparkSession, stream: DataFrame, drivers: Da
         return spark.read.parquet(path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            cars = affected_cars(batch, batch_id)
-            merge_latest(spark, batch, latest, buckets)
-            touched = _distinct_ints(cars.select(car_bucket(buckets).alias("car_bucket")), "car_bucket")
-            rows = (spark.read.parquet(latest).filter(F.col("car_bucket").isin(touched))
-                    .drop("car_bucket", "ride_bucket").withColumn("ride_date", F.date_format("ride_date", "yyyy-MM-dd")))
-            fresh = car_features_frame(rows.join(cars, "car_id", "left_semi"), drivers)
-            fresh = fresh.withColumn("car_bucket", car_bucket(buckets))
-            current = read_if_exists(spark, features)
-            if current is not None:
-                kept = current.filter(F.col("car_bucket").isin(touched)).join(cars, "car_id", "left_anti")
-                fresh = fresh.unionByName(kept)
-            overwrite_car_buckets(fresh, touched, features)
-        finally:
-            batch.unpersist()
+        if batch.isEmpty():
+            return
+        cars = affected_cars(batch, batch_id)
+        merge_latest(spark, batch, latest, buckets)
+        touched = _distinct_ints(cars.select(car_bucket(buckets).alias("car_bucket")), "car_bucket")
+        rows = (spark.read.parquet(latest).filter(F.col("car_bucket").isin(touched))
+                .drop("car_bucket", "ride_bucket").withColumn("ride_date", F.date_format("ride_date", "yyyy-MM-dd")))
+        fresh = car_features_frame(rows.join(cars, "car_id", "left_semi"), drivers)
+        fresh = fresh.withColumn("car_bucket", car_bucket(buckets))
+        current = read_if_exists(spark, features)
+        if current is not None:
+            kept = current.filter(F.col("car_bucket").isin(touched)).join(cars, "car_id", "left_anti")
+            fresh = fresh.unionByName(kept)
+        overwrite_car_buckets(fresh, touched, features)
 
     _run(stream, handle, f"{root}/_checkpoint")
     return features

@@ -86,3 +86,10 @@ def test_ride_moved_to_another_car(spark, odd_dir, scratch):
         kept = spark.read.parquet(features).filter("car_id is not null")
         assert [r["car_id"] for r in kept.select("car_id").collect()] == cars
         assert [r["car_id"] for r in spark.read.parquet(f"{root}/latest").select("car_id").collect()] == cars
+
+
+def test_latest_rides_are_shuffled_once_for_their_folders(spark, sf0001):
+    rows = read_table(spark, sf0001, "trips").withColumn("ride_bucket", st.car_bucket(4, "ride_id"))
+    latest = st.latest_by_bucket(rows)
+    assert latest._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert latest.count() == rows.select("ride_id").distinct().count()
