@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridewise.operators.relational import latest_per_key
-from ridewise.plans.trips import TRIP_COLUMNS, typed_trips
+from ridewise.plans.trips import TRIP_COLUMNS, typed_trips, with_distance_delta
 from ridewise.session import run_dir, work_dir
 from ridewise.sources.tables import TRIPS, read_table, table_path
 
@@ -252,7 +252,7 @@ def stream_jump_alerts(spark: SparkSession, data_dir: str, root: str | None = No
 
 def run_incremental_features(spark: SparkSession, stream: DataFrame, drivers: DataFrame, root: str,
                              buckets: int = DEFAULT_BUCKETS) -> str:
-    from ridewise.plans.car_features import car_features_frame
+    from ridewise.plans.car_features import features_of_rides
 
     latest, features = f"{root}/latest", f"{root}/features"
 
@@ -275,9 +275,8 @@ def run_incremental_features(spark: SparkSession, stream: DataFrame, drivers: Da
         cars = affected_cars(batch, batch_id)
         merge_latest(spark, batch, latest, buckets)
         touched = _distinct_ints(cars.select(car_bucket(buckets).alias("car_bucket")), "car_bucket")
-        rows = (spark.read.parquet(latest).filter(F.col("car_bucket").isin(touched))
-                .drop("car_bucket", "ride_bucket").withColumn("ride_date", F.date_format("ride_date", "yyyy-MM-dd")))
-        fresh = car_features_frame(rows.join(cars, "car_id", "left_semi"), drivers)
+        rows = spark.read.parquet(latest).filter(F.col("car_bucket").isin(touched))
+        fresh = features_of_rides(with_distance_delta(rows.join(cars, "car_id", "left_semi")), drivers)
         fresh = fresh.withColumn("car_bucket", car_bucket(buckets))
         current = read_if_exists(spark, features)
         if current is not None:
