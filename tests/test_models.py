@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ridewise.models import boosting as B
 from ridewise.models import explain as E
 from ridewise.models import rounds as R
-from ridewise.models.prepare import Roles, fit_feature_pipeline
+from ridewise.models.prepare import Roles, fit_feature_pipeline, side_by_side
 from ridewise.operators.encoding import holdout_split
 
 
@@ -174,3 +174,9 @@ def test_classifier_finds_its_rounds_on_the_train_part_of_a_holdout(spark, rows)
         model = B.fit_classifier(part, Roles("id", "label", ("cat",), ("x1", "x2"), ("y",)), "label",
                                  B.BoostParams(rounds=3, depth=2, seed=42), patience=1)
         assert {r[0] for r in model.transform(df).select("predicted_label").collect()} <= {"high", "low"}
+
+
+def test_models_trained_side_by_side_share_the_tasks(spark):
+    rows = spark.range(100).repartition(12)
+    assert [side_by_side(rows, runs).rdd.getNumPartitions() for runs in (1, 5, 30)] == [12, 3, 1]
+    assert side_by_side(rows, 5).count() == 100
