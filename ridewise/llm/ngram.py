@@ -74,9 +74,17 @@ def tokens(texts: pa.ChunkedArray, pair_mask: int) -> Tokens:
     hashes = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
     doc = np.concatenate(docs) if docs else np.zeros(0, np.int64)
     distinct, word = np.unique(hashes, return_inverse=True)
-    before = np.empty_like(hashes)
-    before[:1], before[1:] = _END, hashes[:-1]
-    pairs, pair = np.unique(mix(before * _PAIR + hashes) & np.uint64(pair_mask), return_inverse=True)
+    # Places take four bytes, and the pairs replace the words they are made of: a block's lists decide a task's memory.
+    word, doc = word.astype(np.int32), doc.astype(np.int32)
+    joined = np.empty_like(hashes)
+    joined[:1], joined[1:] = _END, hashes[:-1]
+    joined *= _PAIR
+    joined += hashes
+    del hashes
+    joined = mix(joined)
+    joined &= np.uint64(pair_mask)
+    pairs, pair = np.unique(joined, return_inverse=True)
+    pair = pair.astype(np.int32)
     end = np.searchsorted(distinct, _END)
     context = np.empty_like(word)
     context[:1], context[1:] = end, word[:-1]
@@ -168,7 +176,7 @@ def _held_out_ratios(pair_mask: int, known: int, total: int):
 
         def others(counts: np.ndarray, place: np.ndarray) -> np.ndarray:
             """Counts of ``place`` without what the token's own document adds to them."""
-            _, inverse, own = np.unique(found.doc * (len(counts) + 1) + place, return_inverse=True, return_counts=True)
+            _, inverse, own = np.unique(found.doc.astype(np.int64) * (len(counts) + 1) + place, return_inverse=True, return_counts=True)
             return np.maximum(counts[place] - own[inverse], 0)
 
         learn = table.column("train").to_numpy(zero_copy_only=False)[found.doc]
@@ -213,8 +221,10 @@ def _score(pair_mask: int, known: int, total: int, weights: np.ndarray):
         word_count, pair_count = _global_counts(answers) if n else (np.zeros(0), np.zeros(0))
         context, word = word_count[found.context], word_count[found.word]
         pair = pair_count[found.pair] / np.maximum(context, 1)
-        mixed = weights[_bucket(context)]
-        chance = mixed[:, 0] * pair + mixed[:, 1] * word / max(total, 1) + mixed[:, 2] / (known + 1)
+        bucket = _bucket(context)
+        chance = weights[bucket, 0] * pair
+        chance += weights[bucket, 1] * word / max(total, 1)
+        chance += weights[bucket, 2] / (known + 1)
         base = np.log10((word + 0.1) / (total + 0.1 * (known + 1)))
         added = lambda values: np.bincount(found.doc, values, minlength=n)
         return pa.table({
