@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +47,8 @@ class WordEncoder:
     """Token ids of whole texts from the ids of their words.
 
     The tokenizer drops white space and never joins across it, so a text's ids are those of its
-    white-space separated words in order.  Each distinct word is encoded once and remembered.  Texts that
+    white-space separated words in order.  Each distinct word is encoded once and remembered: ``known`` has the
+    sorted hashes, ``place`` their numbers, which take far less memory than a dictionary.  Texts that
     hold one of the tokenizer's special tokens are encoded whole, since those split words and
     have a case.
     """
@@ -55,25 +57,31 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.whole_texts, self.tokenizer = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self.path, self.tokenizer = path, Tokenizer.from_file(path)
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         # Remembered words ignore case, so among them a special token is plain text.
         self.tokenizer.encode_special_tokens = True
         self._forget()
 
+    @cached_property
+    def whole_texts(self):
+        """The tokenizer with its special tokens, loaded only where a text holds one."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.path)
+
     def _forget(self) -> None:
-        self.place: dict[int, int] = {}
+        self.known, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self.start, self.length = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
         self.ids, self.used = np.zeros(1 << 18, np.uint32), 0
 
-    def _learn(self, hashes: list[int], texts: list[str]) -> None:
-        """Encode new words together and tell them apart by where their tokens start."""
+    def _learn(self, first: int, texts: list[str]) -> None:
+        """Encode new words, numbered from ``first``, together and tell them apart by where their tokens start."""
         begins = np.cumsum([0] + [len(t) + 1 for t in texts])
         encoded = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
         ids = np.array(encoded.ids, np.uint32)
         at = np.array([a for a, _ in encoded.offsets], np.int64)
         length = np.bincount(np.searchsorted(begins, at, "right") - 1, minlength=len(texts))[:len(texts)]
-        first = len(self.place)
         while first + len(texts) > len(self.start):
             self.start, self.length = np.resize(self.start, 2 * len(self.start)), np.resize(self.length, 2 * len(self.length))
         while self.used + len(ids) > len(self.ids):
@@ -82,23 +90,23 @@ class WordEncoder:
         self.start[first:first + len(texts)] = self.used + np.cumsum(length) - length
         self.ids[self.used:self.used + len(ids)] = ids
         self.used += len(ids)
-        self.place.update(zip(hashes, range(first, first + len(texts))))
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of every text of a column; a missing text has none."""
         for part in slices(texts):
             found = words(part)
             distinct, first, inverse = np.unique(found.hash, return_index=True, return_inverse=True)
-            if len(self.place) + len(distinct) > REMEMBERED_WORDS:
+            if len(self.known) + len(distinct) > REMEMBERED_WORDS:
                 self._forget()
-            keys = distinct.tolist()
-            new = [i for i, h in enumerate(keys) if h not in self.place]
-            raw = part.data.tobytes()
-            for at in range(0, len(new), 2000):
-                some = new[at:at + 2000]
-                self._learn([keys[i] for i in some],
-                            [raw[found.start[first[i]]:found.end[first[i]]].decode() for i in some])
-            place = np.array([self.place[h] for h in keys], np.int64)[inverse] if keys else np.zeros(0, np.int64)
+            at = np.searchsorted(self.known, distinct)
+            new = np.flatnonzero(np.searchsorted(self.known, distinct, "right") == at)
+            raw, count = part.data.tobytes(), len(self.known)
+            for i in range(0, len(new), 2000):
+                some = first[new[i:i + 2000]]
+                self._learn(count + i, [raw[a:b].decode() for a, b in zip(found.start[some], found.end[some])])
+            self.known = np.insert(self.known, at[new], distinct[new])
+            self.place = np.insert(self.place, at[new], np.arange(count, count + len(new), dtype=np.int32))
+            place = self.place[np.searchsorted(self.known, distinct)][inverse]
             length = self.length[place]
             ends = np.concatenate([[0], np.cumsum(length)])
             ids = self.ids[np.repeat(self.start[place] - ends[:-1], length) + np.arange(ends[-1])]
