@@ -48,3 +48,20 @@ def test_a_run_of_many_trees_needs_few_jobs(spark):
     jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("trees")
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert len(run.trees) == 40 and len(jobs) <= 2
+
+
+@pytest.mark.parametrize("together", [1, 10_000])
+def test_sums_by_bin_do_not_depend_on_how_many_features_are_counted_together(monkeypatch, together):
+    draw, none = np.random.default_rng(1), np.zeros(60)
+    codes, y, used = draw.integers(0, 4, (60, 3)), draw.normal(size=60), draw.random(60) < 0.7
+    tree = T.Tree({"n": [0, 0, 0], "feature": [0, -1, -1], "left": [1, -1, -1], "right": [2, -1, -1]},
+                  np.array([[True, True, False, False]] * 3), 1.0)
+    settings = T.Settings(1, 0.1, 2, 1, 1.0, 1, False, None, False, None, 0.0)
+    monkeypatch.setattr(T, "COUNTED_BINS", together)
+    block = T.Block(codes, y, used, ~used, none, none)
+    found = T.level_sums(block, settings, T.Bins([np.arange(3)] * 3, {}), tree, 0, [1, 2])[9:].reshape(2, 2, 3, 4)
+    for node, inside in enumerate((codes[:, 0] < 2, codes[:, 0] >= 2)):
+        for feature in range(3):
+            for code in range(4):
+                mine = used & inside & (codes[:, feature] == code)
+                assert found[:, node, feature, code] == pytest.approx([mine.sum(), y[mine].sum()])
