@@ -11,7 +11,9 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from ridewise.models import trees as T
+from ridewise.models.boosting import BoostParams
 from ridewise.models.prepare import fit_feature_pipeline
+from ridewise.models.tuning import cross_validate
 from tests.test_models import _planted
 
 
@@ -65,3 +67,12 @@ def test_sums_by_bin_do_not_depend_on_how_many_features_are_counted_together(mon
             for code in range(4):
                 mine = used & inside & (codes[:, feature] == code)
                 assert found[:, node, feature, code] == pytest.approx([mine.sum(), y[mine].sum()])
+
+
+def test_cross_validation_builds_the_kept_model_only(spark, monkeypatch):
+    built = []
+    monkeypatch.setattr(T, "as_model", lambda *args, real=T.as_model: built.append(args) or real(*args))
+    df, roles = _planted(spark, 90)
+    found = cross_validate(df, roles, BoostParams(rounds=3, depth=2), patience=2)
+    assert len(found.folds) == 3 and not built
+    assert found.best.model.transform(df).count() == 90 and len(built) == 1
